@@ -13,7 +13,8 @@ def duck_rows(sql: str, data_dir: str, columns: list[str]):
     for f in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(f)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    cols = ', '.join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {cols} FROM ({sql}) q")
     return [tuple(r) for r in rel.fetchall()]
 
 
@@ -39,6 +40,8 @@ def assert_same(df, sql: str, data_dir: str, columns: list[str] | None = None):
     columns = columns or df.columns
     got = normalized(spark_rows(df, columns))
     want = normalized(duck_rows(sql, data_dir, columns))
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"{len(got)} vs {len(want)} rows; missing {missing}; extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
+        raise AssertionError(f"{len(got)} vs {len(want)} rows; missing {missing}; extra {extra}")
