@@ -44,3 +44,28 @@ def max_id(df: DataFrame, col: str = "id") -> Column:
 def upsert(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Replace rows of old by key with new rows, and append new keys."""
     return old.join(new.select(*key), key, "left_anti").unionByName(new.select(*old.columns))
+
+
+def within_limit(
+    df: DataFrame, part_cols: list[str], order_cols: list[str], limit_col: str, name: str, salt_buckets: int = 64
+) -> DataFrame:
+    """Mark with `name` the rows whose rank inside their partition (by order_cols) is at most
+    the row's limit_col; a null limit admits every row.
+
+    A hot partition never lands whole in one task: ranks are first taken inside salted
+    sub-partitions, where only rows within the limit can still qualify, and the final ranking
+    sees at most salt_buckets x limit rows per partition.
+    """
+    salt = F.pmod(F.xxhash64(*order_cols), F.lit(salt_buckets))
+    capped = df.filter(F.col(limit_col).isNotNull()).withColumn("_salt", salt)
+    local = capped.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*part_cols, "_salt").orderBy(*order_cols))
+    ).filter(F.col("_r") <= F.col(limit_col))
+    final = local.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*part_cols).orderBy(*order_cols))
+    ).filter(F.col("_r") <= F.col(limit_col))
+    keys = part_cols + order_cols
+    chosen = final.select(*keys, F.lit(True).alias(name))
+    return df.join(chosen, keys, "left").withColumn(
+        name, F.col(limit_col).isNull() | F.coalesce(F.col(name), F.lit(False))
+    )
