@@ -132,3 +132,23 @@ def permissioned_contacts(
     return acc.permissioned_contacts(
         t.relationship, t.contact, t.relationship_type, as_of, relationship_type_id, contact_type, name
     )
+
+
+def acl_grant_changes(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """(user_id, contact_id, operation, change): cache grants the batch of relationship
+    requests adds or removes."""
+    from relgate.operators import requests as req
+
+    t = Tables(spark, path)
+    before = build_acl_cache(t, as_of)
+    decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
+    after_rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type))
+    after = build_acl_cache(t.with_table("relationship", after_rel), as_of)
+    return cache_diff(before, after)
+
+
+def cache_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    key = ["user_id", "contact_id", "operation"]
+    added = after.join(before, key, "left_anti").withColumn("change", F.lit("added"))
+    removed = before.join(after, key, "left_anti").withColumn("change", F.lit("removed"))
+    return added.select(*key, "change").unionByName(removed.select(*key, "change"))

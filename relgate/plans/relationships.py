@@ -78,3 +78,10 @@ def relationship_tab(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> Dat
     own = rel.own_current_relationships(t.principal, t.relationship, t.relationship_type, t.contact, as_of)
     decisions = acc.access_decision(t.principal, t.relationship, t.contact, reach_sets(t, as_of))
     return rel.relationship_tab(own, decisions)
+
+
+def relationship_ingest(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Typed relationship rows whose references resolve; broken ones are set aside."""
+    from relgate.sources.ingest import relationship_ingest as ingest
+
+    return ingest(spark, path, out_dir=out_dir)

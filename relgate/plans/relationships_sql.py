@@ -136,3 +136,11 @@ SELECT user_id, relationship_id, counterpart_id, label, may_edit,
   count(*) OVER (PARTITION BY user_id) AS total
 FROM kept"""
 )
+
+RELATIONSHIP_INGEST_SQL = """
+SELECT id, contact_id_a, contact_id_b, relationship_type_id, start_date, end_date, is_active, description,
+  is_permission_a_b, is_permission_b_a, is_permission_a_b_v, is_permission_b_a_v, case_id
+FROM relationship
+WHERE contact_id_a IN (SELECT id FROM contact) AND contact_id_b IN (SELECT id FROM contact)
+  AND relationship_type_id IN (SELECT id FROM relationship_type)
+"""

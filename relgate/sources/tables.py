@@ -41,3 +41,19 @@ class Tables:
         other._cache = dict(self._cache)
         other._cache[name] = df
         return other
+
+
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Read one table as a stream of its files with the declared schema.
+
+    A table is normally a folder that new files land in; a table stored as a single file is
+    streamed from its parent folder, filtered to that file name.
+    """
+    location = f"{path.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(location)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rstrip("/"))
+    return reader.parquet(location)
