@@ -39,6 +39,12 @@ def flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
 
+def is_true(name: str) -> Column:
+    """A filter condition on a boolean column that Parquet scans can evaluate (pushed down);
+    a null row is dropped by the filter, so null never passes."""
+    return F.col(name) == F.lit(True)
+
+
 def started(as_of, start: str = "start_date") -> Column:
     return F.col(start).isNull() | (F.col(start) <= as_date(as_of))
 
@@ -54,8 +60,8 @@ def ended(as_of, end: str = "end_date") -> Column:
 
 
 def live_at(as_of) -> Column:
-    """Active, started and not ended: the test access arcs and inheritance use."""
-    return flag("is_active") & started(as_of) & not_ended(as_of)
+    """Active, started and not ended: the filter access arcs and inheritance use."""
+    return is_true("is_active") & started(as_of) & not_ended(as_of)
 
 
 def has_cap(name: str, caps: str = "capabilities") -> Column:

@@ -22,6 +22,7 @@ from relgate.functions.predicates import (
     flag,
     global_for,
     has_cap,
+    is_true,
     not_ended,
     operations,
 )
@@ -48,7 +49,7 @@ def related_candidates(principal: DataFrame, relationship: DataFrame, contact: D
 def decision_arcs(relationship: DataFrame) -> DataFrame:
     """Arcs (s, c, op) of active relationships, dates ignored, for the last rule of a decision:
     Edit needs the a->b edit flag; View takes either flag in either direction."""
-    rel = relationship.filter(flag("is_active")).select(
+    rel = relationship.filter(is_true("is_active")).select(
         "contact_id_a", "contact_id_b",
         "is_permission_a_b", "is_permission_a_b_v", "is_permission_b_a", "is_permission_b_a_v",
     )
@@ -277,7 +278,7 @@ def permissioned_contacts(
 ) -> DataFrame:
     """(contact_id, permissioned_id, sort_name): live b contacts that a may edit through
     active, unended a->b edit relationships; start dates are ignored."""
-    rel = relationship.filter(flag("is_active") & flag("is_permission_a_b") & not_ended(as_of))
+    rel = relationship.filter(is_true("is_active") & is_true("is_permission_a_b") & not_ended(as_of))
     if relationship_type_id is not None:
         rel = rel.filter(F.col("relationship_type_id") == F.lit(relationship_type_id))
     if contact_type is not None:

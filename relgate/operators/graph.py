@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgate.functions.predicates import ACCESS_DELETED, flag, has_cap, live_at
+from relgate.functions.predicates import ACCESS_DELETED, flag, has_cap, is_true, live_at
 from relgate.session import cut_lineage
 
 
@@ -40,8 +40,8 @@ def permission_arcs(relationship: DataFrame, contact: DataFrame, as_of) -> DataF
     rel = relationship.filter(
         live_at(as_of)
         & (
-            flag("is_permission_a_b") | flag("is_permission_a_b_v")
-            | flag("is_permission_b_a") | flag("is_permission_b_a_v")
+            is_true("is_permission_a_b") | is_true("is_permission_a_b_v")
+            | is_true("is_permission_b_a") | is_true("is_permission_b_a_v")
         )
     ).select(
         "contact_id_a", "contact_id_b",
@@ -143,7 +143,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 def edit_arcs(relationship: DataFrame, contact: DataFrame) -> DataFrame:
     """Arcs of active relationships carrying an edit flag, dates ignored; view flags don't count."""
     rel = relationship.filter(
-        flag("is_active") & (flag("is_permission_a_b") | flag("is_permission_b_a"))
+        is_true("is_active") & (is_true("is_permission_a_b") | is_true("is_permission_b_a"))
     ).select("contact_id_a", "contact_id_b", "is_permission_a_b", "is_permission_b_a")
     rel = with_existing_ends(rel, contact)
     return (

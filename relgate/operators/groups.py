@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relgate.functions.predicates import flag
+from relgate.functions.predicates import flag, is_true
 from relgate.operators.common import max_id, number_rows, upsert
 from relgate.operators.graph import live_contact_ids
 from relgate.session import cut_lineage
@@ -14,7 +14,7 @@ ADDED, REMOVED, PENDING, DELETED = "Added", "Removed", "Pending", "Deleted"
 
 
 def active_groups(contact_group: DataFrame) -> DataFrame:
-    return contact_group.filter(flag("is_active"))
+    return contact_group.filter(is_true("is_active"))
 
 
 def group_descendants(contact_group: DataFrame, include_children: bool = True, max_rounds: int = 10_000) -> DataFrame:

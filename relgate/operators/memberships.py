@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgate.functions.predicates import flag, live_at, not_ended
+from relgate.functions.predicates import flag, is_true, live_at, not_ended
 from relgate.operators.common import within_limit
 
 DECEASED, EXPIRED, PENDING = "Deceased", "Expired", "Pending"
@@ -62,7 +62,7 @@ def carrying_arcs(relationship: DataFrame, relationship_type: DataFrame, members
 
 def owner_memberships(membership: DataFrame, membership_status: DataFrame) -> DataFrame:
     """Own memberships (no owner) whose status is current or Pending."""
-    ok = membership_status.filter(flag("is_current_member") | (F.col("name") == F.lit(PENDING))).select(
+    ok = membership_status.filter(is_true("is_current_member") | (F.col("name") == F.lit(PENDING))).select(
         F.col("id").alias("status_id")
     )
     return membership.filter(F.col("owner_membership_id").isNull()).join(ok, "status_id", "left_semi")
@@ -162,7 +162,7 @@ def revoke_inherited(
         F.col("id").alias("owner_membership_id"), "membership_type_id", F.col("contact_id").alias("giver")
     )
     arcs = carrying_arcs(relationship, relationship_type, membership_type).filter(
-        flag("is_active") & not_ended(as_of)
+        is_true("is_active") & not_ended(as_of)
     ).select("membership_type_id", "giver", "recipient").distinct()
     with_owner = copies.join(owners, "owner_membership_id", "left")
     supported = with_owner.join(arcs, ["membership_type_id", "giver", "recipient"], "left_semi").select("membership_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relgate.functions.predicates import ended, flag, not_ended
+from relgate.functions.predicates import ended, is_true, not_ended
 from relgate.operators.graph import live_contact_ids
 
 STATUSES = ("ALL", "CURRENT", "PAST", "DISABLED", "INACTIVE")
@@ -94,7 +94,7 @@ def relationship_list(
 def primary_emails(email: DataFrame) -> DataFrame:
     """(contact_id, email): the primary address with the smallest id, one row per contact."""
     return (
-        email.filter(flag("is_primary"))
+        email.filter(is_true("is_primary"))
         .groupBy("contact_id")
         .agg(F.min_by("email", "id").alias("email"))
     )
@@ -151,7 +151,7 @@ def relationship_page(
 
 def _directed_types(relationship_type: DataFrame) -> DataFrame:
     """Active relationship types as (type, direction, label, required type and sub-type)."""
-    return relationship_type.filter(flag("is_active")).select(
+    return relationship_type.filter(is_true("is_active")).select(
         F.col("id").alias("relationship_type_id"),
         F.inline(
             F.array(
@@ -245,7 +245,7 @@ def own_current_relationships(
 ) -> DataFrame:
     """(user_id, relationship_id, counterpart_id, label) of each user's active, unended
     relationships whose counterpart is live; a self-loop once, with the b->a label."""
-    rel = relationship.filter(flag("is_active") & not_ended(as_of))
+    rel = relationship.filter(is_true("is_active") & not_ended(as_of))
     listing = relationship_list(rel, relationship_type, contact, as_of, "ALL")
     return listing.join(
         principal.select(F.col("user_id").alias("contact_id")), "contact_id", "left_semi"

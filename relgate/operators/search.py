@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relgate.functions.predicates import ACCESS_DELETED, EDIT_ALL, EDIT_ASSIGNED, VIEW_ALL, VIEW_ASSIGNED, flag, has_cap
+from relgate.functions.predicates import ACCESS_DELETED, EDIT_ALL, EDIT_ASSIGNED, VIEW_ALL, VIEW_ASSIGNED, has_cap, is_true
 from relgate.functions.text import initial, trimmed
 
 
@@ -44,7 +44,7 @@ def contact_search(
 
 def component_search(matches: DataFrame, membership: DataFrame, membership_status: DataFrame) -> DataFrame:
     """Current memberships (own or inherited) held by the matched contacts."""
-    current = membership_status.filter(flag("is_current_member")).select(F.col("id").alias("status_id"))
+    current = membership_status.filter(is_true("is_current_member")).select(F.col("id").alias("status_id"))
     return (
         membership.join(current, "status_id", "left_semi")
         .join(matches.select("contact_id"), "contact_id", "left_semi")

@@ -7,7 +7,6 @@ below the threshold, splitting skewed partitions, coalescing small ones).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +59,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize df reliably (it survives executor loss) and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def env_path(name: str) -> str:
-    """Read a required folder from the environment (no default)."""
-    return os.environ[name]
