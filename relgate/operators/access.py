@@ -225,10 +225,19 @@ def any_global(caps: str = "capabilities"):
 
 
 def cache_filtered_relationship_counts(
-    principal: DataFrame, relationship: DataFrame, contact: DataFrame, view_cache: DataFrame
+    principal: DataFrame,
+    relationship: DataFrame,
+    contact: DataFrame,
+    view_cache: DataFrame,
+    heavy_threshold: int = 10_000,
 ) -> DataFrame:
     """(user_id, visible_relationships): relationships whose two ends both pass the user's
-    View cache and are not deleted; global users count every relationship with live ends."""
+    View cache and are not deleted; global users count every relationship with live ends.
+
+    Each user's cache meets a relationship from its lighter end: relationships whose a side
+    has more than heavy_threshold relationships are reached from the b side, so a hub contact
+    in many caches is never expanded into all of its relationships per user.
+    """
     live = contact.filter(F.col("is_deleted") == F.lit(False)).select(F.col("id").alias("contact_id"))
     cache = view_cache.select("user_id", "contact_id").join(live, "contact_id", "left_semi")
     rel = relationship.select("id", "contact_id_a", "contact_id_b")
@@ -237,17 +246,21 @@ def cache_filtered_relationship_counts(
         .join(live.withColumnRenamed("contact_id", "contact_id_b"), "contact_id_b", "left_semi")
         .select(F.count(F.lit(1)))
     )
-    per_user = (
-        cache.withColumnRenamed("contact_id", "contact_id_a")
-        .join(rel, "contact_id_a")
-        .join(
-            cache.withColumnRenamed("contact_id", "contact_id_b"),
-            ["user_id", "contact_id_b"],
-            "left_semi",
-        )
-        .groupBy("user_id")
-        .agg(F.count_distinct("id").alias("_n"))
+    degree = rel.groupBy("contact_id_a").agg((F.count(F.lit(1)) > F.lit(heavy_threshold)).alias("_heavy"))
+    marked = rel.join(degree, "contact_id_a")
+    cache_a = cache.withColumnRenamed("contact_id", "contact_id_a")
+    cache_b = cache.withColumnRenamed("contact_id", "contact_id_b")
+    from_a = (
+        cache_a.join(marked.filter(~F.col("_heavy")), "contact_id_a")
+        .join(cache_b, ["user_id", "contact_id_b"], "left_semi")
+        .select("user_id", "id")
+    )
+    from_b = (
+        cache_b.join(marked.filter(F.col("_heavy")), "contact_id_b")
+        .join(cache_a, ["user_id", "contact_id_a"], "left_semi")
+        .select("user_id", "id")
     )
+    per_user = from_a.unionByName(from_b).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     return _count_per_user_or_total(principal, per_user, total, any_global(), "visible_relationships")
 
 

@@ -24,3 +24,23 @@ CASES = [
 def test_access_jobs_match_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), sql, path)
+
+
+def test_hot_contact_paths_give_the_same_answer(spark, odd):
+    """Matching from the lighter side (threshold 1 sends every contact through the heavy
+    path) must not change any result."""
+    from pyspark.sql import functions as F
+
+    from relgate.operators import access as acc
+    from relgate.plans.access import build_acl_cache, reach_sets
+    from relgate.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    view_cache = build_acl_cache(t).filter(F.col("operation") == "View")
+    light = acc.cache_filtered_relationship_counts(t.principal, t.relationship, t.contact, view_cache)
+    heavy = acc.cache_filtered_relationship_counts(t.principal, t.relationship, t.contact, view_cache, heavy_threshold=1)
+    assert light.exceptAll(heavy).count() == 0 and heavy.exceptAll(light).count() == 0
+    reach = reach_sets(t)
+    d1 = acc.access_decision(t.principal, t.relationship, t.contact, reach)
+    d2 = acc.access_decision(t.principal, t.relationship, t.contact, reach, heavy_threshold=1)
+    assert d1.exceptAll(d2).count() == 0 and d2.exceptAll(d1).count() == 0
