@@ -1,10 +1,12 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from relgate.operators import requests as req
 from relgate.plans import requests as request_jobs
 from relgate.plans.access import build_acl_cache
+from relgate.sources.snapshots import read_snapshot
 from relgate.sources.tables import Tables
 from relgate.streaming import requests as rs
 from relgate.streaming import streaming_sql as sql
@@ -43,20 +45,27 @@ def test_group_state_independent_of_arrival_and_restart(spark, odd, scratch):
     assert_same(counts, sql.DAILY_SUBSCRIPTION_COUNTS_SQL, odd)
 
 
-def test_request_stream_equals_batch(spark, odd, scratch):
-    # Requests arrive newest first in several batches; outcomes must not depend on it.
-    folder = _split_copy(spark, odd, f"{scratch}/req_stream", "relationship_request", F.col("request_id").desc(), 3)
-    state = f"{scratch}/req_state"
+@pytest.mark.parametrize("newest_first", [False, True], ids=["in_order", "newest_first"])
+def test_request_stream_equals_batch(spark, sf001, scratch, newest_first):
+    # Requests arrive in several batches, in order (decided batch by batch) or newest first
+    # (re-derived from the log); outcomes must not depend on it.
+    order = F.col("request_id").desc() if newest_first else F.col("request_id")
+    tag = "desc" if newest_first else "asc"
+    folder = _split_copy(spark, sf001, f"{scratch}/req_stream_{tag}", "relationship_request", order, 3)
+    state = f"{scratch}/req_state_{tag}"
     got = rs.relationship_request_stream(spark, folder, state_dir=state)
-    want = request_jobs.apply_relationship_requests(spark, odd)
+    want = request_jobs.apply_relationship_requests(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     again = rs.relationship_request_stream(spark, folder, state_dir=state)
     assert again.count() == want.count()
+    rel = read_snapshot(spark, state, "relationship")
+    upserted = request_jobs.upsert_relationships(spark, sf001)
+    assert rel.select(*upserted.columns).exceptAll(upserted).count() == 0
 
 
-def test_cache_stream_equals_cache_on_final_relationships(spark, odd, scratch):
-    got = rs.acl_cache_stream(spark, odd, state_dir=f"{scratch}/cache_state")
-    t = Tables(spark, odd)
+def test_cache_stream_equals_cache_on_final_relationships(spark, sf001, scratch):
+    got = rs.acl_cache_stream(spark, sf001, state_dir=f"{scratch}/cache_state")
+    t = Tables(spark, sf001)
     decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
     rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type))
     want = build_acl_cache(t.with_table("relationship", rel))
