@@ -314,3 +314,83 @@ def permissioned_contacts(
         )
         .dropDuplicates(["contact_id", "permissioned_id"])
     )
+
+
+def _user_caps(principal: DataFrame, user_id: int) -> DataFrame:
+    return principal.filter(F.col("user_id") == F.lit(user_id)).select("capabilities")
+
+
+def acl_row_filter(
+    rows: DataFrame,
+    principal: DataFrame,
+    reach: DataFrame,
+    user_id: int,
+    operation: str = VIEW,
+    contact_col: str = "contact_id",
+    existing=None,
+) -> DataFrame:
+    """The rows of a contact-keyed table one user's access filter returns.
+
+    Global users (edit-all, or view-all on View) get every row; users with assigned access get
+    rows whose contact is in their access set, or that match an `existing` access predicate
+    (a boolean Column) when one is given; everyone else gets none.
+    """
+    caps = _user_caps(principal, user_id)
+    is_global = caps.select(F.coalesce(F.max(global_for(F.lit(operation)).cast("int")), F.lit(0)) > 0).scalar()
+    assigned = caps.select(F.coalesce(F.max(assigned_for(F.lit(operation)).cast("int")), F.lit(0)) > 0).scalar()
+    mine = reach.filter(F.col("user_id") == F.lit(user_id)).select(
+        F.col("contact_id").alias(contact_col), F.lit(True).alias("_reach")
+    ).distinct()
+    marked = rows.join(mine, contact_col, "left")
+    granted = F.coalesce(F.col("_reach"), F.lit(False))
+    if existing is not None:
+        granted = granted | F.coalesce(existing, F.lit(False))
+    return marked.filter(is_global | (assigned & granted)).drop("_reach")
+
+
+def acl_join_filter(
+    rows: DataFrame,
+    principal: DataFrame,
+    cache: DataFrame,
+    contact: DataFrame,
+    user_id: int,
+    contact_cols: list[str],
+    operation: str = VIEW,
+) -> DataFrame:
+    """Rows whose every contact column is in the user's cached grants for the operation and
+    names a live contact; global viewers get the deletion test only."""
+    caps = _user_caps(principal, user_id)
+    is_global = caps.select(F.coalesce(F.max(any_global().cast("int")), F.lit(0)) > 0).scalar()
+    live = contact.filter(F.col("is_deleted") == F.lit(False)).select(F.col("id").alias("_c"))
+    mine = cache.filter((F.col("user_id") == F.lit(user_id)) & (F.col("operation") == F.lit(operation))).select(
+        F.col("contact_id").alias("_c")
+    ).join(live, "_c", "left_semi")
+    out = rows
+    for col in contact_cols:
+        allowed = live.select(F.col("_c").alias(col), F.lit(True).alias("_live")).join(
+            mine.select(F.col("_c").alias(col), F.lit(True).alias("_cached")), col, "left"
+        )
+        out = out.join(allowed, col).filter(is_global | F.coalesce(F.col("_cached"), F.lit(False))).drop(
+            "_live", "_cached"
+        )
+    return out
+
+
+def acl_subquery_filter(
+    rows: DataFrame,
+    principal: DataFrame,
+    cache: DataFrame,
+    user_id: int,
+    contact_col: str = "contact_id",
+    operation: str = VIEW,
+) -> DataFrame:
+    """Rows whose contact is among the user's cached grants, without a deletion test; global
+    viewers are not filtered."""
+    caps = _user_caps(principal, user_id)
+    is_global = caps.select(F.coalesce(F.max(any_global().cast("int")), F.lit(0)) > 0).scalar()
+    mine = cache.filter((F.col("user_id") == F.lit(user_id)) & (F.col("operation") == F.lit(operation))).select(
+        F.col("contact_id").alias(contact_col), F.lit(True).alias("_cached")
+    ).distinct()
+    return rows.join(mine, contact_col, "left").filter(is_global | F.coalesce(F.col("_cached"), F.lit(False))).drop(
+        "_cached"
+    )

@@ -126,3 +126,8 @@ def acl_search_counts(
         .cast("bigint")
         .alias("matches"),
     )
+
+
+def by_initial(results: DataFrame, letter: str, name_col: str = "sort_name") -> DataFrame:
+    """Results whose name starts with the given initial, as alphabet_index computes it."""
+    return results.filter(initial(name_col) == F.lit(letter.upper()[:1]))

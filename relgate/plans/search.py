@@ -60,11 +60,19 @@ def search_page(spark: SparkSession, path: str, page: int = 1, size: int = 50) -
 
 
 def selection_to_group(
-    spark: SparkSession, path: str, group_id: int = 9, out_dir: str | None = None
+    spark: SparkSession,
+    path: str,
+    group_id: int = 9,
+    selection: DataFrame | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Add every result of a contact search to a group; returns (total, added, not_added)."""
+    """Add the results of a contact search (all, or those in `selection`, a DataFrame of
+    contact_id) to a group as one bulk group add; returns (total, added, not_added)."""
     t = Tables(spark, path)
-    return add_to_group(t, matches(t).select("contact_id"), group_id, out_dir=out_dir)
+    chosen = matches(t).select("contact_id")
+    if selection is not None:
+        chosen = chosen.join(selection.select("contact_id"), "contact_id", "left_semi")
+    return add_to_group(t, chosen, group_id, out_dir=out_dir)
 
 
 def acl_search(

@@ -44,3 +44,30 @@ def test_hot_contact_paths_give_the_same_answer(spark, odd):
     d1 = acc.access_decision(t.principal, t.relationship, t.contact, reach)
     d2 = acc.access_decision(t.principal, t.relationship, t.contact, reach, heavy_threshold=1)
     assert d1.exceptAll(d2).count() == 0 and d2.exceptAll(d1).count() == 0
+
+
+def test_single_user_filters_agree_with_counts(spark, odd):
+    from pyspark.sql import functions as F
+
+    from relgate.operators import access as acc
+    from relgate.plans.access import build_acl_cache, reach_sets
+    from relgate.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    reach = reach_sets(t)
+    counts = {(r.user_id, r.operation): r.visible_rows for r in acc.visible_row_counts(t.principal, t.membership, reach).collect()}
+    cache = build_acl_cache(t)
+    emails = {r.user_id: r.visible_emails for r in acc.cache_subquery_counts(
+        t.principal, t.email, cache.filter(F.col("operation") == "View"), "visible_emails").collect()}
+    rels = {r.user_id: r.visible_relationships for r in acc.cache_filtered_relationship_counts(
+        t.principal, t.relationship, t.contact, cache.filter(F.col("operation") == "View")).collect()}
+    users = [r.user_id for r in t.principal.orderBy("user_id").limit(12).collect()]
+    for u in users:
+        for op in ("View", "Edit"):
+            got = acc.acl_row_filter(t.membership, t.principal, reach, u, op).count()
+            assert got == counts[(u, op)], (u, op)
+        assert acc.acl_subquery_filter(t.email, t.principal, cache, u).count() == emails[u]
+        joined = acc.acl_join_filter(
+            t.relationship.dropDuplicates(["id"]), t.principal, cache, t.contact, u, ["contact_id_a", "contact_id_b"]
+        )
+        assert joined.count() == rels[u]
