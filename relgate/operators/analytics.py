@@ -34,29 +34,38 @@ def approx_transitive_reach(
 
     Every live contact carries a HyperLogLog sketch of the contacts it reaches; each round a
     contact's sketch becomes the union of its arc targets and the sketches of targets that
-    relay, until no estimate changes. A user's estimate is the union over its own arcs. Memory
+    relay, until no estimate changes. Only contacts with an arc into a contact whose sketch
+    changed in the previous round are recomputed. A user's estimate is the union over its own arcs. Memory
     per contact is bounded by the sketch size (2^lg_k registers), whatever the reach; with
     lg_k = 14 the relative standard error is about 0.8%.
     """
     relay = cut_lineage(relay_arcs(arcs, contact))
     relay_sources = relay.select(F.col("src").alias("dst")).distinct()
-    base = relay.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("sk"))
+    base = cut_lineage(relay.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("sk")))
     sketches = cut_lineage(base.select("src", "sk", F.hll_sketch_estimate("sk").alias("est")))
+    changed = sketches.select(F.col("src").alias("dst"))
     for _ in range(max_rounds):
-        fed = relay.join(sketches.select(F.col("src").alias("dst"), F.col("sk").alias("child")), "dst")
+        # Only contacts with an arc into a contact whose sketch changed can change.
+        affected = relay.join(changed, "dst", "left_semi").select("src").distinct()
+        fed = relay.join(affected, "src", "left_semi").join(
+            sketches.select(F.col("src").alias("dst"), F.col("sk").alias("child")), "dst"
+        )
         grown = (
             fed.select("src", "child")
-            .unionByName(base.select("src", F.col("sk").alias("child")))
+            .unionByName(base.join(affected, "src", "left_semi").select("src", F.col("sk").alias("child")))
             .groupBy("src")
             .agg(F.hll_union_agg("child", True).alias("sk"))
+            .select("src", "sk", F.hll_sketch_estimate("sk").alias("est"))
         )
-        grown = cut_lineage(grown.select("src", "sk", F.hll_sketch_estimate("sk").alias("est")))
-        changed = grown.join(sketches.select("src", F.col("est").alias("_old")), "src").filter(
-            F.col("est") != F.col("_old")
+        moved = cut_lineage(
+            grown.join(sketches.select("src", F.col("est").alias("_old")), "src")
+            .filter(F.col("est") != F.col("_old"))
+            .drop("_old")
         )
-        sketches = grown
-        if changed.isEmpty():
+        if moved.isEmpty():
             break
+        sketches = cut_lineage(sketches.join(moved.select("src"), "src", "left_anti").unionByName(moved))
+        changed = moved.select(F.col("src").alias("dst"))
     else:
         raise RuntimeError(f"reach sketches did not converge in {max_rounds} rounds")
 
