@@ -83,6 +83,7 @@ def access_decision(
     reach: DataFrame,
     second_degree: bool = False,
     heavy_threshold: int = 10_000,
+    permissioned: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or deny View and Edit for each user against itself and each related contact.
 
@@ -91,11 +92,14 @@ def access_decision(
     with access-deleted; edit-all, or view-all on View; Edit without edit-assigned is denied;
     target in the relationship allow list; a live target with an active relationship (dates
     ignored) from the user or its access set carrying the operation's flag; otherwise deny.
+    `permissioned` (the active, flagged relationships) may be passed already materialized;
+    candidates always come from every relationship.
     """
+    flagged = permissioned if permissioned is not None else relationship
     caps = principal.select("user_id", "capabilities")
     cand = related_candidates(principal, relationship, contact).withColumn("operation", operations())
 
-    allow5 = relationship_allow_list(principal, relationship, contact, second_degree).select(
+    allow5 = relationship_allow_list(principal, flagged, contact, second_degree).select(
         "user_id", "contact_id", F.lit(True).alias("_r5")
     )
     start = reach.select(F.col("user_id").alias("u"), F.col("contact_id").alias("s")).unionByName(
@@ -105,7 +109,7 @@ def access_decision(
         F.col("user_id").alias("u"), F.col("contact_id").alias("c"), F.col("operation").alias("op")
     )
     allow6 = pairs_joined_by_two_path(
-        start, decision_arcs(relationship), live_pairs, heavy_threshold
+        start, decision_arcs(flagged), live_pairs, heavy_threshold
     ).select(
         F.col("u").alias("user_id"), F.col("c").alias("contact_id"),
         F.col("op").alias("operation"), F.lit(True).alias("_r6"),
@@ -133,7 +137,9 @@ def access_decision(
     return d.select("user_id", "contact_id", "operation", allowed.alias("allowed"))
 
 
-def allow_list(principal: DataFrame, relationship: DataFrame, contact: DataFrame) -> DataFrame:
+def allow_list(
+    principal: DataFrame, relationship: DataFrame, contact: DataFrame, permissioned: DataFrame | None = None
+) -> DataFrame:
     """(user_id, operation, contact_id) each user may act on among its candidates.
 
     Global users get every candidate (deleted ones only with access-deleted). Others get
@@ -154,7 +160,7 @@ def allow_list(principal: DataFrame, relationship: DataFrame, contact: DataFrame
     # One-hop allow-list targets always share a relationship with the user, so they are
     # candidates already.
     assigned = (
-        relationship_allow_list(principal, relationship, contact, False)
+        relationship_allow_list(principal, permissioned if permissioned is not None else relationship, contact, False)
         .join(editors, "user_id")
         .select("user_id", "operation", "contact_id")
     )

@@ -31,6 +31,27 @@ def with_existing_ends(relationship: DataFrame, contact: DataFrame) -> DataFrame
     ).join(contact_ids(contact, "contact_id_b"), "contact_id_b", "left_semi")
 
 
+PERMISSION_COLUMNS = [
+    "contact_id_a", "contact_id_b", "start_date", "end_date", "is_active",
+    "is_permission_a_b", "is_permission_b_a", "is_permission_a_b_v", "is_permission_b_a_v",
+]
+
+
+def permissioned_relationships(relationship: DataFrame) -> DataFrame:
+    """Active relationships carrying any access flag, with only the columns access needs.
+
+    Every access rule starts from these rows, so a job can materialize them once and derive
+    all of its arc sets from this much smaller table instead of scanning relationships again.
+    """
+    return relationship.filter(
+        is_true("is_active")
+        & (
+            is_true("is_permission_a_b") | is_true("is_permission_a_b_v")
+            | is_true("is_permission_b_a") | is_true("is_permission_b_a_v")
+        )
+    ).select(*PERMISSION_COLUMNS)
+
+
 def permission_arcs(relationship: DataFrame, contact: DataFrame, as_of) -> DataFrame:
     """Distinct directed access arcs (src, dst, can_edit) of live relationships.
 

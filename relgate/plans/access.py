@@ -9,12 +9,19 @@ from relgate import DEFAULT_AS_OF
 from relgate.functions.predicates import VIEW
 from relgate.operators import access as acc
 from relgate.operators import graph
+from relgate.session import cut_lineage
 from relgate.sources.snapshots import write_snapshot
 from relgate.sources.tables import Tables
 
 
+def permissioned(t: Tables) -> DataFrame:
+    """The active, flagged relationships, materialized once per catalog: every arc set of a
+    job is derived from them, so the relationship table is scanned once."""
+    return t.memo("permissioned", lambda: cut_lineage(graph.permissioned_relationships(t.relationship)))
+
+
 def _arcs(t: Tables, as_of) -> DataFrame:
-    return graph.permission_arcs(t.relationship, t.contact, as_of)
+    return graph.permission_arcs(permissioned(t), t.contact, as_of)
 
 
 def reach_sets(t: Tables, as_of=DEFAULT_AS_OF, second_degree: bool = False) -> DataFrame:
@@ -54,7 +61,7 @@ def transitive_access(
 def relationship_allow_list(spark: SparkSession, path: str, second_degree: bool = False) -> DataFrame:
     """(user_id, contact_id) reachable over active edit relationships, dates ignored."""
     t = Tables(spark, path)
-    return graph.relationship_allow_list(t.principal, t.relationship, t.contact, second_degree)
+    return graph.relationship_allow_list(t.principal, permissioned(t), t.contact, second_degree)
 
 
 def access_decision(
@@ -63,13 +70,15 @@ def access_decision(
     """(user_id, contact_id, operation, allowed) for each user against itself and related contacts."""
     t = Tables(spark, path)
     reach = reach_sets(t, as_of, second_degree)
-    return acc.access_decision(t.principal, t.relationship, t.contact, reach, second_degree)
+    return acc.access_decision(
+        t.principal, t.relationship, t.contact, reach, second_degree, permissioned=permissioned(t)
+    )
 
 
 def allow_list(spark: SparkSession, path: str) -> DataFrame:
     """(user_id, operation, contact_id): the candidates each user may act on, in bulk."""
     t = Tables(spark, path)
-    return acc.allow_list(t.principal, t.relationship, t.contact)
+    return acc.allow_list(t.principal, t.relationship, t.contact, permissioned(t))
 
 
 def visible_membership_counts(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relgate import DEFAULT_AS_OF
 from relgate.operators import access as acc
 from relgate.operators import relationships as rel
-from relgate.plans.access import reach_sets
+from relgate.plans.access import permissioned, reach_sets
 from relgate.sources.tables import Tables
 
 
@@ -76,7 +76,9 @@ def relationship_tab(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> Dat
     """Each user's own current relationships it may view, with may_edit and a total."""
     t = Tables(spark, path)
     own = rel.own_current_relationships(t.principal, t.relationship, t.relationship_type, t.contact, as_of)
-    decisions = acc.access_decision(t.principal, t.relationship, t.contact, reach_sets(t, as_of))
+    decisions = acc.access_decision(
+        t.principal, t.relationship, t.contact, reach_sets(t, as_of), permissioned=permissioned(t)
+    )
     return rel.relationship_tab(own, decisions)
 
 

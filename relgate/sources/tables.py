@@ -27,6 +27,7 @@ class Tables:
         self.spark = spark
         self.path = path
         self._cache: dict[str, DataFrame] = {}
+        self._memo: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -35,6 +36,13 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.path, name)
         return self._cache[name]
 
+    def memo(self, key: str, build):
+        """A value derived from these tables, built once per catalog (e.g. a materialized
+        intermediate that several steps of one job share)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this catalog where one table is replaced, e.g. by a new snapshot."""
         other = Tables(self.spark, self.path)
