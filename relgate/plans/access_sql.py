@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the access jobs, over tables registered under their names.
+"""Expected-result SQL (DuckDB dialect) for the access jobs, over tables registered under their names.
 
-Each constant states what one job returns at the default reference date 2026-01-15; the tests
+Each constant states what one job returns at the default as-of date 2026-01-15; the tests
 compare the Spark jobs with them.
 """
 

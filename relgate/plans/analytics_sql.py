@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact reach statistics."""
+"""Expected-result SQL (DuckDB dialect) for the exact reach statistics."""
 
 from relgate.plans.access_sql import _ARCS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the duplicate contact jobs."""
+"""Expected-result SQL (DuckDB dialect) for the duplicate contact jobs."""
 
 _CLUSTERS = """
 people AS (

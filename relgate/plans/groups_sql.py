@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the group jobs."""
+"""Expected-result SQL (DuckDB dialect) for the group jobs."""
 
 _NEST = """
 child AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the maintenance jobs, at 2026-01-15."""
+"""Expected-result SQL (DuckDB dialect) for the maintenance jobs, at 2026-01-15."""
 
 NIGHTLY_RELATIONSHIP_EXPIRY_SQL = """
 SELECT id, contact_id_a, contact_id_b, relationship_type_id FROM relationship

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the membership inheritance jobs, at 2026-01-15."""
+"""Expected-result SQL (DuckDB dialect) for the membership inheritance jobs, at 2026-01-15."""
 
 _CARRY = """
 via AS (

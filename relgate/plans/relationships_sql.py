@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the relationship listing jobs, at 2026-01-15."""
+"""Expected-result SQL (DuckDB dialect) for the relationship listing jobs, at 2026-01-15."""
 
 from relgate.plans.access_sql import ACCESS_DECISION_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request jobs that a single statement can state."""
+"""Expected-result SQL (DuckDB dialect) for the request jobs that a single statement can state."""
 
 _ORIENT = """
 req AS (SELECT DISTINCT ON (request_id) * FROM relationship_request ORDER BY request_id),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the search jobs with their default parameters."""
+"""Expected-result SQL (DuckDB dialect) for the search jobs with their default parameters."""
 
 from relgate.plans.access_sql import _ARCS
 from relgate.plans.groups_sql import _NEST

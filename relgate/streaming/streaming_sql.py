@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
+"""Expected-result SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
 GROUP_STATE_FROM_HISTORY_SQL = """
 WITH d AS (
