@@ -400,3 +400,18 @@ def acl_subquery_filter(
     return rows.join(mine, contact_col, "left").filter(is_global | F.coalesce(F.col("_cached"), F.lit(False))).drop(
         "_cached"
     )
+
+
+def fill_acl_cache(existing: DataFrame, computed: DataFrame, force: bool = False) -> DataFrame:
+    """Add computed grants (user_id, contact_id, operation) to a stored cache.
+
+    Without force, a user who already has rows for an operation keeps them and gets nothing
+    new for that operation; each operation is filled on its own. With force, every missing
+    grant is added. Repeated grants are never stored twice.
+    """
+    key = ["user_id", "contact_id", "operation"]
+    new = computed.select(*key).join(existing.select(*key), key, "left_anti")
+    if not force:
+        filled = existing.select("user_id", "operation").distinct()
+        new = new.join(filled, ["user_id", "operation"], "left_anti")
+    return existing.select(*key).unionByName(new.distinct())

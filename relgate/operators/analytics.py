@@ -21,7 +21,8 @@ def reach_counts(principal: DataFrame, **sets: DataFrame) -> DataFrame:
 def most_exposed(reach: DataFrame, k: int = 100) -> DataFrame:
     """(contact_id, users, rank): the k contacts in the most users' access sets; ties by id.
     Spark takes a top-k per partition before merging, so only k rows are ranked together."""
-    users = reach.groupBy("contact_id").agg(F.count_distinct("user_id").alias("users"))
+    # Access sets hold distinct (user, contact) pairs, so a plain count is a distinct count.
+    users = reach.groupBy("contact_id").agg(F.count(F.lit(1)).alias("users"))
     top = users.orderBy(F.col("users").desc(), "contact_id").limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("users").desc(), "contact_id")))
 

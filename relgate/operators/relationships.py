@@ -125,9 +125,8 @@ def relationship_count(relationship: DataFrame, contact: DataFrame, as_of, statu
             )
         ),
     ).join(live_contact_ids(contact, "other"), "other", "left_semi")
-    return sides.groupBy("contact_id").agg(
-        F.count_distinct("id", "side").alias("relationship_count")
-    )
+    # Relationship ids are unique, so each (id, side) row is counted once without a distinct.
+    return sides.groupBy("contact_id").agg(F.count(F.lit(1)).alias("relationship_count"))
 
 
 def relationship_page(

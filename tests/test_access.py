@@ -71,3 +71,15 @@ def test_single_user_filters_agree_with_counts(spark, odd):
             t.relationship.dropDuplicates(["id"]), t.principal, cache, t.contact, u, ["contact_id_a", "contact_id_b"]
         )
         assert joined.count() == rels[u]
+
+
+def test_fill_cache_skips_filled_users_unless_forced(spark):
+    from relgate.operators.access import fill_acl_cache
+
+    schema = "user_id bigint, contact_id bigint, operation string"
+    existing = spark.createDataFrame([(1, 5, "View"), (1, 5, "View")], schema).dropDuplicates()
+    computed = spark.createDataFrame([(1, 6, "View"), (1, 6, "Edit"), (2, 7, "View"), (1, 5, "View")], schema)
+    lazy = {tuple(r) for r in fill_acl_cache(existing, computed).collect()}
+    assert lazy == {(1, 5, "View"), (1, 6, "Edit"), (2, 7, "View")}
+    forced = fill_acl_cache(existing, computed, force=True)
+    assert forced.count() == 4 and {tuple(r) for r in forced.collect()} == lazy | {(1, 6, "View")}
