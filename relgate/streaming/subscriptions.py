@@ -1,8 +1,10 @@
 """Group state and daily counts maintained from the subscription log read as a stream.
 
-Both jobs use Structured Streaming with a checkpoint location under the state folder, so a
-stopped job restarts from its saved offsets and state. Results are published per micro-batch
-as committed snapshots (relgate.sources.snapshots); a retried batch republishes the same rows.
+Both jobs are streaming aggregations in update mode with a checkpoint location under the state
+folder, so a stopped job restarts from its saved offsets and aggregation state. Each micro-batch
+appends only the rows it updated, under its own batch id (a retried batch rewrites its own
+folder and nothing else); the current table is the latest row per key over those changes.
+Writing per batch is proportional to the batch, not to the whole table.
 """
 
 from __future__ import annotations
@@ -10,25 +12,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgate.operators.common import upsert
 from relgate.session import scratch_path
 from relgate.sources.tables import stream_table
-from relgate.sources.snapshots import committed_versions, read_snapshot, write_snapshots
 
 STATE_KEY = ["contact_id", "group_id"]
+COUNT_KEY = ["group_id", "day", "status"]
 
 
 def log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     return stream_table(spark, path, "subscription_history", files_per_batch)
 
 
-def _run(query_builder, state_dir: str) -> None:
-    query = query_builder.option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start()
+def _changes_path(state_dir: str, table: str) -> str:
+    return f"{state_dir.rstrip('/')}/{table}"
+
+
+def _append_changes(state_dir: str, table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{_changes_path(state_dir, table)}/batch_id={batch_id}")
+
+    return write
+
+
+def _run(stream: DataFrame, state_dir: str, table: str) -> None:
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(_append_changes(state_dir, table))
+        .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def latest_per_key(spark: SparkSession, state_dir: str, table: str, key: list[str], schema: str) -> DataFrame:
+    """The current table: for every key, its row from the latest micro-batch that updated it."""
+    path = _changes_path(state_dir, table)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in key and c != "batch_id"]
+    return changes.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*key, "_v.*")
+
+
 def deciding_rows(log: DataFrame) -> DataFrame:
     """Per (contact, group), the log row with the latest date, ties by highest id. A maximum
     is unchanged by repeated or reordered deliveries, so no deduplication state is needed."""
@@ -40,28 +70,18 @@ def deciding_rows(log: DataFrame) -> DataFrame:
 def group_state_from_history(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """(contact_id, group_id, status, changed_at): each contact's current status per group.
 
-    Stream: aggregate the deciding row per pair (update mode), and merge the updated pairs of
-    each micro-batch into the keyed state table. Pairs whose deciding status is Deleted are
-    kept in the table as tombstones and left out of the result.
+    Pairs whose deciding status is Deleted stay in the change log and are left out here.
     """
     state_dir = state_dir or scratch_path(spark, "group_state")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if committed_versions(batch.sparkSession, state_dir):
-            table = upsert(read_snapshot(batch.sparkSession, state_dir, "group_state"), batch, STATE_KEY)
-        else:
-            table = batch
-        write_snapshots({"group_state": table}, state_dir)
-
-    stream = deciding_rows(log_stream(spark, path))
-    _run(stream.writeStream.outputMode("update").foreachBatch(merge), state_dir)
+    _run(deciding_rows(log_stream(spark, path)), state_dir, "group_state")
     return current_group_state(spark, state_dir)
 
 
 def current_group_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    if not committed_versions(spark, state_dir):
-        return spark.createDataFrame([], "contact_id bigint, group_id bigint, status string, changed_at timestamp_ntz")
-    state = read_snapshot(spark, state_dir, "group_state")
+    state = latest_per_key(
+        spark, state_dir, "group_state", STATE_KEY,
+        "contact_id bigint, group_id bigint, status string, changed_at timestamp_ntz",
+    )
     return state.filter(F.col("status") != F.lit("Deleted")).select(*STATE_KEY, "status", "changed_at")
 
 
@@ -78,21 +98,10 @@ def daily_subscription_counts(spark: SparkSession, path: str, state_dir: str | N
     """(group_id, day, status, changes) from the subscription log as a stream.
 
     Repeated deliveries are removed by id in the stream's deduplication state; a late row is
-    counted on its own day however late it arrives, since no watermark drops anything. Each
-    micro-batch publishes the updated counts, merged by key into the result table.
+    counted on its own day however late it arrives, since no watermark drops anything.
     """
     state_dir = state_dir or scratch_path(spark, "daily_counts")
-    key = ["group_id", "day", "status"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if committed_versions(batch.sparkSession, state_dir):
-            table = upsert(read_snapshot(batch.sparkSession, state_dir, "daily_counts"), batch, key)
-        else:
-            table = batch
-        write_snapshots({"daily_counts": table}, state_dir)
-
-    stream = daily_counts(log_stream(spark, path))
-    _run(stream.writeStream.outputMode("update").foreachBatch(merge), state_dir)
-    if not committed_versions(spark, state_dir):
-        return spark.createDataFrame([], "group_id bigint, day date, status string, changes bigint")
-    return read_snapshot(spark, state_dir, "daily_counts")
+    _run(daily_counts(log_stream(spark, path)), state_dir, "daily_counts")
+    return latest_per_key(
+        spark, state_dir, "daily_counts", COUNT_KEY, "group_id bigint, day date, status string, changes bigint"
+    ).select(*COUNT_KEY, "changes")
