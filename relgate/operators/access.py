@@ -84,6 +84,7 @@ def access_decision(
     second_degree: bool = False,
     heavy_threshold: int = 10_000,
     permissioned: DataFrame | None = None,
+    strict_edit_reach: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or deny View and Edit for each user against itself and each related contact.
 
@@ -94,6 +95,11 @@ def access_decision(
     ignored) from the user or its access set carrying the operation's flag; otherwise deny.
     `permissioned` (the active, flagged relationships) may be passed already materialized;
     candidates always come from every relationship.
+
+    Strict mode (strict_edit_reach given): the last rule allows View only for targets in the
+    user's access set `reach` and Edit only for targets in `strict_edit_reach` (the access set
+    grown over edit arcs alone); nothing one hop beyond the access set is granted. The caller
+    passes date-checked relationships as `permissioned` so the allow list checks every hop.
     """
     flagged = permissioned if permissioned is not None else relationship
     caps = principal.select("user_id", "capabilities")
@@ -108,12 +114,20 @@ def access_decision(
     live_pairs = cand.filter(F.col("is_deleted") == F.lit(False)).select(
         F.col("user_id").alias("u"), F.col("contact_id").alias("c"), F.col("operation").alias("op")
     )
-    allow6 = pairs_joined_by_two_path(
-        start, decision_arcs(flagged), live_pairs, heavy_threshold
-    ).select(
-        F.col("u").alias("user_id"), F.col("c").alias("contact_id"),
-        F.col("op").alias("operation"), F.lit(True).alias("_r6"),
-    )
+    if strict_edit_reach is None:
+        allow6 = pairs_joined_by_two_path(
+            start, decision_arcs(flagged), live_pairs, heavy_threshold
+        ).select(
+            F.col("u").alias("user_id"), F.col("c").alias("contact_id"),
+            F.col("op").alias("operation"), F.lit(True).alias("_r6"),
+        )
+    else:
+        allow6 = (
+            reach.select("user_id", "contact_id", F.lit(VIEW).alias("operation"))
+            .unionByName(strict_edit_reach.select("user_id", "contact_id", F.lit(EDIT).alias("operation")))
+            .distinct()
+            .withColumn("_r6", F.lit(True))
+        )
 
     d = (
         cand.join(caps, "user_id")
@@ -131,7 +145,7 @@ def access_decision(
         .when(global_for(op), True)
         .when(~is_view & ~has_cap(EDIT_ASSIGNED), False)
         .when(F.coalesce(F.col("_r5"), F.lit(False)), True)
-        .when(F.coalesce(F.col("_r6"), F.lit(False)), True)
+        .when(F.coalesce(F.col("_r6"), F.lit(False)) & ~F.col("is_deleted"), True)
         .otherwise(False)
     )
     return d.select("user_id", "contact_id", "operation", allowed.alias("allowed"))

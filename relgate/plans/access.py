@@ -65,13 +65,33 @@ def relationship_allow_list(spark: SparkSession, path: str, second_degree: bool
 
 
 def access_decision(
-    spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, second_degree: bool = False
+    spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, second_degree: bool = False, strict: bool = False
 ) -> DataFrame:
-    """(user_id, contact_id, operation, allowed) for each user against itself and related contacts."""
+    """(user_id, contact_id, operation, allowed) for each user against itself and related contacts.
+
+    strict=True grants less than the default rules: relationship dates are checked on every
+    hop, Edit passes only along edit arcs (in either direction), and nothing beyond the user's
+    access set is granted.
+    """
     t = Tables(spark, path)
     reach = reach_sets(t, as_of, second_degree)
+    if not strict:
+        return acc.access_decision(
+            t.principal, t.relationship, t.contact, reach, second_degree, permissioned=permissioned(t)
+        )
+    from relgate.functions.predicates import live_at
+
+    arcs = _arcs(t, as_of)
+    edit_arcs = arcs.filter("can_edit")
+    edit_direct = graph.direct_access(t.principal, edit_arcs)
+    edit_reach = (
+        graph.transitive_access(edit_direct, edit_arcs, t.contact)
+        if second_degree
+        else graph.inherited_access(edit_direct, edit_arcs, t.contact)
+    )
     return acc.access_decision(
-        t.principal, t.relationship, t.contact, reach, second_degree, permissioned=permissioned(t)
+        t.principal, t.relationship, t.contact, reach, second_degree,
+        permissioned=permissioned(t).filter(live_at(as_of)), strict_edit_reach=edit_reach,
     )
 
 
@@ -161,3 +181,8 @@ def cache_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     added = after.join(before, key, "left_anti").withColumn("change", F.lit("added"))
     removed = before.join(after, key, "left_anti").withColumn("change", F.lit("removed"))
     return added.select(*key, "change").unionByName(removed.select(*key, "change"))
+
+
+def strict_access_decision(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The access decision under the strict rules (see access_decision)."""
+    return access_decision(spark, path, as_of, strict=True)

@@ -258,3 +258,59 @@ FROM relationship r JOIN contact c ON c.id = r.contact_id_b AND NOT c.is_deleted
 WHERE coalesce(r.is_active, false) AND coalesce(r.is_permission_a_b, false)
   AND (r.end_date IS NULL OR r.end_date >= DATE '2026-01-15')
 """
+
+# The strict variant: dates on every hop, Edit only along edit arcs, nothing beyond the access set.
+STRICT_ACCESS_DECISION_SQL = (
+    "WITH "
+    + _ARCS
+    + """,
+edit_direct AS (
+  SELECT src AS user_id, dst AS contact_id FROM arcs WHERE can_edit AND src IN (SELECT user_id FROM principal)
+),
+edit_inherited AS (
+  SELECT user_id, contact_id FROM edit_direct
+  UNION
+  SELECT d.user_id, a.dst FROM edit_direct d
+  JOIN contact c ON c.id = d.contact_id AND NOT c.is_deleted
+  JOIN arcs a ON a.src = d.contact_id AND a.can_edit
+),
+edit_rel AS (
+  SELECT * FROM live
+),
+edit_arcs AS (
+  SELECT contact_id_a AS src, contact_id_b AS dst FROM edit_rel WHERE coalesce(is_permission_a_b, false)
+  UNION
+  SELECT contact_id_b, contact_id_a FROM edit_rel WHERE coalesce(is_permission_b_a, false)
+),
+users AS (
+  SELECT user_id, coalesce(list_contains(capabilities, 'access deleted contacts'), false) AS may_deleted
+  FROM principal
+),
+hop1 AS (
+  SELECT u.user_id, a.dst AS contact_id FROM users u
+  JOIN edit_arcs a ON a.src = u.user_id
+  JOIN contact c ON c.id = a.dst AND (NOT c.is_deleted OR u.may_deleted)
+),
+"""
+    + _CAND.strip().rstrip(",")
+    + """,
+al AS (SELECT DISTINCT user_id, contact_id FROM hop1)
+SELECT k.user_id, k.contact_id, k.operation,
+  CASE
+    WHEN k.contact_id = k.user_id AND (
+      (k.operation = 'View' AND coalesce(list_contains(k.capabilities, 'view my contact'), false))
+      OR (k.operation = 'Edit' AND coalesce(list_contains(k.capabilities, 'edit my contact'), false))) THEN true
+    WHEN k.is_deleted AND coalesce(list_contains(k.capabilities, 'access deleted contacts'), false) THEN true
+    WHEN coalesce(list_contains(k.capabilities, 'edit all contacts'), false)
+      OR (k.operation = 'View' AND coalesce(list_contains(k.capabilities, 'view all contacts'), false)) THEN true
+    WHEN k.operation = 'Edit' AND NOT coalesce(list_contains(k.capabilities, 'edit assigned contacts'), false) THEN false
+    WHEN al.user_id IS NOT NULL THEN true
+    WHEN NOT k.is_deleted AND k.operation = 'View'
+      AND EXISTS (SELECT 1 FROM inherited i WHERE i.user_id = k.user_id AND i.contact_id = k.contact_id) THEN true
+    WHEN NOT k.is_deleted AND k.operation = 'Edit'
+      AND EXISTS (SELECT 1 FROM edit_inherited i WHERE i.user_id = k.user_id AND i.contact_id = k.contact_id) THEN true
+    ELSE false
+  END AS allowed
+FROM cand k
+LEFT JOIN al ON al.user_id = k.user_id AND al.contact_id = k.contact_id"""
+)

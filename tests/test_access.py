@@ -83,3 +83,9 @@ def test_fill_cache_skips_filled_users_unless_forced(spark):
     assert lazy == {(1, 5, "View"), (1, 6, "Edit"), (2, 7, "View")}
     forced = fill_acl_cache(existing, computed, force=True)
     assert forced.count() == 4 and {tuple(r) for r in forced.collect()} == lazy | {(1, 6, "View")}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_strict_decision_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(access.access_decision(spark, path, strict=True), access_sql.STRICT_ACCESS_DECISION_SQL, path)

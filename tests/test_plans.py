@@ -9,7 +9,7 @@ JOBS = [
     access.permission_arcs, access.direct_access, access.inherited_access, access.transitive_access,
     access.relationship_allow_list, access.access_decision, access.allow_list, access.visible_membership_counts,
     access.acl_cache_refresh, access.acl_cache_filter, access.acl_cache_subquery_filter,
-    access.permissioned_contacts, access.acl_grant_changes,
+    access.permissioned_contacts, access.acl_grant_changes, access.strict_access_decision,
     relationships.relationship_status, relationships.relationship_list, relationships.relationship_details,
     relationships.relationship_count, relationships.relationship_page,
     relationships.types_for_target, relationships.current_employer, relationships.orphan_references,
