@@ -64,7 +64,9 @@ def test_request_stream_equals_batch(spark, sf001, scratch, newest_first):
 
 
 def test_cache_stream_equals_cache_on_final_relationships(spark, sf001, scratch):
-    got = rs.acl_cache_stream(spark, sf001, state_dir=f"{scratch}/cache_state")
+    # Several in-order batches, so later batches refresh only the users their changes affect.
+    folder = _split_copy(spark, sf001, f"{scratch}/cache_stream", "relationship_request", F.col("request_id"), 3)
+    got = rs.acl_cache_stream(spark, folder, state_dir=f"{scratch}/cache_state")
     t = Tables(spark, sf001)
     decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
     rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type))
