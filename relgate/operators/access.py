@@ -26,7 +26,13 @@ from relgate.functions.predicates import (
     not_ended,
     operations,
 )
-from relgate.operators.graph import pairs_joined_by_two_path, relationship_allow_list
+from relgate.operators.graph import (
+    direct_access,
+    inherited_access,
+    pairs_joined_by_two_path,
+    permission_arcs,
+    relationship_allow_list,
+)
 
 
 def related_candidates(principal: DataFrame, relationship: DataFrame, contact: DataFrame) -> DataFrame:
@@ -429,3 +435,38 @@ def fill_acl_cache(existing: DataFrame, computed: DataFrame, force: bool = False
         filled = existing.select("user_id", "operation").distinct()
         new = new.join(filled, ["user_id", "operation"], "left_anti")
     return existing.select(*key).unionByName(new.distinct())
+
+
+def refreshed_cache(
+    principal: DataFrame,
+    contact: DataFrame,
+    old_rel: DataFrame,
+    new_rel: DataFrame,
+    old_cache: DataFrame,
+    as_of,
+) -> DataFrame:
+    """The access cache (one-hop inherited access) after relationships change from old_rel to
+    new_rel.
+
+    Only users whose access set can differ are recomputed: the sources of arcs that appeared or
+    vanished, and the users holding such a source in their direct set. Every other user keeps
+    its cached rows.
+    """
+    old_arcs = permission_arcs(old_rel, contact, as_of).select("src", "dst")
+    new_arcs = permission_arcs(new_rel, contact, as_of)
+    changed = (
+        old_arcs.join(new_arcs.select("src", "dst"), ["src", "dst"], "left_anti")
+        .unionByName(new_arcs.select("src", "dst").join(old_arcs, ["src", "dst"], "left_anti"))
+        .select(F.col("src").alias("contact_id"))
+        .distinct()
+    )
+    direct = direct_access(principal, new_arcs)
+    users = principal.select("user_id")
+    affected = (
+        users.join(changed.select(F.col("contact_id").alias("user_id")), "user_id", "left_semi")
+        .unionByName(direct.join(changed, "contact_id", "left_semi").select("user_id"))
+        .distinct()
+    )
+    reach = inherited_access(direct.join(affected, "user_id", "left_semi"), new_arcs, contact)
+    fresh = acl_cache(principal.join(affected, "user_id", "left_semi"), reach)
+    return old_cache.select("user_id", "contact_id", "operation").join(affected, "user_id", "left_anti").unionByName(fresh)

@@ -165,14 +165,14 @@ def permissioned_contacts(
 
 def acl_grant_changes(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """(user_id, contact_id, operation, change): cache grants the batch of relationship
-    requests adds or removes."""
+    requests adds or removes. Only users the changed arcs can affect are recomputed."""
     from relgate.operators import requests as req
 
     t = Tables(spark, path)
-    before = build_acl_cache(t, as_of)
+    before = cut_lineage(build_acl_cache(t, as_of))
     decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
-    after_rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type))
-    after = build_acl_cache(t.with_table("relationship", after_rel), as_of)
+    after_rel = cut_lineage(req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type)))
+    after = acc.refreshed_cache(t.principal, t.contact, t.relationship, after_rel, before, as_of)
     return cache_diff(before, after)
 
 

@@ -89,3 +89,18 @@ def test_fill_cache_skips_filled_users_unless_forced(spark):
 def test_strict_decision_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_same(access.access_decision(spark, path, strict=True), access_sql.STRICT_ACCESS_DECISION_SQL, path)
+
+
+def test_grant_changes_equal_full_recompute(spark, sf001):
+    from relgate.operators import requests as req
+    from relgate.plans.access import build_acl_cache, cache_diff
+    from relgate.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
+    after_rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type)).checkpoint()
+    want = cache_diff(
+        build_acl_cache(t).checkpoint(), build_acl_cache(t.with_table("relationship", after_rel)).checkpoint()
+    ).checkpoint()
+    got = access.acl_grant_changes(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
