@@ -130,7 +130,11 @@ def relationship_count(relationship: DataFrame, contact: DataFrame, as_of, statu
 
 
 def relationship_page(
-    listing: DataFrame, contact: DataFrame, page: int = 1, size: int = 25
+    listing: DataFrame,
+    contact: DataFrame,
+    page: int = 1,
+    size: int = 25,
+    sort: list[tuple[str, bool]] | None = None,
 ) -> DataFrame:
     """(contact_id, relationship_id, position) on one page of every contact's listing.
 
@@ -139,9 +143,19 @@ def relationship_page(
     shuffle, so a contact with very many relationships never lands whole in one task.
     """
     names = contact.select(F.col("id").alias("counterpart_id"), F.lower("sort_name").alias("_name"))
-    w = Window.partitionBy("contact_id").orderBy(
-        "relationship_type_id", F.col("_name").asc_nulls_first(), "relationship_id"
-    )
+    if sort:
+        # A caller-chosen order (column, ascending) over listing columns or "sort_name";
+        # relationship id breaks ties so positions are stable.
+        keys = [
+            (F.col("_name") if c == "sort_name" else F.col(c)).asc_nulls_first() if asc
+            else (F.col("_name") if c == "sort_name" else F.col(c)).desc_nulls_last()
+            for c, asc in sort
+        ]
+        w = Window.partitionBy("contact_id").orderBy(*keys, "relationship_id")
+    else:
+        w = Window.partitionBy("contact_id").orderBy(
+            "relationship_type_id", F.col("_name").asc_nulls_first(), "relationship_id"
+        )
     ranked = listing.join(names, "counterpart_id", "left").withColumn("position", F.row_number().over(w))
     return ranked.filter(F.col("position") <= F.lit(page * size)).filter(
         F.col("position") > F.lit((page - 1) * size)

@@ -36,12 +36,19 @@ def relationship_count(spark: SparkSession, path: str, status: str = "ALL", as_o
 
 
 def relationship_page(
-    spark: SparkSession, path: str, page: int = 1, size: int = 25, status: str = "ALL", as_of=DEFAULT_AS_OF
+    spark: SparkSession,
+    path: str,
+    page: int = 1,
+    size: int = 25,
+    status: str = "ALL",
+    as_of=DEFAULT_AS_OF,
+    sort: list[tuple[str, bool]] | None = None,
 ) -> DataFrame:
-    """(contact_id, relationship_id, position) of one page of every contact's listing."""
+    """(contact_id, relationship_id, position) of one page of every contact's listing, in the
+    listing order or a caller-chosen sort such as [("sort_name", False)]."""
     t = Tables(spark, path)
     listing = rel.relationship_list(t.relationship, t.relationship_type, t.contact, as_of, status)
-    return rel.relationship_page(listing, t.contact, page, size)
+    return rel.relationship_page(listing, t.contact, page, size, sort)
 
 
 def eligible_types(spark: SparkSession, path: str) -> DataFrame:

@@ -29,3 +29,16 @@ def test_relationship_jobs_match_sql(spark, request, folder, job, query):
 def test_page_size_limits_rows_per_contact(spark, sf001):
     page = jobs.relationship_page(spark, sf001, page=2, size=3)
     assert page.filter("position < 4 or position > 6").count() == 0
+
+
+def test_page_with_caller_sort_is_ordered(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    page = jobs.relationship_page(spark, odd, size=5, sort=[("counterpart_id", False)])
+    listing = jobs.relationship_list(spark, odd)
+    rows = page.join(listing, ["contact_id", "relationship_id"])
+    w = Window.partitionBy("contact_id").orderBy("position")
+    bad = rows.withColumn("_prev", F.lag("counterpart_id").over(w)).filter("_prev < counterpart_id")
+    assert bad.count() == 0
+    assert rows.groupBy("contact_id").count().filter("count > 5").count() == 0
