@@ -27,7 +27,7 @@ def text_bytes(column: pa.ChunkedArray | pa.Array, end: bytes = b" ") -> tuple[n
     more at the end). A null row counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
-    column = pc.fill_null(column.cast(pa.large_string()).cast(pa.large_binary()), b"")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if end:
         column = pc.binary_join_element_wise(column, pa.scalar(end, pa.large_binary()), pa.scalar(b"", pa.large_binary()))
     if not len(column):
