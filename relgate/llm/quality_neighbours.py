@@ -128,6 +128,18 @@ def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = THR
     return texts.mapInArrow(score, SCORES)
 
 
+def good_documents(docs: DataFrame, model: NeighbourModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score_quality would predict as good, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            for part in text_slices(batch):
+                yield part.filter(pa.array(shared.value.score(term_counts(part["text"])) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
     """Quality of all documents in `path`, learned from its labels."""
     docs = spark.read.parquet(f"{path.rstrip('/')}/documents.parquet")
