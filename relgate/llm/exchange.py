@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
 
 KEYS = "bucket int, chunk int, keys binary, several binary"
