@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgate.session import cut_lineage
+from relgate.llm.tables import write_once
 
 
 def _star(edges: DataFrame, least: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
     Self-loops and repeated edges do no harm; a node only in self-loops does not appear.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    edges = write_once(edges, "edges")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -30,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = _star(both.filter("b > a"), least).filter("a > b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = _star(large, least).unionByName(least.select("a", F.col("least").alias("b")))
-        edges = cut_lineage(small.filter("a > b").distinct())
+        edges = write_once(small.filter("a > b").distinct(), "stars")
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from relgate.llm import exchange, kernels
 from relgate.llm.components import components
-from relgate.session import cut_lineage
+from relgate.llm.tables import write_once
 
 SHINGLE = 5
 PERCENT = 75
@@ -207,20 +207,19 @@ def jaccard_components(
     texts, chunks = exchange.in_chunks(docs)
     asked = texts.groupBy("chunk").applyInArrow(lambda t: _ask(t, chunks, width), exchange.KEYS)
     answers = asked.groupBy("bucket").applyInArrow(exchange.answer, exchange.SHARED)
-    sets = cut_lineage(
+    sets = write_once(
         texts.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
-        .applyInArrow(lambda t, s: _sets(t, s, chunks, width, percent), SETS)
+        .applyInArrow(lambda t, s: _sets(t, s, chunks, width, percent), SETS),
+        "shingle-sets",
     )
     # One node for each distinct set, named by its least document. A repeated doc_id may have
     # several sets, so nodes get numbers of their own and names return at the end.
     names = sets.filter(F.col("name").isNotNull()).groupBy("name").agg(
         F.min("doc_id").alias("least"), F.min_by(F.struct("n_shingles", "shared"), "doc_id").alias("of")
     )
-    nodes = cut_lineage(
-        names.select(
-            "name", "least", "of.*", F.shiftrightunsigned(F.xxhash64("name"), 4).alias("node")
-        )
+    nodes = write_once(
+        names.select("name", "least", "of.*", F.shiftrightunsigned(F.xxhash64("name"), 4).alias("node")), "distinct-sets"
     )
     connected = components(_node_edges(nodes.select("node", "n_shingles", "shared"), percent, orders, chunks))
     keys = [f"group_{k}" for k in range(orders)]

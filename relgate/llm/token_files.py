@@ -24,12 +24,13 @@ from tokenizers import Tokenizer
 from relgate.llm import kernels
 from relgate.llm.exchange import LAST_ID
 from relgate.llm.labels import text_slices
+from relgate.llm.tables import write_once
 from relgate.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 21
 
 BLOCKS = "shard int, block int, n_tokens bigint, doc_ids binary, counts binary, control binary, data binary"
 LENGTHS = np.stack([(np.arange(256) >> shift) & 3 for shift in (0, 2, 4, 6)], 1).astype(np.int64) + 1
@@ -64,23 +65,24 @@ class PieceEncoder:
         self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode_new(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of each piece; with a special token between them, one call encodes all."""
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and the number of each one's. With a special token between the
+        pieces, one call encodes them all."""
         if not self.special:
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
         mark, number = next(iter(self.special.items()))
-        ids = np.array(self.tokenizer.encode(mark.join(pieces), add_special_tokens=False).ids, np.uint32)
-        return [p[p != number] for p in np.split(ids, np.flatnonzero(ids == number))]
+        ids = np.array(self.tokenizer.encode_batch_fast([mark.join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == number)
+        return ids[ids != number], np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = []
-        for a in range(0, len(pieces), 20_000):
-            found += self._encode_new(pieces[a : a + 20_000])
-        size = np.array([len(f) for f in found], np.int64)
+        found = [self._encode_new(pieces[a : a + 5000]) for a in range(0, len(pieces), 5000)]
+        size = np.concatenate([sizes for _, sizes in found])
         begin = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
         known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")
         self.known = known[order]
         self.begin = np.concatenate([self.begin, begin])[order]
         self.size = np.concatenate([self.size, size])[order]
@@ -96,13 +98,13 @@ class PieceEncoder:
         solid = kind[edges[:-1]] != 1
         starts, ends = edges[:-1][solid], edges[1:][solid]
         row = np.searchsorted(offsets, starts, "right") - 1
-        # Pieces in plain ASCII are taken in lower case, as the tokenizer would do first.
-        wide = np.concatenate([[0], np.cumsum(data > 127)])
-        plain = np.zeros(len(data) + 1, np.int8)
-        ascii_only = wide[starts] == wide[ends]
-        plain[starts[ascii_only]] = 1
-        plain[ends[ascii_only]] -= 1
-        letters = np.where(np.cumsum(plain[:-1], dtype=np.int8) > 0, kernels.LOWER[data], data) if self._lowers() else data
+        letters = data
+        if self._lowers():
+            # As the tokenizer does, but not before a combining mark (U+0300 to U+036F), with which
+            # a capital may first merge into another letter.
+            letters = kernels.LOWER[data]
+            marks = np.flatnonzero((data[1:] == 0xCC) | (data[1:] == 0xCD))
+            letters[marks] = data[marks]
         hashes = kernels.hash_ranges(letters, starts, ends)
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > CACHED_PIECES:
@@ -181,12 +183,21 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
+    def encode(batches):
+        for batch in batches:
+            for part in text_slices(batch, 8 << 20):
+                ids, counts = _with_ends(*_encoder(definition.value).encode(part["text"]), end_id)
+                kind = np.dtype("<u2") if ids.max(initial=0) < 1 << 16 else np.dtype("<u4")
+                ends = np.cumsum(counts)
+                values = [ids[a:z].astype(kind).tobytes() for a, z in zip(ends - counts, ends)]
+                wide = pa.array(np.full(len(values), kind.itemsize, np.int32))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], wide, pa.array(values, pa.binary())], ["doc_id", "width", "ids"])
+
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in text_slices(batch, 8 << 20):
-                ids, counts = _encoder(definition.value).encode(part["text"])
-                more = np.bincount(_with_ends(ids, counts, end_id)[0])
+            for ids in _values(batch):
+                more = np.bincount(ids)
                 total = np.pad(total, (0, max(0, len(more) - len(total))))
                 total[: len(more)] += more
         used = np.flatnonzero(total)
@@ -195,28 +206,36 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc_id"), F.col("text").cast("string").alias("text")
     )
+    # Encoding is the costly part, so its result is kept for the count and for the blocks.
+    encoded = write_once(texts.mapInArrow(encode, "doc_id bigint, width int, ids binary"), "token-ids")
     # At most one row for each id of the vocabulary reaches the driver.
-    counted = texts.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = encoded.select("width", "ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     ranked = counted.orderBy(F.desc("n"), "id").toArrow()["id"].to_numpy()
     spark.createDataFrame(pa.table({"rank": np.arange(len(ranked)), "id": ranked})).coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(int(ranked.max()) + 1 if len(ranked) else 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
     ranks = spark.sparkContext.broadcast(rank_of)
 
-    def encode(batches):
+    def pack_blocks(batches):
         shard, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in text_slices(batch, 3 * BLOCK_TOKENS):
-                ids, counts = _with_ends(*_encoder(definition.value).encode(part["text"]), end_id)
-                control, data = pack(ranks.value[ids])
-                row = [shard, block, len(ids), part["doc_id"].to_numpy().tobytes(), counts.tobytes(), control, data]
+            for part in text_slices(batch, 2 * BLOCK_TOKENS):
+                values = _values(part)
+                counts = np.array([len(v) for v in values], np.int64)
+                control, data = pack(ranks.value[np.concatenate(values)])
+                row = [shard, block, int(counts.sum()), part["doc_id"].to_numpy().tobytes(), counts.tobytes(), control, data]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema)
                 block += 1
 
     names = [field.split()[0] for field in BLOCKS.split(", ")]
     schema = pa.schema(list(zip(names, [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4])))
-    order = ["doc_id", F.xxhash64("text")]
-    texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, BLOCKS).write.parquet(f"{folder}/blocks")
+    order = ["doc_id", F.xxhash64("ids")]
+    encoded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack_blocks, BLOCKS).write.parquet(f"{folder}/blocks")
+
+
+def _values(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The ids of each row, which are stored in 2 or 4 bytes each."""
+    return [np.frombuffer(v.as_buffer(), f"<u{w}") for w, v in zip(batch["width"].to_pylist(), batch["ids"])]
 
 
 def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
