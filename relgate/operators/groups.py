@@ -54,7 +54,7 @@ def group_members(
 ) -> DataFrame:
     """(group_id, contact_id): Added in an active group or its descendants, less those Removed
     in the group itself and deleted contacts. Smart groups contribute only their rows."""
-    nest = F.broadcast(group_descendants(contact_group, include_children=not advanced_search))
+    nest = group_descendants(contact_group, include_children=not advanced_search)
     nest = nest.join(active_groups(contact_group).select(F.col("id").alias("group_id")), "group_id", "left_semi")
     added = group_contact.filter(F.col("status") == ADDED).select(
         F.col("group_id").alias("member_group_id"), "contact_id"

@@ -2,7 +2,7 @@
 
 _CLUSTERS = """
 people AS (
-  SELECT id, lower(regexp_replace(sort_name, '^\\s+|\\s+$', '', 'g')) AS name FROM contact
+  SELECT id, replace(lower(regexp_replace(sort_name, '^\\s+|\\s+$', '', 'g')), 'ß', 'ss') AS name FROM contact
   WHERE contact_type = 'Individual' AND NOT is_deleted
 ),
 keys AS (

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.operators import groups as grp
-from relgate.sources.snapshots import write_snapshots
+from relgate.sources.snapshots import committed_versions, read_snapshot, read_versions, write_snapshots
 from relgate.sources.tables import Tables
 
 
+# Each change commits only its own log rows, as a version of this table.
+HISTORY = "subscription_history_appended"
+
+
 def group_members(spark: SparkSession, path: str, advanced_search: bool = False) -> DataFrame:
     """(group_id, contact_id): current members of every active group, nested groups included."""
     t = Tables(spark, path)
@@ -64,9 +68,20 @@ def group_hierarchy(spark: SparkSession, path: str) -> DataFrame:
     return grp.group_hierarchy(Tables(spark, path).contact_group)
 
 
+def latest_groups(t: Tables, out_dir: str | None) -> Tables:
+    """The tables with all group changes committed to out_dir so far: the newest group_contact,
+    and the subscription log followed by the rows of every change."""
+    if out_dir is None or not committed_versions(t.spark, out_dir):
+        return t
+    log = t.subscription_history
+    return t.with_table("group_contact", read_snapshot(t.spark, out_dir, "group_contact")).with_table(
+        "subscription_history", log.unionByName(read_versions(t.spark, out_dir, HISTORY).select(*log.columns))
+    )
+
+
 def _write_group_change(t: Tables, changes: DataFrame, method: str, at: Column, out_dir: str) -> str:
     new_gc, log = grp.set_group_status(t.group_contact, t.subscription_history, changes, method, at)
-    return write_snapshots({"group_contact": new_gc, "subscription_history_appended": log}, out_dir)
+    return write_snapshots({"group_contact": new_gc, HISTORY: log}, out_dir)
 
 
 def add_to_group(
@@ -84,6 +99,7 @@ def add_to_group(
     each. With out_dir, the new group_contact table and the appended history rows are
     committed together as one snapshot.
     """
+    t = latest_groups(t, out_dir)
     changes = grp.group_add_changes(t.group_contact, members, group_id, status)
     summary = grp.group_add_summary(members, changes)
     if out_dir is not None:
@@ -124,7 +140,7 @@ def group_remove(
     Every contact of the set gets the status (an opt-out row when it had none) and one history
     row; status Deleted drops the rows instead.
     """
-    t = Tables(spark, path)
+    t = latest_groups(Tables(spark, path), out_dir)
     members = t.contact.filter(F.coalesce(F.col("is_deceased"), F.lit(False))).select(
         F.col("id").alias("contact_id")
     )
@@ -148,6 +164,7 @@ def sync_groups(
     Returns the planned (contact_id, group_id, action) rows; with out_dir, applies them as
     Added and Removed statuses with history, committed together.
     """
+    t = latest_groups(t, out_dir)
     plan = grp.group_sync_plan(wanted, t.group_contact, t.contact_group, public_only)
     if out_dir is not None:
         rows = plan.select(

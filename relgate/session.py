@@ -36,8 +36,8 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints: the session's checkpoint directory.
 
-    When the session names none, a folder under the warehouse directory (shared storage on a
-    cluster) is registered as the checkpoint directory.
+    When a local session names none, a folder under the warehouse directory is registered; on a
+    cluster the setting is required, as executors must share the folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_relgate_checkpoints"
     sc.setCheckpointDir(configured)

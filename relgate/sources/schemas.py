@@ -111,5 +111,5 @@ SCHEMAS = {
 
 # Lookup tables of fixed size: safe to broadcast whatever the scale of the other tables.
 FIXED_SIZE_TABLES = frozenset(
-    {"relationship_type", "membership_type", "membership_status", "contact_group"}
+    {"relationship_type", "membership_type", "membership_status"}
 )

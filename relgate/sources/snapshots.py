@@ -72,6 +72,16 @@ def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None
     raise FileNotFoundError(f"no committed snapshot of {name} under {root}")
 
 
+def read_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of all committed versions of a table whose changes append to it."""
+    root = root.rstrip("/")
+    paths = [f"{root}/{name}/v={v}" for v in committed_versions(spark, root)]
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths:
+        raise FileNotFoundError(f"no committed version of {name} under {root}")
+    return spark.read.option("basePath", f"{root}/{name}").parquet(*paths).drop("v")
+
+
 def write_snapshot(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write one table as a new committed version and return it read back."""
     version = write_snapshots({name: df}, root)

@@ -51,3 +51,15 @@ def test_group_remove_writes_opt_outs(spark, odd, scratch):
     deceased = Tables(spark, odd).contact.filter("is_deceased").select("id")
     assert deceased.join(removed, deceased.id == removed.contact_id, "left_anti").count() == 0
     assert read_snapshot(spark, out, "subscription_history_appended").count() == summary.total
+
+
+def test_history_keeps_all_changes(spark, odd, scratch):
+    out = f"{scratch}/group-history"
+    added = jobs.group_add(spark, odd, out_dir=out).first()
+    removed = jobs.group_remove(spark, odd, out_dir=out).first()
+    tables = Tables(spark, odd)
+    log = jobs.latest_groups(tables, out).subscription_history
+    stored = tables.subscription_history
+    assert log.count() == stored.count() + added.added + removed.total
+    new = log.join(stored.select("id"), "id", "left_anti")
+    assert new.count() == new.select("id").distinct().count() == added.added + removed.total
