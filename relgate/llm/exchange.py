@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relgate.llm import kernels
+
 CHUNK_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
 
@@ -44,7 +46,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 def distinct_keys(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and whether more than one document has each."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, docs = keys[order], docs[order]
     first = np.zeros(len(keys), dtype=bool)
     changes = np.zeros(len(keys), dtype=bool)
@@ -76,30 +78,53 @@ def ask(chunk: int, keys: np.ndarray, several: np.ndarray, buckets: int) -> pa.T
     )
 
 
-def answer(asked: pa.Table) -> pa.Table:
-    """A bucket's answer: one bit for each asked key, set if more than one document has it."""
+def _meet(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all keys that a bucket was asked: how many chunks have each, whether more than one
+    document has it, and where each chunk's keys begin."""
     parts = [np.frombuffer(k.as_buffer(), np.uint32) for k in asked["keys"]]
     flags = [np.unpackbits(np.frombuffer(s.as_buffer(), np.uint8))[: len(k)] for s, k in zip(asked["several"], parts)]
     keys, shared = np.concatenate(parts), np.concatenate(flags).astype(bool)
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    shared[order[1:][same]] = True
-    shared[order[:-1][same]] = True
-    cuts = np.cumsum([0, *map(len, parts)])
-    return pa.table(
-        {
-            "chunk": asked["chunk"],
-            "bucket": asked["bucket"],
-            "shared": pa.array([np.packbits(shared[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-        }
-    )
+    order = np.argsort(keys)
+    heads = kernels.run_starts(keys[order])
+    sizes = np.diff(np.append(heads, len(keys)))
+    chunks = np.empty(len(keys), np.int64)
+    chunks[order] = np.repeat(sizes, sizes)
+    return chunks, shared | (chunks > 1), np.cumsum([0, *map(len, parts)])
 
 
-def read_answer(keys: np.ndarray, buckets: int, answers: pa.Table) -> np.ndarray:
-    """Which of a chunk's distinct keys (as it asked them) more than one document has."""
+def _reply(asked: pa.Table, cuts: np.ndarray, encode) -> pa.Table:
+    replies = pa.array([encode(slice(a, b)).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+    return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "shared": replies})
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """A bucket's answer: one bit for each asked key, set if more than one document has it."""
+    _, shared, cuts = _meet(asked)
+    return _reply(asked, cuts, lambda span: np.packbits(shared[span]))
+
+
+def answer_frequency(asked: pa.Table) -> pa.Table:
+    """A bucket's answer: one byte for each asked key, 0 if only one document has it, else one more
+    than the binary logarithm of the number of chunks that have it."""
+    chunks, shared, cuts = _meet(asked)
+    classes = np.where(shared, np.log2(chunks).astype(np.uint8) + 1, 0).astype(np.uint8)
+    return _reply(asked, cuts, lambda span: classes[span])
+
+
+def _read(keys: np.ndarray, buckets: int, answers: pa.Table, decode) -> np.ndarray:
     cuts = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
-    shared = np.zeros(len(keys), dtype=bool)
-    for b, bits in zip(answers["bucket"].to_pylist(), answers["shared"]):
+    out = np.zeros(len(keys), np.uint8)
+    for b, reply in zip(answers["bucket"].to_pylist(), answers["shared"]):
         a, z = cuts[b], cuts[b + 1]
-        shared[a:z] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8))[: z - a]
-    return shared
+        out[a:z] = decode(np.frombuffer(reply.as_buffer(), np.uint8))[: z - a]
+    return out
+
+
+def read_answer(keys: np.ndarray, buckets: int, answers: pa.Table) -> np.ndarray:
+    """Which of a chunk's distinct keys (as it asked them) more than one document has."""
+    return _read(keys, buckets, answers, np.unpackbits).astype(bool)
+
+
+def read_frequency(keys: np.ndarray, buckets: int, answers: pa.Table) -> np.ndarray:
+    """The frequency class of each of a chunk's distinct keys, as `answer_frequency` gave it."""
+    return _read(keys, buckets, answers, lambda classes: classes)

@@ -4,9 +4,11 @@ If two sets have a Jaccard similarity of at least t, then, under any one order o
 first |x| - ceil(t |x|) + 1 tokens of both share one. This holds under every order at once, so
 candidates must share such a prefix token under each of several orders.
 
-1. Chunks of documents ask which of their shingles other documents have too. Under every order
-   the unshared shingles come first, so they fill up the prefixes. A document with less than t of
-   its shingles shared has no partner, which settles most documents.
+1. Chunks of documents ask how frequent their shingles are. Every order takes rare shingles before
+   frequent ones, and the orders differ in how they arrange shingles of like frequency. Unshared
+   shingles come first and fill up the prefixes, and passages that very many documents share stay
+   out of them. A document with less than t of its shingles shared has no partner, which settles
+   most documents.
 2. Documents with equal sets are joined at once, and only one of each goes on.
 3. For each order, documents that share a prefix token are connected. Groups are the documents
    that are connected under all orders; no pair can link two groups.
@@ -32,6 +34,9 @@ PERCENT = 75
 ORDERS = 3
 BLOCK = 2048
 
+# The top bits of a token hold its frequency class (at most 64), the others its hash.
+HASH_BITS = np.uint64(58)
+
 SETS = "doc_id bigint, n_shingles bigint, name binary, shared binary"
 TOKENS = "bucket int, tokens binary, docs binary"
 EDGES = "a bigint, b bigint"
@@ -51,7 +56,10 @@ def _shingles(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     few = sizes < width
     whole = kernels.mix(kernels.hash_ranges(words, heads[few], (heads + sizes)[few]) + sizes[few].astype(np.uint64))
     hashes, row = np.concatenate([hashes, whole]), np.concatenate([row[at], row[heads[few]]])
-    order = np.lexsort((hashes, row))
+    order = np.argsort(hashes)
+    # Row numbers of 16 bits are sorted much faster.
+    by_row = row[order].astype(np.uint16 if docs.num_rows <= 1 << 16 else np.int64)
+    order = order[np.argsort(by_row, kind="stable")]
     hashes, row = hashes[order], row[order]
     first = kernels.run_starts(row, hashes)
     return hashes[first], row[first]
@@ -68,17 +76,19 @@ def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sets(docs: pa.Table, answers: pa.Table, buckets: int, width: int, percent: int) -> pa.Table:
-    """Set sizes; for documents that may have a partner, a digest of the set and its shared part."""
+    """Set sizes; for documents that may have a partner, a digest of the set and its shared tokens."""
     hashes, row = _shingles(docs, width)
-    keys = np.unique(hashes)
-    shared = exchange.read_answer(keys, buckets, answers)[np.searchsorted(keys, hashes)] if len(keys) else np.zeros(0, bool)
+    keys, place = np.unique(hashes, return_inverse=True)
+    classes = exchange.read_frequency(keys, buckets, answers)[place]
+    shared = classes > 0
+    tokens = (classes.astype(np.uint64) - np.uint64(1)) << HASH_BITS | hashes >> (np.uint64(64) - HASH_BITS)
     sizes = np.bincount(row, minlength=docs.num_rows)
     common = np.bincount(row[shared], minlength=docs.num_rows)
     cuts = np.searchsorted(row, np.arange(docs.num_rows + 1))
     names, parts = [], []
     for a, z, open_ in zip(cuts[:-1], cuts[1:], (common >= _least_overlap(sizes, percent)) & (sizes > 0)):
         names.append(hashlib.blake2b(hashes[a:z].tobytes(), digest_size=16).digest() if open_ else None)
-        parts.append(hashes[a:z][shared[a:z]].tobytes() if open_ else None)
+        parts.append(tokens[a:z][shared[a:z]].tobytes() if open_ else None)
     return pa.table(
         {
             "doc_id": docs["doc_id"],
@@ -100,15 +110,15 @@ def _stars(tokens: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _prefix_tokens(batch: pa.RecordBatch, percent: int, orders: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shared prefix tokens of all documents of a batch under every order. A node stands for
-    a document under one order."""
+    """The shared prefix tokens of all documents of a batch under every order, spread evenly. A
+    node stands for a document under one order."""
     tokens, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for node, size, part in zip(batch["node"].to_pylist(), batch["n_shingles"].to_pylist(), batch["shared"]):
         own = np.frombuffer(part.as_buffer(), np.uint64)
         length = len(own) - int(_least_overlap(np.int64(size), percent)) + 1
         for k in range(orders):
-            ranks = kernels.mix(own + np.uint64(k + 1))
-            tokens.append(np.partition(ranks, length - 1)[:length] if length < len(own) else ranks)
+            ranks = own >> HASH_BITS << HASH_BITS | kernels.mix(own + np.uint64(k + 1)) >> (np.uint64(64) - HASH_BITS)
+            tokens.append(kernels.mix(np.partition(ranks, length - 1)[:length] if length < len(own) else ranks))
             nodes.append(np.full(length, node * orders + k))
     return np.concatenate(tokens), np.concatenate(nodes)
 
@@ -206,7 +216,7 @@ def jaccard_components(
     """
     texts, chunks = exchange.in_chunks(docs)
     asked = texts.groupBy("chunk").applyInArrow(lambda t: _ask(t, chunks, width), exchange.KEYS)
-    answers = asked.groupBy("bucket").applyInArrow(exchange.answer, exchange.SHARED)
+    answers = asked.groupBy("bucket").applyInArrow(exchange.answer_frequency, exchange.SHARED)
     sets = write_once(
         texts.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
