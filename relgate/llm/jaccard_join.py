@@ -10,8 +10,9 @@ candidates must share such a prefix token under each of several orders.
    out of them. A document with less than t of its shingles shared has no partner, which settles
    most documents.
 2. Documents with equal sets are joined at once, and only one of each goes on.
-3. For each order, documents that share a prefix token are connected. Groups are the documents
-   that are connected under all orders; no pair can link two groups.
+3. For each order, documents that share a prefix token are connected. The first prefix token, the
+   head, stands for all documents that begin with it. Groups are the documents that are connected
+   under all orders; no pair can link two groups.
 4. Within a group, exact overlaps are counted, by blocks where the group is large, and a spanning
    forest of the links is kept. Its connected components are the result.
 """
@@ -38,8 +39,9 @@ BLOCK = 2048
 HASH_BITS = np.uint64(58)
 
 SETS = "doc_id bigint, n_shingles bigint, name binary, shared binary"
-TOKENS = "bucket int, tokens binary, docs binary"
+TOKENS = "bucket int, tokens binary, heads binary"
 EDGES = "a bigint, b bigint"
+HEADS = "node bigint, place int, head bigint"
 
 
 def _shingles(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,42 +101,59 @@ def _sets(docs: pa.Table, answers: pa.Table, buckets: int, width: int, percent:
     )
 
 
-def _stars(tokens: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct tokens with their least document, and edges from the others of a token to it."""
-    order = np.lexsort((docs, tokens))
-    tokens, docs = tokens[order], docs[order]
-    heads = kernels.run_starts(tokens)
-    least = np.repeat(docs[heads], np.diff(np.append(heads, len(docs))))
-    pairs = np.unique(np.stack([docs, least], 1)[docs != least], axis=0)
-    return tokens[heads], docs[heads], pairs[:, 0], pairs[:, 1]
+def _stars(tokens: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens with their least head, and edges from the other heads of a token to it."""
+    order = np.lexsort((heads, tokens))
+    tokens, heads = tokens[order], heads[order]
+    first = kernels.run_starts(tokens)
+    least = np.repeat(heads[first], np.diff(np.append(first, len(heads))))
+    pairs = np.unique(np.stack([heads, least], 1)[heads != least], axis=0)
+    return tokens[first], heads[first], pairs[:, 0], pairs[:, 1]
 
 
-def _prefix_tokens(batch: pa.RecordBatch, percent: int, orders: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shared prefix tokens of all documents of a batch under every order, spread evenly. A
-    node stands for a document under one order."""
-    tokens, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for node, size, part in zip(batch["node"].to_pylist(), batch["n_shingles"].to_pylist(), batch["shared"]):
+def _prefixes(batch: pa.RecordBatch, percent: int, orders: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shared prefix tokens of all documents of a batch under every order, spread evenly; the
+    number of tokens in each prefix; and the head of each prefix."""
+    tokens = [np.zeros(0, np.uint64)]
+    for size, part in zip(batch["n_shingles"].to_pylist(), batch["shared"]):
         own = np.frombuffer(part.as_buffer(), np.uint64)
         length = len(own) - int(_least_overlap(np.int64(size), percent)) + 1
         for k in range(orders):
             ranks = own >> HASH_BITS << HASH_BITS | kernels.mix(own + np.uint64(k + 1)) >> (np.uint64(64) - HASH_BITS)
-            tokens.append(kernels.mix(np.partition(ranks, length - 1)[:length] if length < len(own) else ranks))
-            nodes.append(np.full(length, node * orders + k))
-    return np.concatenate(tokens), np.concatenate(nodes)
+            tokens.append(kernels.mix(np.partition(ranks, (0, length - 1))[:length]))
+    heads = np.array([x[0] for x in tokens[1:]], np.uint64)
+    return np.concatenate(tokens), np.array([len(x) for x in tokens[1:]], np.int64), (heads >> np.uint64(1)).astype(np.int64)
 
 
-def _node_edges(tokens: DataFrame, percent: int, orders: int, buckets: int) -> DataFrame:
-    """Edges that connect all documents sharing a prefix token, apart for each order. Each task
-    first joins its own documents, so a token leaves it once."""
+def _heads(nodes: DataFrame, percent: int, orders: int) -> DataFrame:
+    """The head of every document under each order."""
+
+    def read(batches):
+        for batch in batches:
+            _, _, heads = _prefixes(batch, percent, orders)
+            node = np.repeat(batch["node"].to_numpy(), orders)
+            place = np.tile(np.arange(orders, dtype=np.int32), batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(place), pa.array(heads)], ["node", "place", "head"])
+
+    return nodes.mapInArrow(read, HEADS)
+
+
+def _head_edges(nodes: DataFrame, percent: int, orders: int, buckets: int) -> DataFrame:
+    """Edges that connect the heads of all documents sharing a prefix token. Each task first joins
+    its own documents, so a token leaves it once. Near copies mostly have one head and need none."""
+
+    def stars(batch):
+        tokens, lengths, heads = _prefixes(batch, percent, orders)
+        return _stars(tokens, np.repeat(heads, lengths))
 
     def within(batches):
         for batch in batches:
-            _, _, a, b = _stars(*_prefix_tokens(batch, percent, orders))
+            _, _, a, b = stars(batch)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     def send(batches):
         for batch in batches:
-            token, node, _, _ = _stars(*_prefix_tokens(batch, percent, orders))
+            token, head, _, _ = stars(batch)
             bucket = exchange.bucket_of(token, buckets)
             cuts = np.append(kernels.run_starts(bucket), len(bucket))
             spans = list(zip(cuts[:-1], cuts[1:]))
@@ -142,19 +161,19 @@ def _node_edges(tokens: DataFrame, percent: int, orders: int, buckets: int) -> D
                 [
                     pa.array([int(bucket[a]) for a, _ in spans], pa.int32()),
                     pa.array([token[a:z].tobytes() for a, z in spans], pa.binary()),
-                    pa.array([node[a:z].tobytes() for a, z in spans], pa.binary()),
+                    pa.array([head[a:z].tobytes() for a, z in spans], pa.binary()),
                 ],
-                ["bucket", "tokens", "docs"],
+                ["bucket", "tokens", "heads"],
             )
 
     def across(table: pa.Table) -> pa.Table:
         token = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]])
-        node = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["docs"]])
-        _, _, a, b = _stars(token, node)
+        head = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["heads"]])
+        _, _, a, b = _stars(token, head)
         return pa.table({"a": a, "b": b})
 
-    met = tokens.mapInArrow(send, TOKENS).groupBy("bucket").applyInArrow(across, EDGES)
-    return tokens.mapInArrow(within, EDGES).unionByName(met)
+    met = nodes.mapInArrow(send, TOKENS).groupBy("bucket").applyInArrow(across, EDGES)
+    return nodes.mapInArrow(within, EDGES).unionByName(met)
 
 
 def _links(group: pa.Table, percent: int) -> pa.Table:
@@ -231,12 +250,14 @@ def jaccard_components(
     nodes = write_once(
         names.select("name", "least", "of.*", F.shiftrightunsigned(F.xxhash64("name"), 4).alias("node")), "distinct-sets"
     )
-    connected = components(_node_edges(nodes.select("node", "n_shingles", "shared"), percent, orders, chunks))
+    sketch = nodes.select("node", "n_shingles", "shared")
+    connected = components(_head_edges(sketch, percent, orders, chunks)).withColumnRenamed("node", "head")
     keys = [f"group_{k}" for k in range(orders)]
-    grouped = connected.groupBy(F.expr(f"node div {orders}").alias("node")).agg(
-        *[F.max(F.when(F.pmod("node", F.lit(orders)) == k, F.col("component"))).alias(key) for k, key in enumerate(keys)]
+    group = F.coalesce("component", "head")
+    grouped = _heads(sketch, percent, orders).join(connected, "head", "left").groupBy("node").agg(
+        *[F.max(F.when(F.col("place") == k, group)).alias(key) for k, key in enumerate(keys)]
     )
-    candidates = nodes.select("node", "n_shingles", "shared").join(grouped.dropna(subset=keys), "node")
+    candidates = sketch.join(grouped, "node")
     links = (
         _blocks(candidates, keys, block)
         .groupBy(*keys, "block_a", "block_b")
