@@ -3,6 +3,7 @@ small table of contact types in eligible_types."""
 
 import pytest
 
+from relgate.operators.maintenance import expiring
 from relgate.plans import access, analytics, dedupe, groups, maintenance, memberships, relationships, requests, search
 
 JOBS = [
@@ -53,3 +54,8 @@ def test_only_contact_types_meet_relationship_types_by_nested_loop(spark, sf001,
     plan = _plan(job(spark, sf001))
     assert "CartesianProduct" not in plan
     assert plan.count("BroadcastNestedLoopJoin") <= 1
+
+
+def test_expiry_date_reaches_the_scan(spark, sf001):
+    plan = _plan(expiring(spark.read.parquet(f"{sf001}/relationship.parquet"), "2024-01-01"))
+    assert "LessThan(end_date" in plan
