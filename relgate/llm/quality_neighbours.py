@@ -8,6 +8,8 @@ and every document is compared with all of them in blocks of exact cosine produc
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ NEIGHBOURS = 15
 TRIGRAMS = 2032
 REPEATS = 16
 THRESHOLD = 0.3
+BLOCK = 512
 
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
 
@@ -52,6 +55,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
 def _weights(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Rarity-weighted term vectors of length 1; a text without terms stays zero. Trigrams count
     relative to the text's length, so a long text resembles a short one of its kind."""
+    counts = counts.astype(np.float32)
     grams = counts[:, :TRIGRAMS]
     weighted = np.concatenate(
         [np.sqrt(grams / np.maximum(grams.sum(1, keepdims=True), 1)), counts[:, TRIGRAMS:] / REPEATS], 1
@@ -68,19 +72,24 @@ class NeighbourModel:
         self.labels = labels.astype(np.float32)
         if not len(labels):
             return
-        present = (counts > 0).sum(0)
+        blocks = [counts[a : a + BLOCK] for a in range(0, len(counts), BLOCK)]
+        present = sum((part > 0).sum(0) for part in blocks)
         self.rarity = (1 + np.log((1 + len(counts)) / (1 + present))).astype(np.float32)
-        terms = _weights(counts, self.rarity)
-        self.centre = terms.mean(0)
-        values, vectors = np.linalg.eigh((terms - self.centre).T @ (terms - self.centre))
+        self.centre = sum(_weights(part, self.rarity).sum(0) for part in blocks) / np.float32(len(counts))
+        # The covariance is summed block by block, so the weighted terms of all rows never exist at once.
+        spread = np.zeros((counts.shape[1],) * 2, np.float32)
+        for part in blocks:
+            terms = _weights(part, self.rarity) - self.centre
+            spread += terms.T @ terms
+        values, vectors = np.linalg.eigh(spread)
         self.axes = np.ascontiguousarray(vectors[:, np.argsort(-values)[:dimensions]], np.float32)
-        self.vectors = self._latent(counts)
+        self.vectors = np.concatenate([self._latent(part) for part in blocks])
 
     def _latent(self, counts: np.ndarray) -> np.ndarray:
         latent = (_weights(counts, self.rarity) - self.centre) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def score(self, counts: np.ndarray, block: int = 1024) -> np.ndarray:
+    def score(self, counts: np.ndarray, block: int = BLOCK) -> np.ndarray:
         """The mean label of the nearest neighbours, weighted by their similarity."""
         scores = np.full(len(counts), self.prior)
         if not self.neighbours:
@@ -100,10 +109,11 @@ def train(
     dimensions: int = DIMENSIONS, neighbours: int = NEIGHBOURS,
 ) -> NeighbourModel:
     """Fit on at most `rows` labelled documents; held-out ones are never read."""
-    features = lambda texts: [c.astype(np.float16).tobytes() for c in np.minimum(term_counts(texts), 60000)]
+    features = lambda texts: [zlib.compress(c.astype(np.float16), 1) for c in np.minimum(term_counts(texts), 60000)]
     sample = training_sample(docs, labels, label, rows, features)
-    counts = [np.frombuffer(x.as_buffer(), np.float16) for x in sample["features"]]
-    counts = np.array(counts, np.float32).reshape(-1, TRIGRAMS + REPEATS)
+    counts = np.empty((len(sample), TRIGRAMS + REPEATS), np.float16)
+    for i, row in enumerate(sample["features"]):
+        counts[i] = np.frombuffer(zlib.decompress(row.as_buffer()), np.float16)
     return NeighbourModel(counts, sample["label"].to_numpy(), dimensions, neighbours)
 
 
