@@ -9,7 +9,7 @@ from relgate import DEFAULT_AS_OF
 from relgate.functions.predicates import VIEW
 from relgate.operators import access as acc
 from relgate.operators import graph
-from relgate.session import cut_lineage
+from relgate.session import cut_lineage, scratch_path
 from relgate.sources.snapshots import write_snapshot
 from relgate.sources.tables import Tables
 
@@ -122,14 +122,12 @@ def acl_cache_refresh(
 ) -> DataFrame:
     """(user_id, contact_id, operation): the stored access cache for all users.
 
-    With out_dir, the cache is written as a new snapshot of table acl_contact_cache that
+    In out_dir (a fresh folder unless given), the cache is written as a new snapshot of table acl_contact_cache that
     replaces the previous one as a whole; a restarted run writes a fresh version.
     """
     t = Tables(spark, path)
     cache = build_acl_cache(t, as_of, second_degree)
-    if out_dir is None:
-        return cache
-    return write_snapshot(cache, out_dir, "acl_contact_cache")
+    return write_snapshot(cache, out_dir or scratch_path(spark, "snapshots"), "acl_contact_cache")
 
 
 def _view_cache(t: Tables) -> DataFrame:

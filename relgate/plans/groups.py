@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.operators import groups as grp
+from relgate.session import scratch_path
 from relgate.sources.snapshots import committed_versions, read_snapshot, read_versions, write_snapshots
 from relgate.sources.tables import Tables
 
@@ -96,15 +97,15 @@ def add_to_group(
     """Bulk group add of a contact set; returns (total, added, not_added).
 
     Contacts already holding the status are left alone; the rest get it and one history row
-    each. With out_dir, the new group_contact table and the appended history rows are
+    each. In out_dir (a fresh folder unless given), the new group_contact table and the appended history rows are
     committed together as one snapshot.
     """
     t = latest_groups(t, out_dir)
     changes = grp.group_add_changes(t.group_contact, members, group_id, status)
     summary = grp.group_add_summary(members, changes)
-    if out_dir is not None:
-        rows = changes.select("contact_id", F.lit(group_id).alias("group_id"), F.lit(status).alias("status"))
-        _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
+    out_dir = out_dir or scratch_path(t.spark, "snapshots")
+    rows = changes.select("contact_id", F.lit(group_id).alias("group_id"), F.lit(status).alias("status"))
+    _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
     return summary
 
 
@@ -145,9 +146,9 @@ def group_remove(
         F.col("id").alias("contact_id")
     )
     summary = grp.group_remove_summary(t.group_contact, t.contact_group, members, group_id, status)
-    if out_dir is not None:
-        rows = members.select("contact_id", F.lit(group_id).alias("group_id"), F.lit(status).alias("status"))
-        _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
+    out_dir = out_dir or scratch_path(t.spark, "snapshots")
+    rows = members.select("contact_id", F.lit(group_id).alias("group_id"), F.lit(status).alias("status"))
+    _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
     return summary
 
 
@@ -161,15 +162,15 @@ def sync_groups(
 ) -> DataFrame:
     """Bring each contact of `wanted` (contact_id, group_id) in line with its wanted groups.
 
-    Returns the planned (contact_id, group_id, action) rows; with out_dir, applies them as
+    Returns the planned (contact_id, group_id, action) rows; in out_dir (a fresh folder unless given), applies them as
     Added and Removed statuses with history, committed together.
     """
     t = latest_groups(t, out_dir)
     plan = grp.group_sync_plan(wanted, t.group_contact, t.contact_group, public_only)
-    if out_dir is not None:
-        rows = plan.select(
-            "contact_id", "group_id",
-            F.when(F.col("action") == "add", grp.ADDED).otherwise(grp.REMOVED).alias("status"),
-        )
-        _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
+    out_dir = out_dir or scratch_path(t.spark, "snapshots")
+    rows = plan.select(
+        "contact_id", "group_id",
+        F.when(F.col("action") == "add", grp.ADDED).otherwise(grp.REMOVED).alias("status"),
+    )
+    _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
     return plan

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relgate.session import scratch_path
 from relgate.sources.schemas import RELATIONSHIP_COLUMNS, SCHEMAS
 from relgate.sources.snapshots import write_snapshots
 
@@ -56,7 +57,7 @@ def relationship_ingest(
 ) -> DataFrame:
     """Accepted relationship rows of an export (the table in `path` unless `files` is given).
 
-    With out_dir, accepted rows (custom values included) and rejected rows are committed as
+    In out_dir (a fresh folder unless given), accepted rows (custom values included) and rejected rows are committed as
     one snapshot; re-running on the same input gives the same rows.
     """
     from relgate.sources.tables import read_table
@@ -64,6 +65,6 @@ def relationship_ingest(
     files = files or f"{path.rstrip('/')}/relationship.parquet"
     rel = read_relationship_export(spark, files)
     accepted, rejected = split_references(rel, read_table(spark, path, "contact"), read_table(spark, path, "relationship_type"))
-    if out_dir is not None:
-        write_snapshots({"relationship": accepted, "relationship_rejected": rejected}, out_dir)
+    out_dir = out_dir or scratch_path(spark, "snapshots")
+    write_snapshots({"relationship": accepted, "relationship_rejected": rejected}, out_dir)
     return accepted.select(*RELATIONSHIP_COLUMNS)
