@@ -196,6 +196,33 @@ def test_license_scan_finds_notices(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)}
 
 
+def test_license_scan_finds_long_notices_whole(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(700)]
+    lengths = [11, 13, 15, 16, 40, 700]
+    notices = [(f"L{n}", " ".join(draw.sample(words, n))) for n in lengths]
+    notices += [("V2", notices[4][1] + " version 2"), ("V3", notices[4][1] + " version 3")]
+    filler = "other text stands here "
+    rows = [(10 * k + shift, "x " * shift + filler + text + ". " + filler) for k, (_, text) in enumerate(notices) for shift in range(5)]
+    rows += [(1000 + n, filler + " ".join(text.split()[: n * 4 // 5]) + " " + filler) for n, (_, text) in zip(lengths, notices)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs, license_scan.notice_table(spark, notices)).collect()}
+    expected = {(10 * k + shift, name) for k, (name, _) in enumerate(notices) for shift in range(5)}
+    assert found == expected | {(10 * k + shift, "L40") for k in (6, 7) for shift in range(5)}
+
+
+def test_license_scan_knows_standard_headers(spark):
+    texts = {
+        "GPL-3.0": "This file is part of a tool. It is free software: you can redistribute it and/or modify it under the terms of"
+        " the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or"
+        " (at your option) any later version.",
+        "CC-BY-4.0": "This article is distributed under the Creative Commons Attribution 4.0 International License.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs, license_scan.notice_table(spark)).collect()}
+    assert found == set(enumerate(texts))
+
+
 def test_benchmark_items_are_found(spark, docs, texts):
     items = [(7, " ".join(texts[0].split()[:25])), (8, "nothing like this occurs in any text at all"), (9, None)]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
