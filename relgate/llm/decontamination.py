@@ -7,7 +7,8 @@ score of an item is its BM25 score as a share of that of its own text, so one th
 Items stand in blocks, each with the highest impact of every term in it. The sum of these bounds
 all scores in a block; only blocks whose bound reaches the threshold are scored item by item, so
 nothing above it is missed. An item counts as found if the passage also repeats enough word runs
-of its first half (the question) and of its second (the answer).
+of its first half (the question) and of its second (the answer). An item too short for a run in each
+half must occur whole, as one sequence of words.
 """
 
 from __future__ import annotations
@@ -61,7 +62,13 @@ class ItemIndex:
         runs = kernels.hash_windows(words, RUN)
         halves = [[], []]
         ends = np.cumsum(sizes)
+        self.runs = np.where(sizes < 2 * RUN, np.maximum(sizes, 1), RUN)
         for a, z in zip(ends - sizes, ends):
+            if z - a < 2 * RUN:
+                whole = kernels.hash_ranges(words, np.array([a]), np.array([z])) if z > a else words[:0]
+                halves[0].append(whole)
+                halves[1].append(whole)
+                continue
             middle = (a + z) // 2
             for half, (b, e) in enumerate(((a, middle), (middle, z))):
                 halves[half].append(np.unique(runs[b : max(b, e - RUN + 1)]))
@@ -138,7 +145,8 @@ def find_items(texts: pa.Array, index: ItemIndex, score: float, overlap: float)
     best = {}
     for p, item, value in zip(passages, items, scores):
         own = row[starts[p]]
-        runs = kernels.hash_windows(words[starts[p] : min(starts[p + 2] if p + 2 < len(starts) else len(row), first[own + 1])], RUN)
+        end = min(starts[p + 2] if p + 2 < len(starts) else len(row), first[own + 1])
+        runs = kernels.hash_windows(words[starts[p] : end], int(index.runs[item]))
         shares = [
             float(np.isin(half[item], runs).mean()) if len(half[item]) else 1.0 for half in (index.questions, index.answers)
         ]

@@ -231,6 +231,18 @@ def test_benchmark_items_are_found(spark, docs, texts):
     assert docs.count() - decontamination.without_benchmark(docs, benchmark).count() == len(found)
 
 
+def test_short_benchmark_items_must_occur_whole(spark):
+    # Made-up items of one to five words.
+    items = ["zebra", "red fox", "blue owl sings", "green cat sleeps late", "grey dog runs very far"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    filler = " and then some more "
+    rows = [(i, filler + item + filler) for i, item in enumerate(items)]
+    rows += [(10 + i, filler + filler.join(reversed(item.split())) + filler) for i, item in enumerate(items) if i]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 @pytest.mark.parametrize("module, scores, label", [(quality_neighbours, "quality_scores", "quality"), (toxicity, "toxicity_scores", "toxic")])
 def test_classifiers_on_held_out_labels(spark, data_root, module, scores, label):
     path = os.path.join(data_root, "sf0.1")
