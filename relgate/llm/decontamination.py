@@ -43,7 +43,7 @@ def _distinct(group: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class ItemIndex:
     """Terms, impacts and block bounds of at most INDEX_ITEMS items."""
 
-    def __init__(self, item_ids: np.ndarray, texts: pa.Array, rarity: dict[int, float], mean_size: float):
+    def __init__(self, item_ids: list[int | None], texts: pa.Array, rarity: dict[int, float], mean_size: float):
         self.item_ids = item_ids
         starts, row, words = _words(texts)
         sizes = np.bincount(row, minlength=len(item_ids))
@@ -114,7 +114,7 @@ def build_indexes(benchmark: DataFrame) -> list[ItemIndex]:
 
     The benchmark is read on the driver: it is a set of test questions, not a corpus.
     """
-    items = benchmark.selectExpr("cast(item_id as bigint) as item_id", "text").dropna().orderBy("item_id").toArrow()
+    items = benchmark.selectExpr("cast(item_id as bigint) as item_id", "text").dropna(subset="text").orderBy("item_id").toArrow()
     if not items.num_rows:
         return []
     texts = items["text"].combine_chunks()
@@ -122,12 +122,12 @@ def build_indexes(benchmark: DataFrame) -> list[ItemIndex]:
     _, held = _distinct(row, np.unique(words, return_inverse=True)[1])
     n, held = items.num_rows, np.bincount(held)
     rarity = {int(t): math.log(1 + (n - h + 0.5) / (h + 0.5)) for t, h in zip(np.unique(words), held)}
-    ids = items["item_id"].to_numpy()
+    ids = items["item_id"].to_pylist()
     mean = max(1.0, len(words) / n)
     return [ItemIndex(ids[a : a + INDEX_ITEMS], texts[a : a + INDEX_ITEMS], rarity, mean) for a in range(0, n, INDEX_ITEMS)]
 
 
-def find_items(texts: pa.Array, index: ItemIndex, score: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
+def find_items(texts: pa.Array, index: ItemIndex, score: float, overlap: float) -> list[tuple[int, int | None, float, float, float]]:
     """row, item, score and both overlaps of every item found in a passage of each text."""
     _, row, words = _words(texts)
     first = np.searchsorted(row, np.arange(len(texts) + 1))
@@ -152,14 +152,14 @@ def find_items(texts: pa.Array, index: ItemIndex, score: float, overlap: float)
         ]
         if min(shares) >= overlap:
             best[own, item] = max(best.get((own, item), (0.0, 0.0, 0.0)), (min(1.0, float(value)), *shares))
-    return [(int(r), int(index.item_ids[i]), *found) for (r, i), found in sorted(best.items())]
+    return [(int(r), index.item_ids[i], *found) for (r, i), found in sorted(best.items())]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, score: float = SCORE, overlap: float = OVERLAP) -> DataFrame:
     """doc_id, item_id, score and overlaps for every benchmark item found in a document.
 
-    Whole texts are searched. Null and empty texts and items match nothing; an empty table on
-    either side gives an empty result. Repeated rows give repeated matches; columns beside doc_id
+    Whole texts are searched. Null and empty texts and items match nothing; an item without
+    an item_id is found with a null one; an empty table on either side gives an empty result. Repeated rows give repeated matches; columns beside doc_id
     and text are ignored.
     """
     texts = docs.selectExpr("cast(doc_id as bigint) as doc_id", "cast(text as string) as text")

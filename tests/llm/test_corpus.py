@@ -243,6 +243,14 @@ def test_short_benchmark_items_must_occur_whole(spark):
     assert found == {(i, i) for i in range(len(items))}
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    text = "which of these made up words would never stand in any other question"
+    benchmark = spark.createDataFrame([(None, text), (4, "an item of other words that no document here has in it")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "before " + text + " after"), (2, "clean")], "doc_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()] == [(1, None)]
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()] == [2]
+
+
 @pytest.mark.parametrize("module, scores, label", [(quality_neighbours, "quality_scores", "quality"), (toxicity, "toxicity_scores", "toxic")])
 def test_classifiers_on_held_out_labels(spark, data_root, module, scores, label):
     path = os.path.join(data_root, "sf0.1")
