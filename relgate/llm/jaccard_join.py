@@ -23,7 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.llm import exchange, kernels
@@ -38,7 +38,7 @@ BLOCK = 2048
 # The top bits of a token hold its frequency class (at most 64), the others its hash.
 HASH_BITS = np.uint64(58)
 
-SETS = "doc_id bigint, n_shingles bigint, name binary, shared binary"
+SETS = "doc_id bigint, text_key bigint, n_shingles bigint, name binary, shared binary"
 TOKENS = "bucket int, tokens binary, heads binary"
 EDGES = "a bigint, b bigint"
 HEADS = "node bigint, place int, head bigint"
@@ -94,6 +94,7 @@ def _sets(docs: pa.Table, answers: pa.Table, buckets: int, width: int, percent:
     return pa.table(
         {
             "doc_id": docs["doc_id"],
+            "text_key": docs["text_key"],
             "n_shingles": sizes.astype(np.int64),
             "name": pa.array(names, pa.binary()),
             "shared": pa.array(parts, pa.binary()),
@@ -220,6 +221,14 @@ def _blocks(rows: DataFrame, keys: list[str], block: int) -> DataFrame:
     )
 
 
+def _row_key() -> list[Column]:
+    """What tells rows apart, also where they share a doc_id: the id and a hash of the text."""
+    return [
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(exchange.LAST_ID)).alias("doc_id"),
+        F.xxhash64(F.col("text").cast("string")).alias("text_key"),
+    ]
+
+
 def jaccard_components(
     docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT, orders: int = ORDERS, block: int = BLOCK
 ) -> DataFrame:
@@ -233,7 +242,21 @@ def jaccard_components(
     Repeated doc_ids count as one document when components are named. An empty table gives an
     empty result.
     """
+    missing = F.lit(exchange.LAST_ID)
+    return _members(docs, width, percent, orders, block).select(
+        F.nullif("doc_id", missing).alias("doc_id"),
+        "n_shingles",
+        F.nullif(F.coalesce("first.doc_id", "doc_id"), missing).alias("component_id"),
+    )
+
+
+def _members(
+    docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT, orders: int = ORDERS, block: int = BLOCK
+) -> DataFrame:
+    """doc_id, text_key and n_shingles of every row, and the first row (doc_id, text_key) of its
+    component; that is null for texts that cannot have a partner."""
     texts, chunks = exchange.in_chunks(docs)
+    texts = texts.select("*", _row_key()[1])
     asked = texts.groupBy("chunk").applyInArrow(lambda t: _ask(t, chunks, width), exchange.KEYS)
     answers = asked.groupBy("bucket").applyInArrow(exchange.answer_frequency, exchange.SHARED)
     sets = write_once(
@@ -245,7 +268,7 @@ def jaccard_components(
     # One node for each distinct set, named by its least document. A repeated doc_id may have
     # several sets, so nodes get numbers of their own and names return at the end.
     names = sets.filter(F.col("name").isNotNull()).groupBy("name").agg(
-        F.min("doc_id").alias("least"), F.min_by(F.struct("n_shingles", "shared"), "doc_id").alias("of")
+        F.min(F.struct("doc_id", "text_key")).alias("least"), F.min_by(F.struct("n_shingles", "shared"), "doc_id").alias("of")
     )
     nodes = write_once(
         names.select("name", "least", "of.*", F.shiftrightunsigned(F.xxhash64("name"), 4).alias("node")), "distinct-sets"
@@ -267,27 +290,32 @@ def jaccard_components(
 
 
 def _named(sets: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
-    """Name each component by its least document."""
+    """Name each component by its first row."""
     member = nodes.select("name", "node", "least").join(linked, "node", "left")
     member = member.withColumn("component", F.coalesce("component", "node"))
-    named = member.join(member.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-    result = sets.select("doc_id", "n_shingles", "name").join(named.select("name", "component_id"), "name", "left")
-    missing = F.lit(exchange.LAST_ID)
-    return result.select(
-        F.nullif("doc_id", missing).alias("doc_id"),
-        "n_shingles",
-        F.nullif(F.coalesce("component_id", "doc_id"), missing).alias("component_id"),
-    )
+    named = member.join(member.groupBy("component").agg(F.min("least").alias("first")), "component")
+    return sets.select("doc_id", "text_key", "n_shingles", "name").join(named.select("name", "first"), "name", "left").drop("name")
 
 
 def one_per_component(docs: DataFrame, **settings) -> DataFrame:
-    """The documents whose doc_id names their component: one of each group of near duplicates.
+    """One row of each group of near duplicates, that with the least doc_id, with all its columns.
 
-    Keeps all columns of docs. Documents without a doc_id stay.
+    Rows are judged by their own text, also where several share a doc_id. Those without a doc_id
+    come after all others. Texts without words have no duplicates and stay.
     """
-    found = jaccard_components(docs, **settings)
-    others = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    key = ["doc_id", "text_key"]
+    first = F.struct(*key) == F.col("first")
+    rows = _members(docs, **settings).filter(F.col("first").isNotNull())
+    # Rows to drop, and those to keep that come several times with the same id and text.
+    marked = write_once(
+        rows.groupBy(*key).agg(F.first(first).alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"), "duplicate-rows"
+    )
+    doc_id, text_key = _row_key()
+    keyed = docs.select("*", doc_id.alias("_doc_id"), text_key.alias("_text_key"))
+    same = lambda found: (F.col("_doc_id") == found["doc_id"]) & (F.col("_text_key") == found["text_key"])
+    several = marked.filter("kept")
+    once = keyed.join(several, same(several), "left_semi").dropDuplicates(["_doc_id", "_text_key"])
+    return keyed.join(marked, same(marked), "left_anti").unionByName(once).drop("_doc_id", "_text_key")
 
 
 def jaccard_join(spark: SparkSession, path: str) -> DataFrame:

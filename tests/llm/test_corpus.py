@@ -123,6 +123,17 @@ def test_jaccard_components_equal_brute_force(docs, texts):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), component[d]) for d in sets}
 
 
+def test_one_row_of_each_component_stays(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdef", k=5)) for _ in range(40)) for _ in range(4))
+    # Ids 2 and 3 stand for several texts each, one of them a copy; the row (4, c) comes three times.
+    rows = [(1, a), (2, a), (2, b), (3, b + " end"), (3, d), (4, c), (4, c), (4, c), (None, d), (5, ""), (5, None)]
+    docs = spark.createDataFrame([(*row, "extra") for row in rows], "doc_id bigint, text string, chunk string")
+    found = jaccard_join.one_per_component(docs)
+    assert found.columns == docs.columns
+    assert sorted(((r.doc_id, r.text or "") for r in found.collect())) == sorted([(1, a), (2, b), (3, d), (4, c), (5, ""), (5, "")])
+
+
 def test_rule_ledger_counts_and_ablations(docs, texts):
     ledger = rule_ledger.rule_ledger(docs)
     for r in ledger.collect():
