@@ -3,7 +3,7 @@
 A token budget flows from the root to the leaves. At every node it is shared among the children by
 weight; a child that cannot use its share (it has too few tokens, even when repeated) passes the
 rest to its siblings, and only what a whole family cannot use reaches the families beside it.
-Each leaf then takes whole epochs and a prefix of one more, in an order drawn anew for each epoch.
+Each leaf then takes whole epochs and part of one more, in an order drawn anew for each epoch.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ SEED = 17
 SHARE = 0.8
 MAX_EPOCHS = 3
 SLICES = 4096
+# A leaf is full once this share of its budget is used; until then, it goes on to shorter documents.
+FULL = 0.99
 
 # Weights by level; keys that are not listed weigh `OTHER_WEIGHT`.
 WEIGHTS = {
@@ -94,8 +96,8 @@ def select_tokens(
 ) -> DataFrame:
     """The documents of the mixture: the rows of a ledger with their epoch, once for each epoch.
 
-    The total budget is `share` of the ledger's tokens. A leaf's last epoch ends before the first
-    document that would exceed its budget. Documents without tokens come in whole epochs only. An
+    The total budget is `share` of the ledger's tokens. In its last epoch a leaf passes over documents
+    that would exceed its budget and takes later ones that fit, until it is full. Documents without tokens come in whole epochs only. An
     empty ledger gives an empty result.
     """
     keys = list(LEVELS)
@@ -105,30 +107,61 @@ def select_tokens(
         leaf_budgets(leaves, total, weights, max_epochs)
         .withColumn("epochs", F.floor(F.col("budget") / F.col("available") + 1e-9).cast("int"))
         .withColumn("rest", F.greatest(F.col("budget") - F.col("epochs") * F.col("available"), F.lit(0.0)))
-        .select(*keys, "epochs", "rest")
+        .select(*keys, "epochs", "rest", (F.col("budget") * (1 - FULL)).alias("spare"))
     )
     drawn = ledger.join(plan, keys).withColumn("_draw", F.xxhash64(F.lit(seed), F.col("epochs") + 1, "doc_id"))
     drawn = drawn.withColumn("_slice", F.pmod("_draw", F.lit(SLICES)).cast("int"))
-    # Only the slice in which a leaf's prefix ends has to be put in order document by document.
-    sums = drawn.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("n"), F.first("rest").alias("rest"))
-    upto = Window.partitionBy(*keys).orderBy("_slice")
-    ends = (
-        sums.withColumn("_upto", F.sum("n").over(upto))
-        .filter("_upto > rest")
-        .groupBy(*keys)
-        .agg(F.min("_slice").alias("_end"), F.min(F.col("_upto") - F.col("n")).alias("_before"))
-    )
-    placed = drawn.join(ends, keys, "left").withColumn("_end", F.coalesce("_end", F.lit(SLICES)))
-    within = Window.partitionBy(*keys).orderBy("_draw", "doc_id")
-    last = (
-        placed.filter("_slice = _end")
-        .withColumn("_upto", F.col("_before") + F.sum("n_tokens").over(within))
-        .filter("_upto <= rest")
-    )
+    drawn = drawn.withColumn("_place", F.struct(F.pmod("_draw", F.lit(SLICES)).cast("int").alias("slice"), "_draw", "doc_id"))
+    stretches = _stretches(drawn.select(*keys, "n_tokens", "_place"), plan)
     columns = ["doc_id", *keys, "n_tokens"]
-    whole = placed.filter("epochs > 0").select(*columns, F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
-    partial = placed.filter("_slice < _end and rest > 0").select(*columns, (F.col("epochs") + 1).alias("epoch"))
-    return whole.unionByName(partial).unionByName(last.select(*columns, (F.col("epochs") + 1).alias("epoch")))
+    whole = drawn.filter("epochs > 0").select(*columns, F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
+    taken = F.exists("stretches", lambda s: _within(s["after"], s["rest"]) & (s["stop"].isNull() | (F.col("_place") < s["stop"])))
+    partial = drawn.join(stretches, keys).filter(taken).select(*columns, (F.col("epochs") + 1).alias("epoch"))
+    return whole.unionByName(partial)
+
+
+def _within(after: Column, rest: Column) -> Column:
+    """Whether a document comes after a place in the order and fits the rest of a budget."""
+    return (after.isNull() | (F.col("_place") > after)) & (F.col("n_tokens") <= rest)
+
+
+def _stretches(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each leaf the stretches of its order that it takes: all documents of at most `rest` tokens
+    between the places `after` and `stop` (null for no bound).
+
+    A stretch stops at the first document that exceeds the budget; the next one begins after it.
+    """
+    keys = list(LEVELS)
+    place = drawn.schema["_place"].dataType
+    state = plan.filter("rest > 0").select(*keys, "rest", "spare", F.lit(None).cast(place).alias("after"))
+    found = None
+    while found is None or not state.isEmpty():
+        pool = drawn.join(state, keys).filter(_within(F.col("after"), F.col("rest"))).withColumn("_slice", F.col("_place.slice"))
+        # Only the slice in which a stretch stops has to be put in order document by document.
+        sums = pool.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("n"), F.first("rest").alias("rest"))
+        ends = (
+            sums.withColumn("_upto", F.sum("n").over(Window.partitionBy(*keys).orderBy("_slice")))
+            .filter("_upto > rest")
+            .groupBy(*keys)
+            .agg(F.min("_slice").alias("_slice"), F.min(F.col("_upto") - F.col("n")).alias("_before"))
+        )
+        upto = F.col("_before") + F.sum("n_tokens").over(Window.partitionBy(*keys).orderBy("_place"))
+        stops = (
+            pool.join(ends, [*keys, "_slice"])
+            .withColumn("_upto", upto)
+            .groupBy(*keys)
+            .agg(
+                F.min(F.when(F.col("_upto") > F.col("rest"), F.col("_place"))).alias("stop"),
+                F.coalesce(F.max(F.when(F.col("_upto") <= F.col("rest"), F.col("_upto"))), F.min("_before")).alias("used"),
+            )
+        )
+        stretch = cut_lineage(state.join(stops, keys, "left"))
+        found = stretch if found is None else found.unionByName(stretch)
+        left = F.col("rest") - F.col("used")
+        state = stretch.filter(F.col("stop").isNotNull() & (left > F.col("spare"))).select(
+            *keys, left.alias("rest"), "spare", F.col("stop").alias("after")
+        )
+    return found.groupBy(*keys).agg(F.collect_list(F.struct("after", "stop", "rest")).alias("stretches"))
 
 
 def mix_documents(docs: DataFrame, share: float = SHARE, **settings) -> DataFrame:
