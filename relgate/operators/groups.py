@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgate.functions.predicates import flag, is_true
@@ -17,7 +17,7 @@ def active_groups(contact_group: DataFrame) -> DataFrame:
     return contact_group.filter(is_true("is_active"))
 
 
-def group_descendants(contact_group: DataFrame, include_children: bool = True, max_rounds: int = 10_000) -> DataFrame:
+def group_descendants(contact_group: DataFrame, include_children: bool = True) -> DataFrame:
     """(group_id, member_group_id): each group with itself and all groups nested below it.
 
     contact_group is a small lookup table, so the closure is grown by repeated joins on it;
@@ -32,7 +32,7 @@ def group_descendants(contact_group: DataFrame, include_children: bool = True, m
     ).join(ids.withColumnRenamed("group_id", "parent"), "parent", "left_semi").distinct()
     reached = pairs
     frontier = pairs
-    for _ in range(max_rounds):
+    while True:
         step = cut_lineage(
             frontier.join(child, frontier["member_group_id"] == child["parent"])
             .select("group_id", F.col("child").alias("member_group_id"))
@@ -43,7 +43,6 @@ def group_descendants(contact_group: DataFrame, include_children: bool = True, m
             return reached
         frontier = step
         reached = reached.unionByName(frontier)
-    raise RuntimeError("group nesting did not converge")
 
 
 def group_members(
@@ -155,6 +154,67 @@ def contact_group_summary(group_contact: DataFrame, contact_group: DataFrame) ->
     )
 
 
+def public_group_choices(
+    principal: DataFrame,
+    contact_group: DataFrame,
+    group_contact: DataFrame,
+    subscription_history: DataFrame,
+    status: str | None = None,
+    include_hidden: bool = False,
+    include_smart: bool = False,
+) -> DataFrame:
+    """(user_id, group_id, title, status, changed_at, method): every public group for every user,
+    with the user's own status and its latest change; null where the user has no row in it.
+
+    The groups are few, so each user row is spread over them in place, without a join.
+    """
+    groups = active_groups(contact_group).filter(F.col("visibility") != F.lit("User and User Admin Only"))
+    if not include_hidden:
+        groups = groups.filter(~flag("is_hidden"))
+    if not include_smart:
+        groups = groups.filter(F.col("saved_search_id").isNull())
+    offered = groups.agg(F.collect_list(F.struct(F.col("id").alias("group_id"), "title"))).scalar()
+    users = principal.select("user_id", F.inline(offered))
+    own = group_contact.join(principal.select(F.col("user_id").alias("contact_id")), "contact_id", "left_semi")
+    own = own.select("contact_id", "group_id", "status")
+    log = subscription_history.join(own, ["contact_id", "group_id"], "left_semi")
+    own = own.join(latest_history(log), ["contact_id", "group_id"], "left").select(
+        F.col("contact_id").alias("user_id"), "group_id", "status", F.col("date").alias("changed_at"), "method"
+    )
+    choices = users.join(own, ["user_id", "group_id"], "left")
+    if status is not None:
+        choices = choices.filter(F.col("status") == F.lit(status))
+    return choices.select("user_id", "group_id", "title", "status", "changed_at", "method")
+
+
+def group_size_history(subscription_history: DataFrame) -> DataFrame:
+    """(group_id, month, members, joined, departed): the size of every group at each month's end.
+
+    Of a contact's log rows for a group, the last one of a month (by date, then id) is its state at
+    that month's end, so rows logged late or delivered twice change nothing. Where that state differs
+    from the one before, the contact joined or departed; sums over a gapless calendar of months give
+    the sizes. Only those changes are counted per group, never the members.
+    """
+    month = F.trunc("date", "month").alias("month")
+    ends = subscription_history.groupBy("contact_id", "group_id", month).agg(
+        (F.max_by("status", F.struct("date", "id")) == ADDED).alias("is_in")
+    )
+    before = F.lag("is_in", 1, False).over(Window.partitionBy("contact_id", "group_id").orderBy("month"))
+    changes = ends.withColumn("was_in", before).groupBy("group_id", "month").agg(
+        F.count_if(F.col("is_in") & ~F.col("was_in")).alias("joined"),
+        F.count_if(~F.col("is_in") & F.col("was_in")).alias("departed"),
+    )
+    last = subscription_history.select(F.trunc(F.max("date"), "month")).scalar()
+    calendar = changes.groupBy("group_id").agg(F.min("month").alias("first")).select(
+        "group_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month")
+    )
+    months = calendar.join(changes, ["group_id", "month"], "left").fillna(0, ["joined", "departed"])
+    so_far = Window.partitionBy("group_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select(
+        "group_id", "month", F.sum(F.col("joined") - F.col("departed")).over(so_far).alias("members"), "joined", "departed"
+    )
+
+
 def last_added_date(group_contact: DataFrame, subscription_history: DataFrame) -> DataFrame:
     added = (
         subscription_history.filter(F.col("status") == ADDED)
@@ -183,22 +243,23 @@ def membership_detail(group_contact: DataFrame, subscription_history: DataFrame,
     )
 
 
-def group_hierarchy(contact_group: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def group_hierarchy(contact_group: DataFrame) -> DataFrame:
     """(path, group_id, depth, title): one row per path from a top-level group down the nesting.
 
     Grown one level per round over the small group table; a path never revisits a group, so
-    cycles end it, and groups reachable only through a cycle never appear.
+    cycles end it, and groups reachable only through a cycle never appear. Parents that are null or
+    unknown don't count: a group with no others is a top-level group.
     """
     groups = contact_group.select("id", F.trim("title").alias("title"), "parents")
     child = groups.select(F.col("id").alias("child"), F.explode("parents").alias("parent")).join(
         groups.select(F.col("id").alias("parent")), "parent", "left_semi"
     ).distinct()
-    top = groups.filter(F.col("parents").isNull() | (F.size("parents") == 0)).select(
+    top = groups.join(child.select(F.col("child").alias("id")), "id", "left_anti").select(
         F.array("id").alias("path"), F.col("id").alias("group_id")
     )
     level = top
     levels = [top]
-    for _ in range(max_depth):
+    while True:
         nxt = (
             level.join(child, level["group_id"] == child["parent"])
             .filter(~F.array_contains("path", F.col("child")))
@@ -208,8 +269,6 @@ def group_hierarchy(contact_group: DataFrame, max_depth: int = 10_000) -> DataFr
         if level.isEmpty():
             break
         levels.append(level)
-    else:
-        raise RuntimeError("group hierarchy did not converge")
     paths = levels[0]
     for lv in levels[1:]:
         paths = paths.unionByName(lv)

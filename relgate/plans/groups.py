@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.operators import groups as grp
+from relgate.operators import smart_groups as smart
 from relgate.session import scratch_path
 from relgate.sources.snapshots import committed_versions, read_snapshot, read_versions, write_snapshots
 from relgate.sources.tables import Tables
@@ -69,6 +70,41 @@ def group_hierarchy(spark: SparkSession, path: str) -> DataFrame:
     return grp.group_hierarchy(Tables(spark, path).contact_group)
 
 
+def _smart_members(t: Tables) -> DataFrame:
+    return smart.smart_group_members(t.contact_group, t.group_contact, t.contact, t.contact_tag, t.saved_search)
+
+
+def group_members_smart(spark: SparkSession, path: str) -> DataFrame:
+    """(group_id, contact_id): current members of every active group, smart groups filled from
+    their saved searches and nested groups included."""
+    return _smart_members(Tables(spark, path))
+
+
+def mailing_recipients(spark: SparkSession, path: str) -> DataFrame:
+    """(group_id, email, contact_id): one contact per address for every mailing group."""
+    t = Tables(spark, path)
+    return smart.mailing_recipients(t.contact_group, _smart_members(t), t.contact, t.email)
+
+
+def public_group_choices(
+    spark: SparkSession,
+    path: str,
+    status: str | None = None,
+    include_hidden: bool = False,
+    include_smart: bool = False,
+) -> DataFrame:
+    """Every public group for every user's self-service page, with the user's own status."""
+    t = Tables(spark, path)
+    return grp.public_group_choices(
+        t.principal, t.contact_group, t.group_contact, t.subscription_history, status, include_hidden, include_smart
+    )
+
+
+def group_size_history(spark: SparkSession, path: str) -> DataFrame:
+    """(group_id, month, members, joined, departed) at every month's end, from the log."""
+    return grp.group_size_history(Tables(spark, path).subscription_history)
+
+
 def latest_groups(t: Tables, out_dir: str | None) -> Tables:
     """The tables with all group changes committed to out_dir so far: the newest group_contact,
     and the subscription log followed by the rows of every change."""

@@ -107,9 +107,19 @@ SCHEMAS = {
         ("id", ID), ("contact_id", ID), ("location_type_id", ID), ("email", STR),
         ("is_primary", BOOL), ("on_hold", BOOL),
     ),
+    "address": _s(
+        ("id", ID), ("contact_id", ID), ("street_address", STR), ("city", STR), ("postal_code", STR),
+        ("state_province", STR), ("country", STR), ("is_primary", BOOL),
+    ),
+    "phone": _s(("id", ID), ("contact_id", ID), ("phone", STR), ("phone_type", STR), ("is_primary", BOOL)),
+    "contact_tag": _s(("id", ID), ("contact_id", ID), ("tag_id", ID)),
+    "saved_search": _s(
+        ("id", ID), ("contact_types", ArrayType(STR)), ("group_ids", ArrayType(ID)), ("tag_ids", ArrayType(ID)),
+        ("operator", STR),
+    ),
 }
 
 # Lookup tables of fixed size: safe to broadcast whatever the scale of the other tables.
 FIXED_SIZE_TABLES = frozenset(
-    {"relationship_type", "membership_type", "membership_status"}
+    {"relationship_type", "membership_type", "membership_status", "saved_search"}
 )

@@ -17,6 +17,10 @@ CASES = [
     (jobs.last_added_date, sql.LAST_ADDED_DATE_SQL),
     (jobs.membership_detail, sql.MEMBERSHIP_DETAIL_SQL),
     (jobs.group_hierarchy, sql.GROUP_HIERARCHY_SQL),
+    (jobs.group_members_smart, sql.GROUP_MEMBERS_SMART_SQL),
+    (jobs.mailing_recipients, sql.MAILING_RECIPIENTS_SQL),
+    (jobs.public_group_choices, sql.PUBLIC_GROUP_CHOICES_SQL),
+    (jobs.group_size_history, sql.GROUP_SIZE_HISTORY_SQL),
     (jobs.group_add, sql.GROUP_ADD_SQL),
     (jobs.group_remove, sql.GROUP_REMOVE_SQL),
 ]
