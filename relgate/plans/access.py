@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relgate import DEFAULT_AS_OF
 from relgate.functions.predicates import VIEW
 from relgate.operators import access as acc
+from relgate.operators import access_paths as paths
 from relgate.operators import graph
 from relgate.session import cut_lineage, scratch_path
 from relgate.sources.snapshots import write_snapshot
@@ -58,6 +59,19 @@ def transitive_access(
     return graph.transitive_access(graph.direct_access(t.principal, arcs), arcs, t.contact, max_rounds)
 
 
+def access_paths(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, max_rounds: int = 1000) -> DataFrame:
+    """(user_id, contact_id, hops, via_contact_id, relationship_id): the shortest chain of
+    relationships behind everything a user can reach."""
+    t = Tables(spark, path)
+    return paths.access_paths(t.principal, t.relationship, t.contact, as_of, max_rounds)
+
+
+def access_calendar(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """(user_id, contact_id, change_date, change): contacts each user gains or loses, day by day."""
+    t = Tables(spark, path)
+    return paths.access_calendar(t.principal, permissioned(t), t.contact, as_of, days)
+
+
 def relationship_allow_list(spark: SparkSession, path: str, second_degree: bool = False) -> DataFrame:
     """(user_id, contact_id) reachable over active edit relationships, dates ignored."""
     t = Tables(spark, path)

@@ -314,3 +314,68 @@ SELECT k.user_id, k.contact_id, k.operation,
 FROM cand k
 LEFT JOIN al ON al.user_id = k.user_id AND al.contact_id = k.contact_id"""
 )
+
+ACCESS_PATHS_SQL = (
+    "WITH RECURSIVE "
+    + _ARCS
+    + """,
+steps AS (
+  SELECT src, dst, min(id) AS relationship_id FROM (
+    SELECT contact_id_a AS src, contact_id_b AS dst, id FROM live
+    WHERE coalesce(is_permission_a_b, false) OR coalesce(is_permission_a_b_v, false)
+    UNION ALL
+    SELECT contact_id_b, contact_id_a, id FROM live
+    WHERE coalesce(is_permission_b_a, false) OR coalesce(is_permission_b_a_v, false)
+  ) GROUP BY ALL
+),
+-- Pairs reached in an earlier round keep their distance.
+dist(user_id, contact_id, hops) USING KEY (user_id, contact_id) AS (
+  SELECT user_id, contact_id, 1 FROM direct
+  UNION
+  SELECT d.user_id, a.dst, min(d.hops) + 1 FROM dist d
+  JOIN contact c ON c.id = d.contact_id AND NOT c.is_deleted
+  JOIN arcs a ON a.src = d.contact_id
+  LEFT JOIN recurring.dist r ON r.user_id = d.user_id AND r.contact_id = a.dst
+  WHERE r.user_id IS NULL
+  GROUP BY ALL
+)
+SELECT d.user_id, d.contact_id, d.hops, min(s.src) AS via_contact_id, arg_min(s.relationship_id, s.src) AS relationship_id
+FROM dist d JOIN steps s ON s.dst = d.contact_id
+LEFT JOIN dist p ON p.user_id = d.user_id AND p.contact_id = s.src AND p.hops = d.hops - 1
+LEFT JOIN contact c ON c.id = s.src AND NOT c.is_deleted
+WHERE CASE WHEN d.hops = 1 THEN s.src = d.user_id ELSE p.user_id IS NOT NULL AND c.id IS NOT NULL END
+GROUP BY ALL"""
+)
+
+ACCESS_CALENDAR_SQL = """
+WITH valid AS (
+  SELECT *, greatest(coalesce(start_date - DATE '2026-01-15', 0), 0) AS lo, least(coalesce(end_date - DATE '2026-01-15', 90), 90) AS hi
+  FROM relationship
+  WHERE is_active AND contact_id_a IN (SELECT id FROM contact) AND contact_id_b IN (SELECT id FROM contact)
+),
+arcs AS (
+  SELECT DISTINCT contact_id_a AS src, contact_id_b AS dst, lo, hi FROM valid
+  WHERE lo <= hi AND (coalesce(is_permission_a_b, false) OR coalesce(is_permission_a_b_v, false))
+  UNION
+  SELECT DISTINCT contact_id_b, contact_id_a, lo, hi FROM valid
+  WHERE lo <= hi AND (coalesce(is_permission_b_a, false) OR coalesce(is_permission_b_a_v, false))
+),
+direct AS (SELECT src AS user_id, dst AS contact_id, lo, hi FROM arcs WHERE src IN (SELECT user_id FROM principal)),
+ways AS (
+  SELECT * FROM direct
+  UNION
+  SELECT d.user_id, a.dst, greatest(d.lo, a.lo), least(d.hi, a.hi) FROM direct d
+  JOIN contact c ON c.id = d.contact_id AND NOT c.is_deleted
+  JOIN arcs a ON a.src = d.contact_id AND greatest(d.lo, a.lo) <= least(d.hi, a.hi)
+),
+-- Day by day for every pair without a way that holds throughout.
+days AS (
+  SELECT DISTINCT user_id, contact_id, unnest(range(lo, hi + 1)) AS day FROM ways
+  WHERE (user_id, contact_id) NOT IN (SELECT (user_id, contact_id) FROM ways WHERE lo = 0 AND hi = 90)
+)
+SELECT user_id, contact_id, DATE '2026-01-15' + day::INT AS change_date, 'gained' AS change FROM days d
+WHERE day > 0 AND NOT EXISTS (SELECT 1 FROM days p WHERE p.user_id = d.user_id AND p.contact_id = d.contact_id AND p.day = d.day - 1)
+UNION ALL
+SELECT user_id, contact_id, DATE '2026-01-15' + day::INT + 1, 'lost' FROM days d
+WHERE day < 90 AND NOT EXISTS (SELECT 1 FROM days p WHERE p.user_id = d.user_id AND p.contact_id = d.contact_id AND p.day = d.day + 1)
+"""

@@ -16,6 +16,8 @@ CASES = [
     (access.acl_cache_filter, access_sql.ACL_CACHE_FILTER_SQL),
     (access.acl_cache_subquery_filter, access_sql.ACL_CACHE_SUBQUERY_FILTER_SQL),
     (access.permissioned_contacts, access_sql.PERMISSIONED_CONTACTS_SQL),
+    (access.access_paths, access_sql.ACCESS_PATHS_SQL),
+    (access.access_calendar, access_sql.ACCESS_CALENDAR_SQL),
 ]
 
 
@@ -104,3 +106,32 @@ def test_grant_changes_equal_full_recompute(spark, sf001):
     ).checkpoint()
     got = access.acl_grant_changes(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_every_chain_reads_back_to_its_user(spark, odd):
+    rows = {(r.user_id, r.contact_id): r for r in access.access_paths(spark, odd).collect()}
+    for r in rows.values():
+        if r.hops == 1:
+            assert r.via_contact_id == r.user_id
+        else:
+            assert rows[r.user_id, r.via_contact_id].hops == r.hops - 1
+    pairs = {k for k, r in rows.items() if r.hops <= 2}
+    assert pairs == {(r.user_id, r.contact_id) for r in access.inherited_access(spark, odd).collect()}
+
+
+def test_calendar_leads_to_the_last_day(spark, odd):
+    now, later = ({(r.user_id, r.contact_id) for r in access.inherited_access(spark, odd, d).collect()} for d in ("2026-01-15", "2026-04-15"))
+    changes = access.access_calendar(spark, odd).orderBy("change_date").collect()
+    assert {r.change for r in changes} == {"gained", "lost"}
+    for r in changes:
+        pair = (r.user_id, r.contact_id)
+        assert (pair in now) == (r.change == "lost")
+        (now.discard if r.change == "lost" else now.add)(pair)
+    assert now == later
+
+
+def test_paths_stop_with_an_error_at_the_round_limit(spark, sf001):
+    from relgate.operators.graph import RoundLimitExceeded
+
+    with pytest.raises(RoundLimitExceeded):
+        access.access_paths(spark, sf001, max_rounds=1)
