@@ -36,6 +36,27 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str, start: Column |
     )
 
 
+def number_within(df: DataFrame, part_cols: list[str], order: list[Column], position: str, total: str) -> DataFrame:
+    """Add each row's position (from 1) in the order of its partition, and the partition's size.
+
+    A hot partition spreads over many tasks: rows are range-partitioned by partition and order,
+    numbered within their range, and shifted by the sizes of the partition's earlier ranges.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*part_cols, *order).withColumn("_range", F.spark_partition_id()))
+    key = [*part_cols, "_range"]
+    sizes = ranged.groupBy(*key).agg(F.count("*").alias("_n"))
+    of_part = Window.partitionBy(*part_cols)
+    sizes = sizes.select(
+        *key,
+        F.sum("_n").over(of_part).alias(total),
+        F.coalesce(F.sum("_n").over(of_part.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return (
+        local.join(sizes, key).withColumn(position, (F.col("_before") + F.col("_local")).cast("int")).drop("_range", "_local", "_before")
+    )
+
+
 def max_id(df: DataFrame, col: str = "id") -> Column:
     """The largest value of a column as a scalar (0 for an empty table)."""
     return F.coalesce(df.select(F.max(col)).scalar(), F.lit(0))

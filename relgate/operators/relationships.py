@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgate.functions.predicates import ended, is_true, not_ended
+from relgate.operators.common import number_within
 from relgate.operators.graph import live_contact_ids
 
 STATUSES = ("ALL", "CURRENT", "PAST", "DISABLED", "INACTIVE")
@@ -42,14 +43,16 @@ def relationship_list(
     contact: DataFrame,
     as_of,
     status: str = "ALL",
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each relationship seen from both ends, with the counterpart and the label of that side.
 
     A self-loop is listed once, with the b->a label and direction a_b. Rows whose counterpart
-    is missing or deleted are dropped; the focal contact's own state is not checked.
+    is missing or deleted are dropped; the focal contact's own state is not checked. `extra` names
+    further relationship columns to return.
     """
     rel = relationship.filter(status_flags(as_of)[status]).select(
-        "id", "contact_id_a", "contact_id_b", "relationship_type_id"
+        "id", "contact_id_a", "contact_id_b", "relationship_type_id", *extra
     )
     types = relationship_type.select(
         F.col("id").alias("relationship_type_id"), "label_a_b", "label_b_a"
@@ -58,6 +61,7 @@ def relationship_list(
     sides = rel.join(types, "relationship_type_id").select(
         "id",
         "relationship_type_id",
+        *extra,
         F.inline(
             F.array(
                 F.struct(
@@ -87,10 +91,41 @@ def relationship_list(
             "relationship_type_id",
             "label",
             "direction",
+            *extra,
         )
     )
 
 
+def chosen_relationships(
+    relationship: DataFrame, relationship_ids: list[int] | None = None, relationship_type_ids: list[int] | None = None
+) -> DataFrame:
+    """The relationships with one of the ids and one of the types; None asks for all."""
+    if relationship_ids is not None:
+        relationship = relationship.filter(F.col("id").isin(list(relationship_ids)))
+    if relationship_type_ids is not None:
+        relationship = relationship.filter(F.col("relationship_type_id").isin(list(relationship_type_ids)))
+    return relationship
+
+
+SORTS = ("relation", "sort_name", "start_date", "end_date", "city", "state", "email", "phone")
+
+
+def sorted_pages(listing: DataFrame, sort: str, direction: str, size: int) -> DataFrame:
+    """listing with the page, position and total of every row in its contact's list.
+
+    Text sorts without regard to case. Nulls come first ascending and last descending; ties go by
+    relationship id. A contact with very many relationships is numbered by many tasks.
+    """
+    if sort not in SORTS or direction not in ("asc", "desc"):
+        raise ValueError(f"cannot sort by {sort} {direction}")
+    if size < 1:
+        raise ValueError("a page holds at least one row")
+    value = F.col(sort) if sort in ("start_date", "end_date") else F.lower(sort)
+    order = [value.asc_nulls_first() if direction == "asc" else value.desc_nulls_last(), F.col("relationship_id").asc()]
+    numbered = number_within(listing, ["contact_id"], order, "position", "total")
+    return numbered.withColumn("page", F.ceil(F.col("position") / size).cast("int"))
+
+
 def primary_emails(email: DataFrame) -> DataFrame:
     """(contact_id, email): the primary address with the smallest id, one row per contact."""
     return (

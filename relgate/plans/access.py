@@ -10,6 +10,7 @@ from relgate.functions.predicates import VIEW
 from relgate.operators import access as acc
 from relgate.operators import access_paths as paths
 from relgate.operators import graph
+from relgate.operators.contact_details import primary_rows, user_contacts, with_details
 from relgate.session import cut_lineage, scratch_path
 from relgate.sources.snapshots import write_snapshot
 from relgate.sources.tables import Tables
@@ -144,6 +145,19 @@ def acl_cache_refresh(
     return write_snapshot(cache, out_dir or scratch_path(spark, "snapshots"), "acl_contact_cache")
 
 
+def user_contact_export(
+    spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, second_degree: bool = False, user_id: int | None = None
+) -> DataFrame:
+    """(user_id, contact_id, may_edit, display_name, email, phone, city): the contacts each user may
+    see, with their details. Users who may see all contacts are only exported when named."""
+    t = Tables(spark, path)
+    seen = user_contacts(t.principal, t.contact, build_acl_cache(t, as_of, second_degree), user_id)
+    details = [primary_rows(t.email, email="email"), primary_rows(t.phone, phone="phone"), primary_rows(t.address, city="city")]
+    return with_details(seen, "contact_id", *details).select(
+        "user_id", "contact_id", "may_edit", "display_name", "email", "phone", "city"
+    )
+
+
 def _view_cache(t: Tables) -> DataFrame:
     return build_acl_cache(t).filter(F.col("operation") == F.lit(VIEW))
 

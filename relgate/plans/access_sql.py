@@ -379,3 +379,18 @@ UNION ALL
 SELECT user_id, contact_id, DATE '2026-01-15' + day::INT + 1, 'lost' FROM days d
 WHERE day < 90 AND NOT EXISTS (SELECT 1 FROM days p WHERE p.user_id = d.user_id AND p.contact_id = d.contact_id AND p.day = d.day + 1)
 """
+
+USER_CONTACT_EXPORT_SQL = (
+    "WITH "
+    + _ARCS
+    + ","
+    + _CACHE
+    + """
+SELECT v.user_id, v.contact_id, e.contact_id IS NOT NULL AS may_edit, c.display_name,
+  (SELECT arg_min([email], id)[1] FROM email x WHERE x.contact_id = c.id AND x.is_primary) AS email,
+  (SELECT arg_min([phone], id)[1] FROM phone x WHERE x.contact_id = c.id AND x.is_primary) AS phone,
+  (SELECT arg_min([city], id)[1] FROM address x WHERE x.contact_id = c.id AND x.is_primary) AS city
+FROM view_cache v JOIN contact c ON c.id = v.contact_id AND NOT c.is_deleted
+JOIN is_global g ON g.user_id = v.user_id AND NOT g.g
+LEFT JOIN cache e ON e.user_id = v.user_id AND e.contact_id = v.contact_id AND e.operation = 'Edit'"""
+)

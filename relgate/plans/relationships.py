@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relgate import DEFAULT_AS_OF
 from relgate.operators import access as acc
+from relgate.operators import memberships as mem
 from relgate.operators import relationships as rel
+from relgate.operators.contact_details import primary_rows, with_details
+from relgate.operators.type_suggestions import type_suggestions
 from relgate.plans.access import permissioned, reach_sets
 from relgate.sources.tables import Tables
 
@@ -16,10 +20,19 @@ def relationship_status(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) ->
     return rel.relationship_status(Tables(spark, path).relationship, as_of)
 
 
-def relationship_list(spark: SparkSession, path: str, status: str = "ALL", as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every contact's relationships from both sides, with counterpart and label."""
+def relationship_list(
+    spark: SparkSession,
+    path: str,
+    status: str = "ALL",
+    as_of=DEFAULT_AS_OF,
+    relationship_ids: list[int] | None = None,
+    relationship_type_ids: list[int] | None = None,
+) -> DataFrame:
+    """Every contact's relationships from both sides, with counterpart and label; only those with
+    the given ids or types, if any are given."""
     t = Tables(spark, path)
-    return rel.relationship_list(t.relationship, t.relationship_type, t.contact, as_of, status)
+    chosen = rel.chosen_relationships(t.relationship, relationship_ids, relationship_type_ids)
+    return rel.relationship_list(chosen, t.relationship_type, t.contact, as_of, status)
 
 
 def relationship_details(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -51,6 +64,48 @@ def relationship_page(
     return rel.relationship_page(listing, t.contact, page, size, sort)
 
 
+def relationship_page_sorted(
+    spark: SparkSession,
+    path: str,
+    sort: str = "end_date",
+    direction: str = "desc",
+    size: int = 25,
+    status: str = "ALL",
+    relationship_ids: list[int] | None = None,
+    relationship_type_ids: list[int] | None = None,
+    membership_type_id: int | None = None,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """All pages of every contact's relationship list under a chosen sort (one of rel.SORTS), with
+    the counterpart's details and the contact's total. membership_type_id keeps the relationships
+    along which that membership type passes."""
+    t = Tables(spark, path)
+    chosen = rel.chosen_relationships(t.relationship, relationship_ids, relationship_type_ids)
+    if membership_type_id is not None:
+        passing = mem.inheriting_relationships(t.relationship, t.membership_type, membership_type_id)
+        chosen = chosen.join(passing.select(F.col("relationship_id").alias("id")), "id", "left_semi")
+    listing = rel.relationship_list(chosen, t.relationship_type, t.contact, as_of, status, ("start_date", "end_date"))
+    listing = with_details(
+        listing.withColumnRenamed("label", "relation"),
+        "counterpart_id",
+        t.contact.select(F.col("id").alias("contact_id"), "sort_name"),
+        primary_rows(t.address, city="city", state="state_province"),
+        primary_rows(t.email, email="email"),
+        primary_rows(t.phone, phone="phone"),
+    )
+    return rel.sorted_pages(listing, sort, direction, size).select(
+        "contact_id", "relationship_id", "page", "position", "total", "counterpart_id", "relation", "sort_name",
+        "start_date", "end_date", "city", "state", "email", "phone",
+    )
+
+
+def relationship_type_suggestions(spark: SparkSession, path: str, sub_type_only: bool = False) -> DataFrame:
+    """(relationship_id, relationship_type_id, direction, label): types that fit both ends of every
+    relationship whose own type doesn't."""
+    t = Tables(spark, path)
+    return type_suggestions(t.relationship, t.relationship_type, t.contact, sub_type_only)
+
+
 def eligible_types(spark: SparkSession, path: str) -> DataFrame:
     """Active directed relationship types each contact may take part in."""
     t = Tables(spark, path)

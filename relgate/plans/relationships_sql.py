@@ -144,3 +144,41 @@ FROM relationship
 WHERE contact_id_a IN (SELECT id FROM contact) AND contact_id_b IN (SELECT id FROM contact)
   AND relationship_type_id IN (SELECT id FROM relationship_type)
 """
+
+RELATIONSHIP_PAGE_SORTED_SQL = (
+    "WITH "
+    + _LIST
+    + """,
+details AS (
+  SELECT l.contact_id, l.relationship_id, l.counterpart_id, l.label AS relation, c.sort_name, r.start_date, r.end_date,
+    (SELECT arg_min([city], id)[1] FROM address x WHERE x.contact_id = c.id AND x.is_primary) AS city,
+    (SELECT arg_min([state_province], id)[1] FROM address x WHERE x.contact_id = c.id AND x.is_primary) AS state,
+    (SELECT arg_min([email], id)[1] FROM email x WHERE x.contact_id = c.id AND x.is_primary) AS email,
+    (SELECT arg_min([phone], id)[1] FROM phone x WHERE x.contact_id = c.id AND x.is_primary) AS phone
+  FROM listing l JOIN relationship r ON r.id = l.relationship_id JOIN contact c ON c.id = l.counterpart_id
+)
+SELECT *, (position + 24) // 25 AS page FROM (
+  SELECT *, count(*) OVER (PARTITION BY contact_id) AS total,
+    row_number() OVER (PARTITION BY contact_id ORDER BY end_date DESC NULLS LAST, relationship_id) AS position
+  FROM details
+)"""
+)
+
+RELATIONSHIP_TYPE_SUGGESTIONS_SQL = """
+WITH ends AS (
+  SELECT r.id, r.relationship_type_id, a.contact_type AS ta, a.contact_sub_type AS sa, b.contact_type AS tb, b.contact_sub_type AS sb
+  FROM relationship r JOIN contact a ON a.id = r.contact_id_a JOIN contact b ON b.id = r.contact_id_b
+),
+checked AS (
+  SELECT e.id, t.id AS type_id, t.is_active, t.label_a_b, t.label_b_a, t.id = e.relationship_type_id AS is_own,
+    coalesce(t.contact_type_a = ta, true) AND (t.contact_sub_type_a IS NULL OR coalesce(list_contains(sa, t.contact_sub_type_a), false))
+      AND coalesce(t.contact_type_b = tb, true) AND (t.contact_sub_type_b IS NULL OR coalesce(list_contains(sb, t.contact_sub_type_b), false)) AS a_b,
+    coalesce(t.contact_type_a = tb, true) AND (t.contact_sub_type_a IS NULL OR coalesce(list_contains(sb, t.contact_sub_type_a), false))
+      AND coalesce(t.contact_type_b = ta, true) AND (t.contact_sub_type_b IS NULL OR coalesce(list_contains(sa, t.contact_sub_type_b), false)) AS b_a
+  FROM ends e CROSS JOIN relationship_type t
+),
+broken AS (SELECT * FROM checked WHERE is_active AND id NOT IN (SELECT id FROM checked WHERE is_own AND a_b))
+SELECT id AS relationship_id, type_id AS relationship_type_id, 'a_b' AS direction, label_a_b AS label FROM broken WHERE a_b
+UNION ALL
+SELECT id, type_id, 'b_a', label_b_a FROM broken WHERE b_a
+"""

@@ -18,6 +18,7 @@ CASES = [
     (access.permissioned_contacts, access_sql.PERMISSIONED_CONTACTS_SQL),
     (access.access_paths, access_sql.ACCESS_PATHS_SQL),
     (access.access_calendar, access_sql.ACCESS_CALENDAR_SQL),
+    (access.user_contact_export, access_sql.USER_CONTACT_EXPORT_SQL),
 ]
 
 
@@ -135,3 +136,23 @@ def test_paths_stop_with_an_error_at_the_round_limit(spark, sf001):
 
     with pytest.raises(RoundLimitExceeded):
         access.access_paths(spark, sf001, max_rounds=1)
+
+
+def test_export_of_named_users(spark, odd):
+    from relgate.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    everyone = {}
+    for r in access.user_contact_export(spark, odd).collect():
+        everyone.setdefault(r.user_id, set()).add(r)
+    live = t.contact.filter("not is_deleted").count()
+    caps = {r.user_id: set(r.capabilities or []) for r in t.principal.collect()}
+    sees_all = [u for u, c in caps.items() if "view all contacts" in c and "edit all contacts" not in c][:1]
+    edits_all = [u for u, c in caps.items() if "edit all contacts" in c][:1]
+    limited = next(iter(everyone))
+    assert set(access.user_contact_export(spark, odd, user_id=limited).collect()) == everyone[limited]
+    for user in sees_all + edits_all:
+        assert user not in everyone
+        rows = access.user_contact_export(spark, odd, user_id=user).collect()
+        assert len(rows) == live
+        assert user in sees_all or all(r.may_edit for r in rows)

@@ -1,5 +1,6 @@
 import pytest
 
+from relgate.operators import relationships as rel
 from relgate.plans import relationships as jobs
 from relgate.plans import relationships_sql as sql
 from tests.oracle import assert_same
@@ -16,6 +17,8 @@ CASES = [
     (jobs.current_employer, sql.CURRENT_EMPLOYER_SQL),
     (jobs.orphan_references, sql.ORPHAN_REFERENCES_SQL),
     (jobs.relationship_tab, sql.RELATIONSHIP_TAB_SQL),
+    (jobs.relationship_page_sorted, sql.RELATIONSHIP_PAGE_SORTED_SQL),
+    (jobs.relationship_type_suggestions, sql.RELATIONSHIP_TYPE_SUGGESTIONS_SQL),
 ]
 
 
@@ -42,3 +45,59 @@ def test_page_with_caller_sort_is_ordered(spark, odd):
     bad = rows.withColumn("_prev", F.lag("counterpart_id").over(w)).filter("_prev < counterpart_id")
     assert bad.count() == 0
     assert rows.groupBy("contact_id").count().filter("count > 5").count() == 0
+
+
+@pytest.mark.parametrize("sort", rel.SORTS)
+def test_pages_follow_every_sort(spark, odd, sort):
+    for direction in ("asc", "desc"):
+        lists = {}
+        for r in jobs.relationship_page_sorted(spark, odd, sort, direction, size=7).collect():
+            assert r.page == (r.position + 6) // 7
+            lists.setdefault(r.contact_id, []).append(r)
+        for rows in lists.values():
+            assert sorted(r.position for r in rows) == list(range(1, rows[0].total + 1))
+            filled = [r for r in rows if r[sort] is not None]
+            fold = lambda r: r[sort].lower() if isinstance(r[sort], str) else r[sort]
+            want = sorted(sorted(filled, key=lambda r: r.relationship_id), key=fold, reverse=direction == "desc")
+            if direction == "desc":  # a reversed sort keeps equal rows in their order
+                assert want == sorted(filled, key=lambda r: r.position)
+            nulls = sorted((r for r in rows if r[sort] is None), key=lambda r: r.relationship_id)
+            assert (nulls + want if direction == "asc" else want + nulls) == sorted(rows, key=lambda r: r.position)
+
+
+def test_unknown_sorts_are_errors(spark, odd):
+    for options in ({"sort": "id"}, {"direction": "up"}, {"size": 0}):
+        with pytest.raises(ValueError):
+            jobs.relationship_page_sorted(spark, odd, **options)
+
+
+def test_lists_keep_chosen_relationships(spark, odd):
+    everything = jobs.relationship_list(spark, odd).collect()
+    ids = [r.relationship_id for r in everything[:5]]
+    assert {r.relationship_id for r in jobs.relationship_list(spark, odd, relationship_ids=ids).collect()} == set(ids)
+    some = jobs.relationship_page_sorted(spark, odd, relationship_type_ids=[5, 6], membership_type_id=3).select("relationship_id").distinct()
+    from relgate.plans.memberships import inheriting_relationships
+
+    passing = {r.relationship_id for r in inheriting_relationships(spark, odd, 3).collect()}
+    assert {r.relationship_id for r in some.collect()} == {r.relationship_id for r in everything if r.relationship_type_id in (5, 6)} & passing
+
+
+def test_taking_a_suggestion_makes_a_relationship_valid(spark, odd):
+    from pyspark.sql import functions as F
+
+    from relgate.operators.type_suggestions import type_suggestions
+    from relgate.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    found = jobs.relationship_type_suggestions(spark, odd)
+    taken = t.relationship.join(found.select(F.col("relationship_id").alias("id"), F.col("relationship_type_id").alias("_t"), "direction"), "id")
+    swap = F.col("direction") == "b_a"
+    a, b = F.col("contact_id_a"), F.col("contact_id_b")
+    taken = taken.withColumns(
+        {"relationship_type_id": F.col("_t"), "contact_id_a": F.when(swap, b).otherwise(a), "contact_id_b": F.when(swap, a).otherwise(b)}
+    )
+    assert found.count() > 0 and type_suggestions(taken, t.relationship_type, t.contact).count() == 0
+    narrow = jobs.relationship_type_suggestions(spark, odd, sub_type_only=True)
+    types = {r.id: r for r in t.relationship_type.collect()}
+    assert all(types[r.relationship_type_id][f"contact_sub_type_{r.direction[0]}"] for r in narrow.collect())
+    assert narrow.count() < found.count()
