@@ -171,6 +171,31 @@ def revoke_inherited(
     )
 
 
+def symmetric_ends(changed: DataFrame) -> DataFrame:
+    """(giver, recipient) both ways for the two ends of each changed relationship."""
+    a, b = F.col("contact_id_a"), F.col("contact_id_b")
+    both = F.array(F.struct(a.alias("giver"), b.alias("recipient")), F.struct(b.alias("giver"), a.alias("recipient")))
+    return changed.select(F.inline(both)).distinct()
+
+
+def copies_between(membership: DataFrame, ends: DataFrame) -> DataFrame:
+    """Inherited copies held by a recipient of ends from a membership of its giver."""
+    owners = membership.select(F.col("id").alias("owner_membership_id"), F.col("contact_id").alias("giver"))
+    copies = membership.join(ends.select(F.col("recipient").alias("contact_id")).distinct(), "contact_id", "left_semi")
+    return (
+        copies.join(owners, "owner_membership_id")
+        .join(ends.withColumnRenamed("recipient", "contact_id"), ["giver", "contact_id"], "left_semi")
+        .select(*membership.columns)
+    )
+
+
+def families_of(membership: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The own memberships of the given contacts (contact_id), and all copies inherited from them."""
+    own = membership.filter(F.col("owner_membership_id").isNull()).join(contacts, "contact_id", "left_semi")
+    copies = membership.join(own.select(F.col("id").alias("owner_membership_id")), "owner_membership_id", "left_semi")
+    return own.select(*membership.columns).unionByName(copies.select(*membership.columns))
+
+
 def expire_inherited(
     membership: DataFrame, membership_type: DataFrame, membership_status: DataFrame, relationship: DataFrame
 ) -> DataFrame:

@@ -140,7 +140,7 @@ def acl_cache_refresh(
     In out_dir (a fresh folder unless given), the cache is written as a new snapshot of table acl_contact_cache that
     replaces the previous one as a whole; a restarted run writes a fresh version.
     """
-    t = Tables(spark, path)
+    t = Tables(spark, path, out_dir)
     cache = build_acl_cache(t, as_of, second_degree)
     return write_snapshot(cache, out_dir or scratch_path(spark, "snapshots"), "acl_contact_cache")
 

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from relgate.operators import groups as grp
 from relgate.operators import smart_groups as smart
 from relgate.session import scratch_path
-from relgate.sources.snapshots import committed_versions, read_snapshot, read_versions, write_snapshots
+from relgate.sources.snapshots import APPENDED, write_snapshots
 from relgate.sources.tables import Tables
 
 
-# Each change commits only its own log rows, as a version of this table.
-HISTORY = "subscription_history_appended"
-
 
 def group_members(spark: SparkSession, path: str, advanced_search: bool = False) -> DataFrame:
     """(group_id, contact_id): current members of every active group, nested groups included."""
@@ -105,20 +102,9 @@ def group_size_history(spark: SparkSession, path: str) -> DataFrame:
     return grp.group_size_history(Tables(spark, path).subscription_history)
 
 
-def latest_groups(t: Tables, out_dir: str | None) -> Tables:
-    """The tables with all group changes committed to out_dir so far: the newest group_contact,
-    and the subscription log followed by the rows of every change."""
-    if out_dir is None or not committed_versions(t.spark, out_dir):
-        return t
-    log = t.subscription_history
-    return t.with_table("group_contact", read_snapshot(t.spark, out_dir, "group_contact")).with_table(
-        "subscription_history", log.unionByName(read_versions(t.spark, out_dir, HISTORY).select(*log.columns))
-    )
-
-
 def _write_group_change(t: Tables, changes: DataFrame, method: str, at: Column, out_dir: str) -> str:
     new_gc, log = grp.set_group_status(t.group_contact, t.subscription_history, changes, method, at)
-    return write_snapshots({"group_contact": new_gc, HISTORY: log}, out_dir)
+    return write_snapshots({"group_contact": new_gc, f"subscription_history{APPENDED}": log}, out_dir)
 
 
 def add_to_group(
@@ -136,7 +122,7 @@ def add_to_group(
     each. In out_dir (a fresh folder unless given), the new group_contact table and the appended history rows are
     committed together as one snapshot.
     """
-    t = latest_groups(t, out_dir)
+    t = t.with_changes(out_dir)
     changes = grp.group_add_changes(t.group_contact, members, group_id, status)
     summary = grp.group_add_summary(members, changes)
     out_dir = out_dir or scratch_path(t.spark, "snapshots")
@@ -156,7 +142,7 @@ def group_add(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Add the live employees of one employer to a group; returns (total, added, not_added)."""
-    t = Tables(spark, path)
+    t = Tables(spark, path, out_dir)
     members = t.contact.filter(
         (F.col("employer_id") == F.lit(employer_id)) & (F.col("is_deleted") == F.lit(False))
     ).select(F.col("id").alias("contact_id"))
@@ -177,7 +163,7 @@ def group_remove(
     Every contact of the set gets the status (an opt-out row when it had none) and one history
     row; status Deleted drops the rows instead.
     """
-    t = latest_groups(Tables(spark, path), out_dir)
+    t = Tables(spark, path, out_dir)
     members = t.contact.filter(F.coalesce(F.col("is_deceased"), F.lit(False))).select(
         F.col("id").alias("contact_id")
     )
@@ -201,7 +187,7 @@ def sync_groups(
     Returns the planned (contact_id, group_id, action) rows; in out_dir (a fresh folder unless given), applies them as
     Added and Removed statuses with history, committed together.
     """
-    t = latest_groups(t, out_dir)
+    t = t.with_changes(out_dir)
     plan = grp.group_sync_plan(wanted, t.group_contact, t.contact_group, public_only)
     out_dir = out_dir or scratch_path(t.spark, "snapshots")
     rows = plan.select(
@@ -210,3 +196,18 @@ def sync_groups(
     )
     _write_group_change(t, rows, method, at if at is not None else F.localtimestamp(), out_dir)
     return plan
+
+
+def employer_groups(t: Tables) -> DataFrame:
+    """(contact_id, group_id): for every live contact with an employer, the groups the employer is in."""
+    staff = t.contact.filter(F.col("employer_id").isNotNull() & (F.col("is_deleted") == F.lit(False))).select(
+        F.col("id").alias("contact_id"), "employer_id"
+    )
+    groups = t.group_contact.filter(F.col("status") == grp.ADDED).select(F.col("contact_id").alias("employer_id"), "group_id")
+    return staff.join(groups, "employer_id").select("contact_id", "group_id")
+
+
+def group_sync(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Bring employees' groups in line with those of their employer; returns the planned changes."""
+    t = Tables(spark, path, out_dir)
+    return sync_groups(t, employer_groups(t), out_dir=out_dir)

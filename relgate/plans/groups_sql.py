@@ -240,3 +240,24 @@ LEFT JOIN group_contact gc ON gc.contact_id = p.user_id AND gc.group_id = g.id
 LEFT JOIN h ON h.contact_id = p.user_id AND h.group_id = g.id
 WHERE g.is_active AND g.visibility <> 'User and User Admin Only' AND NOT g.is_hidden AND g.saved_search_id IS NULL
 """
+
+# Every live employee wants the groups its employer is in.
+GROUP_SYNC_SQL = """
+WITH wanted AS (
+  SELECT DISTINCT c.id AS contact_id, gc.group_id FROM contact c
+  JOIN group_contact gc ON gc.contact_id = c.employer_id AND gc.status = 'Added'
+  WHERE c.employer_id IS NOT NULL AND NOT c.is_deleted
+),
+g AS (SELECT * FROM contact_group WHERE coalesce(is_active, false)),
+want AS (SELECT w.* FROM wanted w WHERE w.group_id IN (SELECT id FROM g)),
+have AS (
+  SELECT gc.contact_id, gc.group_id, g.is_hidden, g.saved_search_id FROM group_contact gc JOIN g ON g.id = gc.group_id
+  WHERE gc.status = 'Added' AND gc.contact_id IN (SELECT contact_id FROM wanted)
+)
+SELECT contact_id, group_id, 'add' AS action FROM want
+WHERE (contact_id, group_id) NOT IN (SELECT contact_id, group_id FROM have)
+UNION ALL
+SELECT contact_id, group_id, 'remove' FROM have
+WHERE NOT coalesce(is_hidden, false) AND saved_search_id IS NULL
+  AND (contact_id, group_id) NOT IN (SELECT contact_id, group_id FROM want)
+"""

@@ -23,3 +23,15 @@ SELECT id, contact_id_a, contact_id_b FROM relationship
 WHERE contact_id_a IN (SELECT id FROM contact WHERE is_deleted)
    OR contact_id_b IN (SELECT id FROM contact WHERE is_deleted)
 """
+
+DELETE_RELATIONSHIPS_SQL = """
+SELECT l.id AS relationship_id, CASE WHEN r.id IS NULL THEN 'unknown' ELSE 'deleted' END AS outcome,
+  CASE WHEN t.name_a_b = 'Employee of' AND c.employer_id = r.contact_id_b THEN r.contact_id_b END AS cleared_employer_id
+FROM (
+  SELECT DISTINCT relationship_id AS id FROM relationship_request
+  WHERE relationship_id IS NOT NULL AND (NOT is_active OR end_date < DATE '2026-01-15')
+) l
+LEFT JOIN relationship r ON r.id = l.id
+LEFT JOIN relationship_type t ON t.id = r.relationship_type_id
+LEFT JOIN contact c ON c.id = r.contact_id_a
+"""

@@ -68,7 +68,7 @@ def selection_to_group(
 ) -> DataFrame:
     """Add the results of a contact search (all, or those in `selection`, a DataFrame of
     contact_id) to a group as one bulk group add; returns (total, added, not_added)."""
-    t = Tables(spark, path)
+    t = Tables(spark, path, out_dir)
     chosen = matches(t).select("contact_id")
     if selection is not None:
         chosen = chosen.join(selection.select("contact_id"), "contact_id", "left_semi")

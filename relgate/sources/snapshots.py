@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
+# A change that only adds rows to a table writes them under the table's name with this ending.
+APPENDED = "_appended"
+
 
 def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -46,15 +50,22 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def write_snapshots(tables: dict[str, DataFrame], root: str) -> str:
-    """Write all tables of one change as new versions and commit them together."""
+def write_snapshots(tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], root: str) -> str:
+    """Write all tables of one change as new versions and commit them together.
+
+    A table may be given as a function of those written before it, read back from their files, so
+    that a table many others depend on is computed once.
+    """
     if not tables:
         raise ValueError("nothing to write")
-    spark = next(iter(tables.values())).sparkSession
     version = new_version()
     root = root.rstrip("/")
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table(written) if callable(table) else table
+        spark = df.sparkSession
         df.write.mode("errorifexists").parquet(f"{root}/{name}/v={version}")
+        written[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}/v={version}")
     spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>").coalesce(
         1
     ).write.mode("errorifexists").json(f"{root}/{COMMITS}/v={version}")
@@ -72,14 +83,13 @@ def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None
     raise FileNotFoundError(f"no committed snapshot of {name} under {root}")
 
 
-def read_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The rows of all committed versions of a table whose changes append to it."""
+def latest_files(spark: SparkSession, root: str, name: str) -> tuple[str | None, list[str]]:
+    """The newest committed version of a whole table, and the versions of rows added after it."""
     root = root.rstrip("/")
-    paths = [f"{root}/{name}/v={v}" for v in committed_versions(spark, root)]
-    paths = [p for p in paths if _exists(spark, p)]
-    if not paths:
-        raise FileNotFoundError(f"no committed version of {name} under {root}")
-    return spark.read.option("basePath", f"{root}/{name}").parquet(*paths).drop("v")
+    versions = committed_versions(spark, root)
+    whole = [v for v in versions if _exists(spark, f"{root}/{name}/v={v}")][-1:]
+    added = [v for v in versions if v > "".join(whole) and _exists(spark, f"{root}/{name}{APPENDED}/v={v}")]
+    return next((f"{root}/{name}/v={v}" for v in whole), None), [f"{root}/{name}{APPENDED}/v={v}" for v in added]
 
 
 def write_snapshot(df: DataFrame, root: str, name: str) -> DataFrame:

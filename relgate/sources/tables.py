@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgate.sources.schemas import FIXED_SIZE_TABLES, SCHEMAS
+from relgate.sources.snapshots import latest_files
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -21,21 +22,35 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy, cached access to the tables of one folder: ``Tables(spark, path).contact``."""
+    """Lazy, cached access to the tables of one folder: ``Tables(spark, path).contact``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With `changes`, the folder that jobs have committed their changes to, each table is read as the
+    last of them left it, so jobs that share that folder see each other's work.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, changes: str | None = None):
         self.spark = spark
         self.path = path
+        self.changes = changes
         self._cache: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
         self._memo: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path, name)
+            self._cache[name] = self._read(name)
         return self._cache[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        whole, added = latest_files(self.spark, self.changes, name) if self.changes else (None, [])
+        reader = self.spark.read.schema(SCHEMAS[name])
+        table = reader.parquet(whole) if whole else read_table(self.spark, self.path, name)
+        return table.unionByName(reader.parquet(*added)) if added else table
+
     def memo(self, key: str, build):
         """A value derived from these tables, built once per catalog (e.g. a materialized
         intermediate that several steps of one job share)."""
@@ -45,11 +60,21 @@ class Tables:
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this catalog where one table is replaced, e.g. by a new snapshot."""
-        other = Tables(self.spark, self.path)
+        other = Tables(self.spark, self.path, self.changes)
         other._cache = dict(self._cache)
+        other._given = self._given | {name: df}
         other._cache[name] = df
         return other
 
+    def with_changes(self, changes: str | None) -> "Tables":
+        """A copy of this catalog that reads the changes committed to a folder, if one is given.
+        Tables replaced by with_table stay replaced."""
+        if changes is None:
+            return self
+        other = Tables(self.spark, self.path, changes)
+        other._given = dict(self._given)
+        return other
+
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read one table as a stream of its files with the declared schema.

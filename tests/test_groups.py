@@ -21,6 +21,7 @@ CASES = [
     (jobs.mailing_recipients, sql.MAILING_RECIPIENTS_SQL),
     (jobs.public_group_choices, sql.PUBLIC_GROUP_CHOICES_SQL),
     (jobs.group_size_history, sql.GROUP_SIZE_HISTORY_SQL),
+    (jobs.group_sync, sql.GROUP_SYNC_SQL),
     (jobs.group_add, sql.GROUP_ADD_SQL),
     (jobs.group_remove, sql.GROUP_REMOVE_SQL),
 ]
@@ -62,7 +63,7 @@ def test_history_keeps_all_changes(spark, odd, scratch):
     added = jobs.group_add(spark, odd, out_dir=out).first()
     removed = jobs.group_remove(spark, odd, out_dir=out).first()
     tables = Tables(spark, odd)
-    log = jobs.latest_groups(tables, out).subscription_history
+    log = tables.with_changes(out).subscription_history
     stored = tables.subscription_history
     assert log.count() == stored.count() + added.added + removed.total
     new = log.join(stored.select("id"), "id", "left_anti")
