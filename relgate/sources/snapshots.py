@@ -50,6 +50,15 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest committed version of a table together with the rows added to it since."""
+    whole, added = latest_files(spark, root, name)
+    paths = ([whole] if whole else []) + added
+    if not paths:
+        raise FileNotFoundError(f"no committed version of {name} under {root}")
+    return spark.read.parquet(*paths)
+
+
 def write_snapshots(tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], root: str) -> str:
     """Write all tables of one change as new versions and commit them together.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from relgate.operators import requests as req
 from relgate.plans import requests as request_jobs
 from relgate.plans.access import build_acl_cache
-from relgate.sources.snapshots import read_snapshot
+from relgate.sources.snapshots import read_latest, read_snapshot
 from relgate.sources.tables import Tables
 from relgate.streaming import requests as rs
 from relgate.streaming import streaming_sql as sql
@@ -58,17 +58,25 @@ def test_request_stream_equals_batch(spark, sf001, scratch, newest_first):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     again = rs.relationship_request_stream(spark, folder, state_dir=state)
     assert again.count() == want.count()
+    rejected = read_latest(spark, state, "relationship_request_rejected").select("request_id", "outcome")
+    unwanted = want.filter("outcome not in ('created', 'updated')").select("request_id", "outcome")
+    assert unwanted.count() > 0 and sorted(rejected.collect()) == sorted(unwanted.collect())
     rel = read_snapshot(spark, state, "relationship")
     upserted = request_jobs.upsert_relationships(spark, sf001)
     assert rel.select(*upserted.columns).exceptAll(upserted).count() == 0
 
 
-def test_cache_stream_equals_cache_on_final_relationships(spark, sf001, scratch):
-    # Several in-order batches, so later batches refresh only the users their changes affect.
-    folder = _split_copy(spark, sf001, f"{scratch}/cache_stream", "relationship_request", F.col("request_id"), 3)
-    got = rs.acl_cache_stream(spark, folder, state_dir=f"{scratch}/cache_state")
+@pytest.mark.parametrize("newest_first", [False, True], ids=["in_order", "newest_first"])
+def test_cache_stream_equals_cache_on_final_relationships(spark, sf001, scratch, newest_first):
+    # Batches in order add and subtract what they change; others count all ways anew.
+    order = F.col("request_id").desc() if newest_first else F.col("request_id")
+    folder = _split_copy(spark, sf001, f"{scratch}/cache_stream_{newest_first}", "relationship_request", order, 3)
+    state = f"{scratch}/cache_state_{newest_first}"
+    got = rs.acl_cache_stream(spark, folder, state_dir=state)
     t = Tables(spark, sf001)
     decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
     rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type))
     want = build_acl_cache(t.with_table("relationship", rel))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    again = rs.acl_cache_stream(spark, folder, state_dir=state)
+    assert again.exceptAll(want).count() == 0 and again.count() == got.count()
