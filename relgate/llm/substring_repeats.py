@@ -41,6 +41,25 @@ def _slices(offsets: np.ndarray):
         a = z
 
 
+def anchor_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of `width` bytes, by its first position, from words of 8 bytes."""
+    if width < 8:
+        raise ValueError("an anchor has at least 8 bytes")
+    n = len(data) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    words = np.empty(len(data) - 7, np.uint64)
+    for k in range(min(8, len(words))):
+        words[k::8] = np.frombuffer(data, "<u8", (len(words) - k + 7) // 8, k)
+    out = words[:n] * np.uint64(kernels.BASES[0])
+    for shift in [*range(8, width - 8, 8), width - 8]:
+        out ^= out >> np.uint64(32)
+        out += words[shift : shift + n]
+        out *= np.uint64(kernels.BASES[1])
+    out ^= out >> np.uint64(29)
+    return out
+
+
 class _Segments:
     """Segments of all texts of a chunk: start, size in bytes, anchor key and row."""
 
@@ -51,7 +70,7 @@ class _Segments:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for a, z in _slices(self.offsets):
             origin = self.offsets[a]
-            least = kernels.sliding_min(kernels.hash_windows(self.data[origin : self.offsets[z]], anchor), longest)
+            least = kernels.sliding_min(anchor_hashes(self.data[origin : self.offsets[z]], anchor), longest)
             begin, end = self.offsets[a:z] - origin, self.offsets[a + 1 : z + 1] - origin - window + 1
             if not len(least):
                 continue
@@ -97,18 +116,23 @@ def _send(docs: pa.Table, answers: pa.Table, buckets: int, window: int, anchor:
     if not docs.num_rows or not answers.num_rows:
         return _schema(SEGMENTS).empty_table()
     found = _Segments(docs, window, anchor)
-    keys = np.unique(found.keys)
-    found.keep(exchange.read_answer(keys, buckets, answers)[np.searchsorted(keys, found.keys)])
+    order = np.argsort(found.keys)
+    heads = kernels.run_starts(found.keys[order])
+    shared = np.empty(len(order), bool)
+    answer = exchange.read_answer(found.keys[order[heads]], buckets, answers)
+    shared[order] = np.repeat(answer, np.diff(np.append(heads, len(order))))
+    found.keep(shared)
     if not len(found.keys):
         return _schema(SEGMENTS).empty_table()
     name = found.names()
-    order = np.lexsort((found.docs, name))
+    order = np.argsort(name)
     heads = kernels.run_starts(name[order])
-    last = np.maximum.reduceat(found.docs[order], heads)
+    docs_of = found.docs[order]
+    first, last = np.minimum.reduceat(docs_of, heads), np.maximum.reduceat(docs_of, heads)
     pick = order[heads]
     bucket = exchange.bucket_of(found.keys[pick], buckets)
     order = np.argsort(bucket, kind="stable")
-    pick, last, bucket = pick[order], last[order], bucket[order]
+    pick, first, last, bucket = pick[order], first[order], last[order], bucket[order]
     cuts = np.append(kernels.run_starts(bucket), len(bucket))
     rows = []
     for a, z in zip(cuts[:-1], cuts[1:]):
@@ -119,7 +143,7 @@ def _send(docs: pa.Table, answers: pa.Table, buckets: int, window: int, anchor:
                 "chunk": docs["chunk"][0].as_py(),
                 "texts": found.data[kernels.ragged(found.starts[p], found.sizes[p])].tobytes(),
                 "sizes": found.sizes[p].astype(np.int32).tobytes(),
-                "first_doc": found.docs[p].tobytes(),
+                "first_doc": first[a:z].tobytes(),
                 "last_doc": last[a:z].tobytes(),
             }
         )
@@ -208,6 +232,13 @@ def _repeats(segments: pa.Table, window: int, anchor: int, everything: bool) ->
     owner = np.repeat(np.arange(len(pick)), windows)
     shift = kernels.ragged(np.zeros(len(pick), np.int64), windows)
     at = start[pick][owner] + shift
+    # Only suffixes that begin like another one can be in an interval.
+    begins = kernels.hash_windows(data, window)[at]
+    ranked = np.argsort(begins)
+    same = begins[ranked][1:] == begins[ranked][:-1]
+    several = np.zeros(len(at), bool)
+    several[ranked] = np.append(same, False) | np.append(False, same) if len(at) else same
+    owner, shift, at = owner[several], shift[several], at[several]
     order, common = suffix_array(data, (start + size)[pick][owner], at, 2 * window - anchor)
     before = np.where(shift[order] > 0, data[at[order] - 1].astype(np.int64), 256 + owner[order])
     found = maximal_repeats(common, before, window)
@@ -255,8 +286,10 @@ def _spans(found: _Segments, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray,
     order = np.argsort(segment, kind="stable")
     segment, span, first = segment[order], span[order], first[order]
     name = found.names()
-    begin, end = np.searchsorted(segment, name), np.searchsorted(segment, name, "right")
-    own = np.repeat(np.arange(len(name)), end - begin)
+    begin = np.searchsorted(segment, name)
+    held = np.flatnonzero(segment[np.minimum(begin, len(segment) - 1)] == name)
+    begin, end = begin[held], np.searchsorted(segment, name[held], "right")
+    own = np.repeat(held, end - begin)
     pick = kernels.ragged(begin, end - begin)
     return own, found.starts[own] + (span[pick] >> 8), span[pick] & 255, first[pick]
 
