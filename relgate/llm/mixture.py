@@ -3,7 +3,9 @@
 A token budget flows from the root to the leaves. At every node it is shared among the children by
 weight; a child that cannot use its share (it has too few tokens, even when repeated) passes the
 rest to its siblings, and only what a whole family cannot use reaches the families beside it.
-Each leaf then takes whole epochs and part of one more, in an order drawn anew for each epoch.
+Each leaf then takes whole epochs and the first part of one more, in an order drawn anew for each
+epoch. The part ends at the document boundary nearest to the budget, so long documents are as likely
+to be drawn as short ones.
 """
 
 from __future__ import annotations
@@ -11,37 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relgate.session import cut_lineage
+from relgate.llm.tables import write_once
 
 LEVELS = ("domain", "lang", "source")
 SEED = 17
 SHARE = 0.8
 MAX_EPOCHS = 3
 SLICES = 4096
-# A leaf is full once this share of its budget is used; until then, it goes on to shorter documents.
-FULL = 0.99
-
 # Weights by level; keys that are not listed weigh `OTHER_WEIGHT`.
-WEIGHTS = {
-    "domain": {"web": 5.0, "forum": 2.0, "reference": 3.0},
-    "lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0},
-    "source": {},
-}
+WEIGHTS = {"lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 OTHER_WEIGHT = 1.0
 
-# Which domain a source belongs to; all others are web sources.
-DOMAINS = {
-    "forum": ("src3", "src7", "src11", "src15", "src19"),
-    "reference": ("src1", "src5", "src9", "src13", "src17"),
-}
-
-
-def domain_of(source: Column) -> Column:
-    """The domain of a source by DOMAINS."""
-    named = F.lit("web")
-    for domain, sources in DOMAINS.items():
-        named = F.when(source.isin(*sources), domain).otherwise(named)
-    return named
+BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
@@ -52,16 +35,25 @@ def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
     return weight
 
 
-def token_ledger(docs: DataFrame) -> DataFrame:
-    """doc_id, the keys of the tree and n_tokens (words) of every document. Missing keys are
-    an empty string."""
-    return docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        domain_of(F.col("source")).alias("domain"),
-        F.coalesce("lang", F.lit("")).alias("lang"),
-        F.coalesce("source", F.lit("")).alias("source"),
-        F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0)).cast("bigint").alias("n_tokens"),
-    )
+def in_tree(docs: DataFrame, domains: DataFrame | None = None) -> DataFrame:
+    """docs with the keys of the tree, each an empty string where it is missing.
+
+    domains (source, domain) says which domain a source belongs to; sources it doesn't name, and all
+    sources without it, share the domain without a name.
+    """
+    docs = docs.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source")})
+    if domains is None:
+        return docs.withColumn("domain", F.lit(""))
+    named = write_once(domains.groupBy("source").agg(F.min("domain").alias("domain")).dropna(), "domains")
+    return docs.drop("domain").join(named, "source", "left").withColumn("domain", F.coalesce("domain", F.lit("")))
+
+
+def token_ledger(docs: DataFrame, domains: DataFrame | None = None) -> DataFrame:
+    """doc_id, the keys of the tree and n_tokens (words) of every document; texts without words, and
+    null ones, have none."""
+    words = F.size(F.array_remove(F.split(F.col("text").cast("string"), BLANKS), ""))
+    tokens = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "source", F.coalesce(words, F.lit(0)).cast("bigint").alias("n_tokens"))
+    return in_tree(tokens, domains).select("doc_id", *LEVELS, "n_tokens")
 
 
 def leaf_budgets(
@@ -90,91 +82,78 @@ def leaf_budgets(
     return leaves.join(budget, list(LEVELS))
 
 
-def select_tokens(
+def _place(epoch: Column, seed: int) -> Column:
+    """A document's place in the order of an epoch: its slice of the order, then its place within."""
+    draw = F.xxhash64(F.lit(seed), epoch, "doc_id")
+    return F.struct(F.pmod(draw, F.lit(SLICES)).cast("int").alias("slice"), draw.alias("draw"), "doc_id")
+
+
+def draw_plan(
     ledger: DataFrame, share: float = SHARE, weights: dict[str, dict[str, float]] = WEIGHTS,
     max_epochs: int = MAX_EPOCHS, seed: int = SEED,
 ) -> DataFrame:
-    """The documents of the mixture: the rows of a ledger with their epoch, once for each epoch.
+    """For each leaf the whole epochs it takes, and where in the next one it stops.
 
-    The total budget is `share` of the ledger's tokens. In its last epoch a leaf passes over documents
-    that would exceed its budget and takes later ones that fit, until it is full. Documents without tokens come in whole epochs only. An
-    empty ledger gives an empty result.
+    `slice` is the slice of the order that the budget ends in, and `stop` the place of the last document
+    taken from it. Tokens are summed by slice first, so only the documents of that one slice, a small
+    part of a leaf, are ever put in order.
     """
     keys = list(LEVELS)
     leaves = ledger.groupBy(*keys).agg(F.sum("n_tokens").alias("available")).filter("available > 0")
     total = F.lit(share) * ledger.select(F.coalesce(F.sum("n_tokens"), F.lit(0))).scalar()
-    plan = cut_lineage(
+    plan = write_once(
         leaf_budgets(leaves, total, weights, max_epochs)
         .withColumn("epochs", F.floor(F.col("budget") / F.col("available") + 1e-9).cast("int"))
         .withColumn("rest", F.greatest(F.col("budget") - F.col("epochs") * F.col("available"), F.lit(0.0)))
-        .select(*keys, "epochs", "rest", (F.col("budget") * (1 - FULL)).alias("spare"))
+        .select(*keys, "epochs", "rest"),
+        "epochs",
+    )
+    placed = ledger.join(plan, keys).withColumn("place", _place(F.col("epochs") + 1, seed)).withColumn("slice", F.col("place.slice"))
+    sums = placed.groupBy(*keys, "slice").agg(F.sum("n_tokens").alias("n"), F.first("rest").alias("rest"))
+    upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("slice"))
+    last = sums.withColumn("upto", upto).filter("upto > rest").groupBy(*keys).agg(
+        F.min("slice").alias("slice"), F.min(F.col("upto") - F.col("n")).alias("before")
     )
-    drawn = ledger.join(plan, keys).withColumn("_draw", F.xxhash64(F.lit(seed), F.col("epochs") + 1, "doc_id"))
-    drawn = drawn.withColumn("_slice", F.pmod("_draw", F.lit(SLICES)).cast("int"))
-    drawn = drawn.withColumn("_place", F.struct(F.pmod("_draw", F.lit(SLICES)).cast("int").alias("slice"), "_draw", "doc_id"))
-    stretches = _stretches(drawn.select(*keys, "n_tokens", "_place"), plan)
-    columns = ["doc_id", *keys, "n_tokens"]
-    whole = drawn.filter("epochs > 0").select(*columns, F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
-    taken = F.exists("stretches", lambda s: _within(s["after"], s["rest"]) & (s["stop"].isNull() | (F.col("_place") < s["stop"])))
-    partial = drawn.join(stretches, keys).filter(taken).select(*columns, (F.col("epochs") + 1).alias("epoch"))
-    return whole.unionByName(partial)
+    last = write_once(last, "last-slices")
+    # Up to the document whose middle lies within the budget: that boundary is the nearest one.
+    middle = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*keys).orderBy("place")) - F.col("n_tokens") / 2
+    stops = placed.join(last, [*keys, "slice"]).withColumn("middle", middle).filter("middle <= rest").groupBy(*keys).agg(F.max("place").alias("stop"))
+    return write_once(plan.join(last.select(*keys, "slice"), keys, "left").join(stops, keys, "left").select(*keys, "epochs", "slice", "stop"), "draw")
 
 
-def _within(after: Column, rest: Column) -> Column:
-    """Whether a document comes after a place in the order and fits the rest of a budget."""
-    return (after.isNull() | (F.col("_place") > after)) & (F.col("n_tokens") <= rest)
+def _in_part(seed: int) -> Column:
+    """Whether a document lies in the part of an epoch that its leaf takes."""
+    place = _place(F.col("epochs") + 1, seed)
+    return F.coalesce((place["slice"] < F.col("slice")) | (place <= F.col("stop")), F.lit(False))
 
 
-def _stretches(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each leaf the stretches of its order that it takes: all documents of at most `rest` tokens
-    between the places `after` and `stop` (null for no bound).
+def select_tokens(
+    ledger: DataFrame, share: float = SHARE, weights: dict[str, dict[str, float]] = WEIGHTS,
+    max_epochs: int = MAX_EPOCHS, seed: int = SEED,
+) -> DataFrame:
+    """The documents of the mixture: the rows of a ledger with their epoch, once for each epoch.
 
-    A stretch stops at the first document that exceeds the budget; the next one begins after it.
+    The total budget is `share` of the ledger's tokens; each leaf meets its part to within half a
+    document. Documents without tokens come along where their place is taken. Rows with one doc_id stay
+    together. An empty ledger gives an empty result.
     """
-    keys = list(LEVELS)
-    place = drawn.schema["_place"].dataType
-    state = plan.filter("rest > 0").select(*keys, "rest", "spare", F.lit(None).cast(place).alias("after"))
-    found = None
-    while found is None or not state.isEmpty():
-        pool = drawn.join(state, keys).filter(_within(F.col("after"), F.col("rest"))).withColumn("_slice", F.col("_place.slice"))
-        # Only the slice in which a stretch stops has to be put in order document by document.
-        sums = pool.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("n"), F.first("rest").alias("rest"))
-        ends = (
-            sums.withColumn("_upto", F.sum("n").over(Window.partitionBy(*keys).orderBy("_slice")))
-            .filter("_upto > rest")
-            .groupBy(*keys)
-            .agg(F.min("_slice").alias("_slice"), F.min(F.col("_upto") - F.col("n")).alias("_before"))
-        )
-        upto = F.col("_before") + F.sum("n_tokens").over(Window.partitionBy(*keys).orderBy("_place"))
-        stops = (
-            pool.join(ends, [*keys, "_slice"])
-            .withColumn("_upto", upto)
-            .groupBy(*keys)
-            .agg(
-                F.min(F.when(F.col("_upto") > F.col("rest"), F.col("_place"))).alias("stop"),
-                F.coalesce(F.max(F.when(F.col("_upto") <= F.col("rest"), F.col("_upto"))), F.min("_before")).alias("used"),
-            )
-        )
-        stretch = cut_lineage(state.join(stops, keys, "left"))
-        found = stretch if found is None else found.unionByName(stretch)
-        left = F.col("rest") - F.col("used")
-        state = stretch.filter(F.col("stop").isNotNull() & (left > F.col("spare"))).select(
-            *keys, left.alias("rest"), "spare", F.col("stop").alias("after")
-        )
-    return found.groupBy(*keys).agg(F.collect_list(F.struct("after", "stop", "rest")).alias("stretches"))
+    drawn = ledger.join(draw_plan(ledger, share, weights, max_epochs, seed), list(LEVELS))
+    epochs = F.sequence(F.lit(1), F.lit(max_epochs + 1))
+    taken = F.filter(epochs, lambda e: (e <= F.col("epochs")) | ((e == F.col("epochs") + 1) & F.col("in_part")))
+    return drawn.withColumn("in_part", _in_part(seed)).select("doc_id", *LEVELS, "n_tokens", F.explode(taken).alias("epoch"))
 
 
-def mix_documents(docs: DataFrame, share: float = SHARE, **settings) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, share: float = SHARE, weights: dict[str, dict[str, float]] = WEIGHTS,
+    domains: DataFrame | None = None, seed: int = SEED,
+) -> DataFrame:
     """The documents of a mixture without repetition, with all their columns.
 
-    Rows without a doc_id cannot be drawn and are left out; rows with one doc_id stay together.
+    Null and empty texts have no tokens and come along where their place is taken. Rows without a
+    doc_id have one place together in each leaf. Texts are only filtered, never shuffled.
     """
-    ledger = cut_lineage(token_ledger(docs))
-    chosen = select_tokens(ledger, share, max_epochs=1, **settings).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi")
-
-
-def source_mixture(spark: SparkSession, path: str) -> DataFrame:
-    """Which documents in `path` enter the mixture, and in which epochs."""
-    docs = spark.read.parquet(f"{path.rstrip('/')}/documents.parquet")
-    return select_tokens(cut_lineage(token_ledger(docs)))
+    plan = draw_plan(write_once(token_ledger(docs, domains), "ledger"), share, weights, 1, seed)
+    keys = {c: f"leaf_{c}" for c in LEVELS}
+    leaf = in_tree(docs.select("doc_id", "lang", "source", F.struct("*").alias("row")), domains).withColumnsRenamed(keys)
+    leaf = leaf.withColumn("doc_id", F.col("doc_id").cast("bigint")).join(plan.withColumnsRenamed(keys), list(keys.values()))
+    return leaf.filter((F.col("epochs") > 0) | _in_part(seed)).select("row.*")

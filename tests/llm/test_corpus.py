@@ -191,30 +191,6 @@ def test_budget_goes_to_siblings_before_ancestors(spark):
     assert found == pytest.approx({"a": 10, "b": 190, "c": 200})
 
 
-def test_mixture_stays_within_budget(docs):
-    ledger = mixture.token_ledger(docs)
-    total = sum(r.n_tokens for r in ledger.collect())
-    rows = mixture.select_tokens(ledger, 0.5).collect()
-    assert 0 < sum(r.n_tokens for r in rows) <= 0.5 * total
-    assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
-
-
-def test_leaves_with_long_documents_fill_their_budget(spark):
-    from collections import Counter
-
-    draw = random.Random(2)
-    rows = [(i, "web", "en", f"s{i % 8}", 4000 if draw.random() < 0.1 else draw.randint(1, 60)) for i in range(1600)]
-    ledger = spark.createDataFrame(rows, "doc_id bigint, domain string, lang string, source string, n_tokens bigint")
-    available, used = Counter(), Counter()
-    for _, _, _, source, n in rows:
-        available[source] += n
-    plan = mixture.leaf_budgets(ledger.groupBy("domain", "lang", "source").sum("n_tokens").withColumnRenamed("sum(n_tokens)", "available"), mixture.F.lit(0.3 * sum(available.values())), max_epochs=1)
-    budget = {r.source: r.budget for r in plan.collect()}
-    for r in mixture.select_tokens(ledger, 0.3, max_epochs=1).collect():
-        used[r.source] += r.n_tokens
-    assert all(0.98 * budget[s] <= used[s] <= budget[s] + 1e-6 for s in budget)
-
-
 def test_license_scan_finds_notices(spark):
     filler = "some other words stand here and go on for quite a while until the end "
     rows = [(i, f"{filler * (i % 3)}{wording}. {filler}") for i, (_, wording) in enumerate(license_scan.NOTICES)]
@@ -295,6 +271,8 @@ def test_classifiers_on_held_out_labels(spark, data_root, module, scores, label)
         rule_ledger.rule_ledger,
         token_files.encode_documents,
         lambda d: mixture.select_tokens(mixture.token_ledger(d)),
+        mixture.mix_documents,
+        lambda d: decontamination.without_benchmark(d, d.selectExpr("doc_id as item_id", "text")),
         lambda d: license_scan.scan_licenses(d, license_scan.notice_table(d.sparkSession)),
         lambda d: decontamination.benchmark_matches(d, d.selectExpr("doc_id as item_id", "text")),
         lambda d: quality_neighbours.score_quality(d, quality_neighbours.train(d, d.selectExpr("doc_id", "1 as quality"))),
