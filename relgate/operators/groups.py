@@ -187,32 +187,55 @@ def public_group_choices(
     return choices.select("user_id", "group_id", "title", "status", "changed_at", "method")
 
 
-def group_size_history(subscription_history: DataFrame) -> DataFrame:
-    """(group_id, month, members, joined, departed): the size of every group at each month's end.
+def _month_changes(subscription_history: DataFrame) -> DataFrame:
+    """(contact_id, group_id, month, is_in, was_in): whether each contact is in a group at the end of
+    every month with log rows for it, and was before.
 
-    Of a contact's log rows for a group, the last one of a month (by date, then id) is its state at
-    that month's end, so rows logged late or delivered twice change nothing. Where that state differs
-    from the one before, the contact joined or departed; sums over a gapless calendar of months give
-    the sizes. Only those changes are counted per group, never the members.
+    Of a month's rows the last one (by date, then id) decides, so rows logged late or delivered twice
+    change nothing.
     """
-    month = F.trunc("date", "month").alias("month")
-    ends = subscription_history.groupBy("contact_id", "group_id", month).agg(
+    ends = subscription_history.groupBy("contact_id", "group_id", F.trunc("date", "month").alias("month")).agg(
         (F.max_by("status", F.struct("date", "id")) == ADDED).alias("is_in")
     )
-    before = F.lag("is_in", 1, False).over(Window.partitionBy("contact_id", "group_id").orderBy("month"))
-    changes = ends.withColumn("was_in", before).groupBy("group_id", "month").agg(
-        F.count_if(F.col("is_in") & ~F.col("was_in")).alias("joined"),
-        F.count_if(~F.col("is_in") & F.col("was_in")).alias("departed"),
-    )
+    return ends.withColumn("was_in", F.lag("is_in", 1, False).over(Window.partitionBy("contact_id", "group_id").orderBy("month")))
+
+
+def _by_month(changes: DataFrame, first: DataFrame, subscription_history: DataFrame) -> DataFrame:
+    """joined, departed and members for each month from the first one of a key to the log's last one.
+
+    changes hold joined and departed by key and month. Only they are summed, never the members.
+    """
+    key = [c for c in first.columns if c != "first"]
     last = subscription_history.select(F.trunc(F.max("date"), "month")).scalar()
-    calendar = changes.groupBy("group_id").agg(F.min("month").alias("first")).select(
-        "group_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month")
-    )
-    months = calendar.join(changes, ["group_id", "month"], "left").fillna(0, ["joined", "departed"])
-    so_far = Window.partitionBy("group_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return months.select(
-        "group_id", "month", F.sum(F.col("joined") - F.col("departed")).over(so_far).alias("members"), "joined", "departed"
-    )
+    calendar = first.select(*key, F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    months = calendar.join(changes, [*key, "month"], "left").fillna(0, ["joined", "departed"])
+    so_far = Window.partitionBy(*key).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("members", F.sum(F.col("joined") - F.col("departed")).over(so_far))
+
+
+def _counted() -> tuple[Column, Column]:
+    is_in, was_in = F.col("is_in"), F.col("was_in")
+    return F.count_if(is_in & ~was_in).alias("joined"), F.count_if(~is_in & was_in).alias("departed")
+
+
+def group_size_history(subscription_history: DataFrame) -> DataFrame:
+    """(group_id, month, members, joined, departed): the size of every group at each month's end, from
+    its first month in the log on. Joining and leaving within a month counts as neither."""
+    changes = _month_changes(subscription_history).groupBy("group_id", "month").agg(*_counted())
+    first = changes.groupBy("group_id").agg(F.min("month").alias("first"))
+    return _by_month(changes, first, subscription_history).select("group_id", "month", "members", "joined", "departed")
+
+
+def subscription_cohorts(subscription_history: DataFrame) -> DataFrame:
+    """(group_id, cohort, month, joined, members): of the contacts first Added to a group in one month
+    (their cohort), how many are members at that month's end and each later one."""
+    added = subscription_history.filter(F.col("status") == ADDED)
+    cohorts = added.groupBy("contact_id", "group_id").agg(F.trunc(F.min("date"), "month").alias("cohort"))
+    key = ["group_id", "cohort"]
+    changes = _month_changes(subscription_history).join(cohorts, ["contact_id", "group_id"]).groupBy(*key, "month").agg(*_counted())
+    sizes = cohorts.groupBy(*key).agg(F.count("*").alias("size"), F.first("cohort").alias("first"))
+    months = _by_month(changes, sizes.select(*key, "first"), subscription_history)
+    return months.join(sizes, key).select(*key, "month", F.col("size").alias("joined"), "members")
 
 
 def last_added_date(group_contact: DataFrame, subscription_history: DataFrame) -> DataFrame:

@@ -54,6 +54,30 @@ def search_hits(saved_search: DataFrame, contact: DataFrame, contact_tag: DataFr
     return people.select(F.col("id").alias("contact_id"), F.inline(tests)).select("search_id", "contact_id", "found")
 
 
+def _group_criteria(saved_search: DataFrame) -> DataFrame:
+    """(search_id, group_id, tested): the groups each search asks for, and whether their members must
+    also pass its other criteria."""
+    joined_by_and = F.coalesce(F.upper("operator"), F.lit("AND")) != "OR"
+    tested = joined_by_and & (_is_set(F.col("contact_types")) | _is_set(F.col("tag_ids")))
+    return saved_search.select(F.col("id").alias("search_id"), F.explode("group_ids").alias("group_id"), tested.alias("tested")).distinct()
+
+
+def _found_through_groups(members: DataFrame, criteria: DataFrame, hits: DataFrame) -> DataFrame:
+    """The columns of criteria and contact_id, for members of the groups that searches ask for."""
+    through = members.join(F.broadcast(criteria), "group_id").drop("group_id").distinct()
+    passing = hits.filter(~F.col("found")).select("search_id", "contact_id")
+    return through.filter(~F.col("tested")).unionByName(
+        through.filter("tested").join(passing, ["search_id", "contact_id"], "left_semi").select(*through.columns)
+    )
+
+
+def saved_search_contacts(saved_search: DataFrame, contact: DataFrame, contact_tag: DataFrame, members: DataFrame) -> DataFrame:
+    """(search_id, contact_id): the live contacts every saved search finds, given all group members."""
+    hits = cut_lineage(search_hits(saved_search, contact, contact_tag))
+    through = _found_through_groups(members, cut_lineage(_group_criteria(saved_search)), hits)
+    return hits.filter("found").select("search_id", "contact_id").unionByName(through.select("search_id", "contact_id")).distinct()
+
+
 def smart_group_members(
     contact_group: DataFrame,
     group_contact: DataFrame,
@@ -81,25 +105,14 @@ def smart_group_members(
         found = own.join(F.broadcast(above), "own_id").select("group_id", "contact_id").distinct()
         return found.join(removed, ["group_id", "contact_id"], "left_anti")
 
-    asks = saved_search.select(
-        F.col("id").alias("search_id"),
-        F.explode("group_ids").alias("group_id"),
-        ((F.coalesce(F.upper("operator"), F.lit("AND")) != "OR") & (_is_set(F.col("contact_types")) | _is_set(F.col("tag_ids")))).alias(
-            "tested"
-        ),
-    )
-    asks = F.broadcast(cut_lineage(asks.distinct().join(smart, "search_id")))
-    passing = hits.filter(~F.col("found")).select("search_id", "contact_id")
+    asks = cut_lineage(_group_criteria(saved_search).join(smart, "search_id"))
 
     added = group_contact.filter(F.col("status") == ADDED).select(F.col("group_id").alias("own_id"), "contact_id")
     added = added.join(live_contact_ids(contact, "contact_id"), "contact_id", "left_semi")
     found = hits.filter("found").join(F.broadcast(smart), "search_id").select("own_id", "contact_id")
     new = reached = cut_lineage(members_through(added.unionByName(found)))
     while not new.isEmpty():
-        through = new.join(asks, "group_id").select("search_id", "own_id", "contact_id", "tested").distinct()
-        through = through.filter(~F.col("tested")).unionByName(
-            through.filter("tested").join(passing, ["search_id", "contact_id"], "left_semi").select(*through.columns)
-        )
+        through = _found_through_groups(new, asks, hits)
         new = cut_lineage(
             members_through(through.select("own_id", "contact_id")).join(reached, ["group_id", "contact_id"], "left_anti")
         )

@@ -73,6 +73,12 @@ def access_calendar(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, days: i
     return paths.access_calendar(t.principal, permissioned(t), t.contact, as_of, days)
 
 
+def relationship_impact(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """(relationship_id, lost_grants, lost_users): the access that rests on each relationship alone."""
+    t = Tables(spark, path)
+    return paths.relationship_impact(t.principal, t.relationship, t.contact, as_of)
+
+
 def relationship_allow_list(spark: SparkSession, path: str, second_degree: bool = False) -> DataFrame:
     """(user_id, contact_id) reachable over active edit relationships, dates ignored."""
     t = Tables(spark, path)

@@ -394,3 +394,35 @@ FROM view_cache v JOIN contact c ON c.id = v.contact_id AND NOT c.is_deleted
 JOIN is_global g ON g.user_id = v.user_id AND NOT g.g
 LEFT JOIN cache e ON e.user_id = v.user_id AND e.contact_id = v.contact_id AND e.operation = 'Edit'"""
 )
+
+RELATIONSHIP_IMPACT_SQL = """
+WITH gives AS (
+  SELECT id, contact_id_a AS src, contact_id_b AS dst FROM relationship
+  WHERE is_active AND (coalesce(is_permission_a_b, false) OR coalesce(is_permission_a_b_v, false))
+    AND coalesce(start_date, DATE '2026-01-15') <= DATE '2026-01-15' AND coalesce(end_date, DATE '2026-01-15') >= DATE '2026-01-15'
+    AND contact_id_a IN (SELECT id FROM contact) AND contact_id_b IN (SELECT id FROM contact)
+  UNION
+  SELECT id, contact_id_b, contact_id_a FROM relationship
+  WHERE is_active AND (coalesce(is_permission_b_a, false) OR coalesce(is_permission_b_a_v, false))
+    AND coalesce(start_date, DATE '2026-01-15') <= DATE '2026-01-15' AND coalesce(end_date, DATE '2026-01-15') >= DATE '2026-01-15'
+    AND contact_id_a IN (SELECT id FROM contact) AND contact_id_b IN (SELECT id FROM contact)
+),
+-- Every way as the one or two relationships it uses.
+ways AS (
+  SELECT src AS user_id, dst AS contact_id, id AS one, id AS other FROM gives WHERE src IN (SELECT user_id FROM principal)
+  UNION ALL
+  SELECT g.src, h.dst, g.id, h.id FROM gives g JOIN contact c ON c.id = g.dst AND NOT c.is_deleted JOIN gives h ON h.src = g.dst
+  WHERE g.src IN (SELECT user_id FROM principal)
+),
+uses AS (
+  SELECT user_id, contact_id, r, count(*) AS n FROM (
+    SELECT user_id, contact_id, one AS r FROM ways UNION ALL SELECT user_id, contact_id, other FROM ways WHERE other <> one
+  ) GROUP BY ALL
+),
+lost AS (
+  SELECT u.* FROM uses u JOIN (SELECT user_id, contact_id, count(*) AS n FROM ways GROUP BY ALL) w
+    ON w.user_id = u.user_id AND w.contact_id = u.contact_id AND w.n = u.n
+)
+SELECT g.id AS relationship_id, count(l.r) AS lost_grants, count(DISTINCT l.user_id) AS lost_users
+FROM (SELECT DISTINCT id FROM gives) g LEFT JOIN lost l ON l.r = g.id GROUP BY ALL
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from relgate.operators import groups as grp
 from relgate.operators import smart_groups as smart
-from relgate.session import scratch_path
+from relgate.operators.contact_details import primary_rows, with_details
+from relgate.session import cut_lineage, scratch_path
 from relgate.sources.snapshots import APPENDED, write_snapshots
 from relgate.sources.tables import Tables
 
@@ -102,6 +103,26 @@ def group_size_history(spark: SparkSession, path: str) -> DataFrame:
     return grp.group_size_history(Tables(spark, path).subscription_history)
 
 
+def subscription_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    """(group_id, cohort, month, joined, members): how well each group keeps its subscribers."""
+    return grp.subscription_cohorts(Tables(spark, path).subscription_history)
+
+
+def saved_search_export(spark: SparkSession, path: str) -> DataFrame:
+    """The contacts every saved search finds, with postal address, phone and e-mail."""
+    t = Tables(spark, path)
+    found = smart.saved_search_contacts(t.saved_search, t.contact, t.contact_tag, cut_lineage(_smart_members(t)))
+    place = ["street_address", "city", "postal_code", "state_province", "country"]
+    return with_details(
+        found.withColumnRenamed("search_id", "saved_search_id"),
+        "contact_id",
+        t.contact.select(F.col("id").alias("contact_id"), "sort_name"),
+        primary_rows(t.address, **{c: c for c in place}),
+        primary_rows(t.phone, phone="phone"),
+        primary_rows(t.email, email="email"),
+    ).select("saved_search_id", "contact_id", "sort_name", *place, "phone", "email")
+
+
 def _write_group_change(t: Tables, changes: DataFrame, method: str, at: Column, out_dir: str) -> str:
     new_gc, log = grp.set_group_status(t.group_contact, t.subscription_history, changes, method, at)
     return write_snapshots({"group_contact": new_gc, f"subscription_history{APPENDED}": log}, out_dir)

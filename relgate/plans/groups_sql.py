@@ -261,3 +261,32 @@ SELECT contact_id, group_id, 'remove' FROM have
 WHERE NOT coalesce(is_hidden, false) AND saved_search_id IS NULL
   AND (contact_id, group_id) NOT IN (SELECT contact_id, group_id FROM want)
 """
+
+SUBSCRIPTION_COHORTS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM subscription_history),
+cohorts AS (
+  SELECT contact_id, group_id, date_trunc('month', min(date))::DATE AS cohort FROM log WHERE status = 'Added' GROUP BY ALL
+),
+months AS (
+  SELECT *, unnest(generate_series(cohort, (SELECT date_trunc('month', max(date)) FROM log), INTERVAL 1 MONTH))::DATE AS month FROM cohorts
+),
+state AS (
+  SELECT m.group_id, m.cohort, m.month, m.contact_id, arg_max(l.status, (l.date, l.id)) AS status
+  FROM months m JOIN log l ON l.contact_id = m.contact_id AND l.group_id = m.group_id AND l.date < m.month + INTERVAL 1 MONTH
+  GROUP BY ALL
+)
+SELECT group_id, cohort, month, count(*) AS joined, count(*) FILTER (WHERE status = 'Added') AS members FROM state GROUP BY ALL
+"""
+
+SAVED_SEARCH_EXPORT_SQL = (
+    "WITH RECURSIVE "
+    + _SMART
+    + """
+SELECT h.search_id AS saved_search_id, c.id AS contact_id, c.sort_name,
+  a.street_address, a.city, a.postal_code, a.state_province, a.country, p.phone, e.email
+FROM hits h JOIN contact c ON c.id = h.contact_id JOIN saved_search s ON s.id = h.search_id
+LEFT JOIN (SELECT * FROM address WHERE is_primary QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY id) = 1) a ON a.contact_id = c.id
+LEFT JOIN (SELECT * FROM phone WHERE is_primary QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY id) = 1) p ON p.contact_id = c.id
+LEFT JOIN (SELECT * FROM email WHERE is_primary QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY id) = 1) e ON e.contact_id = c.id
+WHERE h.found = 2 OR h.found = 1 AND EXISTS (SELECT 1 FROM members m WHERE m.contact_id = c.id AND list_contains(s.group_ids, m.group_id))"""
+)

@@ -35,3 +35,12 @@ LEFT JOIN relationship r ON r.id = l.id
 LEFT JOIN relationship_type t ON t.id = r.relationship_type_id
 LEFT JOIN contact c ON c.id = r.contact_id_a
 """
+
+PERMISSION_BACKFILL_SQL = """
+SELECT r.id AS relationship_id,
+  CASE WHEN t.always_permission_a_b THEN true ELSE r.is_permission_a_b END AS is_permission_a_b,
+  CASE WHEN t.always_permission_b_a THEN true ELSE r.is_permission_b_a END AS is_permission_b_a
+FROM relationship r JOIN relationship_type t ON t.id = r.relationship_type_id
+WHERE (t.always_permission_a_b AND NOT coalesce(r.is_permission_a_b, false))
+  OR (t.always_permission_b_a AND NOT coalesce(r.is_permission_b_a, false))
+"""

@@ -19,6 +19,7 @@ CASES = [
     (access.access_paths, access_sql.ACCESS_PATHS_SQL),
     (access.access_calendar, access_sql.ACCESS_CALENDAR_SQL),
     (access.user_contact_export, access_sql.USER_CONTACT_EXPORT_SQL),
+    (access.relationship_impact, access_sql.RELATIONSHIP_IMPACT_SQL),
 ]
 
 

@@ -21,6 +21,8 @@ CASES = [
     (jobs.mailing_recipients, sql.MAILING_RECIPIENTS_SQL),
     (jobs.public_group_choices, sql.PUBLIC_GROUP_CHOICES_SQL),
     (jobs.group_size_history, sql.GROUP_SIZE_HISTORY_SQL),
+    (jobs.subscription_cohorts, sql.SUBSCRIPTION_COHORTS_SQL),
+    (jobs.saved_search_export, sql.SAVED_SEARCH_EXPORT_SQL),
     (jobs.group_sync, sql.GROUP_SYNC_SQL),
     (jobs.group_add, sql.GROUP_ADD_SQL),
     (jobs.group_remove, sql.GROUP_REMOVE_SQL),
