@@ -16,11 +16,12 @@ def contact_search(
     group_id: int | None = 5,
     operator: str = "AND",
     include_deleted: bool = False,
+    tagged: DataFrame | None = None,
 ) -> DataFrame:
     """(contact_id, sort_name) of contacts meeting the criteria joined by AND or OR.
 
-    `members` is group_members (group_id, contact_id); unset criteria are dropped. Deleted
-    contacts are left out unless include_deleted.
+    `members` is group_members (group_id, contact_id), and `tagged` holds the contact_id of those with
+    a wanted tag; unset criteria are dropped. Deleted contacts are left out unless include_deleted.
     """
     c = contact.select(F.col("id").alias("contact_id"), "sort_name", "contact_type", "is_deleted")
     tests = []
@@ -30,6 +31,9 @@ def contact_search(
         ).distinct()
         c = c.join(in_group, "contact_id", "left")
         tests.append(F.coalesce(F.col("_in_group"), F.lit(False)))
+    if tagged is not None:
+        c = c.join(tagged.select("contact_id", F.lit(True).alias("_tagged")).distinct(), "contact_id", "left")
+        tests.append(F.coalesce(F.col("_tagged"), F.lit(False)))
     if contact_type is not None:
         tests.append(F.coalesce(F.col("contact_type") == F.lit(contact_type), F.lit(False)))
     if tests:

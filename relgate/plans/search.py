@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relgate import DEFAULT_AS_OF
 from relgate.operators import groups as grp
@@ -19,9 +20,11 @@ def matches(
     group_id: int | None = 5,
     operator: str = "AND",
     include_deleted: bool = False,
+    tag_id: int | None = None,
 ) -> DataFrame:
+    tagged = t.contact_tag.filter(F.col("tag_id") == F.lit(tag_id)) if tag_id is not None else None
     members = grp.group_members(t.contact_group, t.group_contact, t.contact) if group_id is not None else None
-    return srch.contact_search(t.contact, members, contact_type, group_id, operator, include_deleted)
+    return srch.contact_search(t.contact, members, contact_type, group_id, operator, include_deleted, tagged)
 
 
 def contact_search(
@@ -31,9 +34,10 @@ def contact_search(
     group_id: int | None = 5,
     operator: str = "AND",
     include_deleted: bool = False,
+    tag_id: int | None = None,
 ) -> DataFrame:
-    """(contact_id, sort_name) of contacts matching type and group criteria."""
-    return matches(Tables(spark, path), contact_type, group_id, operator, include_deleted)
+    """(contact_id, sort_name) of contacts matching type, group and tag criteria."""
+    return matches(Tables(spark, path), contact_type, group_id, operator, include_deleted, tag_id)
 
 
 def component_search(spark: SparkSession, path: str) -> DataFrame:

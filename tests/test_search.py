@@ -38,3 +38,15 @@ def test_alphabet_index_ignores_case(spark):
 
     got = {r.initial: r.contacts for r in alphabet_index(contact).collect()}
     assert got == {"A": 2, "B": 1}
+
+
+def test_tags_are_a_search_criterion(spark, odd):
+    from relgate.plans import search as srch
+    from relgate.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    tagged = {r.contact_id for r in t.contact_tag.filter("tag_id = 3").collect()}
+    live = {r.id: r.contact_type for r in t.contact.filter("not is_deleted").collect()}
+    for operator, fits in (("AND", lambda a, b: a and b), ("OR", lambda a, b: a or b)):
+        found = [r.contact_id for r in srch.contact_search(spark, odd, "Household", None, operator, tag_id=3).collect()]
+        assert sorted(found) == sorted(c for c, kind in live.items() if fits(kind == "Household", c in tagged))
