@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relgate import DEFAULT_AS_OF
 from relgate.functions.predicates import VIEW
 from relgate.operators import access as acc
+from relgate.operators import access_conflicts as conflicts
 from relgate.operators import access_paths as paths
 from relgate.operators import graph
 from relgate.operators.contact_details import primary_rows, user_contacts, with_details
@@ -116,6 +117,18 @@ def access_decision(
     )
 
 
+def access_rule_conflicts(
+    spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, second_degree: bool = False
+) -> DataFrame:
+    """(user_id, contact_id, operation, granted_by): live contacts that a user finds in searches but may
+    not open ('search'), or may open but never finds ('record')."""
+    t = Tables(spark, path)
+    reach = cut_lineage(reach_sets(t, as_of, second_degree))
+    search = acc.acl_cache(t.principal, reach).join(graph.live_contact_ids(t.contact, "contact_id"), "contact_id", "left_semi")
+    record = conflicts.record_grants(t.principal, permissioned(t), t.contact, reach, second_degree)
+    return conflicts.rule_conflicts(search, record)
+
+
 def allow_list(spark: SparkSession, path: str) -> DataFrame:
     """(user_id, operation, contact_id): the candidates each user may act on, in bulk."""
     t = Tables(spark, path)

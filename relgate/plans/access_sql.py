@@ -99,14 +99,8 @@ cand AS (
 )
 """
 
-ACCESS_DECISION_SQL = (
-    "WITH "
-    + _ARCS
-    + ","
-    + _ALLOW
-    + ","
-    + _CAND
-    + """,
+# The ordered rules over the candidates (cand).
+_DECIDED = """,
 s_set AS (SELECT user_id, contact_id AS s FROM inherited UNION SELECT user_id, user_id FROM principal),
 act AS (SELECT * FROM relationship WHERE coalesce(is_active, false)),
 dec_arcs AS (
@@ -120,7 +114,8 @@ r6 AS (
   SELECT DISTINCT s.user_id, d.c AS contact_id, d.op AS operation
   FROM s_set s JOIN dec_arcs d ON d.s = s.s
 ),
-al AS (SELECT DISTINCT user_id, contact_id FROM hop1)
+al AS (SELECT DISTINCT user_id, contact_id FROM hop1),
+decided AS (
 SELECT k.user_id, k.contact_id, k.operation,
   CASE
     WHEN k.contact_id = k.user_id AND (
@@ -136,8 +131,11 @@ SELECT k.user_id, k.contact_id, k.operation,
   END AS allowed
 FROM cand k
 LEFT JOIN al ON al.user_id = k.user_id AND al.contact_id = k.contact_id
-LEFT JOIN r6 ON r6.user_id = k.user_id AND r6.contact_id = k.contact_id AND r6.operation = k.operation"""
+LEFT JOIN r6 ON r6.user_id = k.user_id AND r6.contact_id = k.contact_id AND r6.operation = k.operation
 )
+"""
+
+ACCESS_DECISION_SQL = "WITH " + _ARCS + "," + _ALLOW + "," + _CAND + _DECIDED + "SELECT * FROM decided"
 
 ALLOW_LIST_SQL = (
     "WITH "
@@ -426,3 +424,24 @@ lost AS (
 SELECT g.id AS relationship_id, count(l.r) AS lost_grants, count(DISTINCT l.user_id) AS lost_users
 FROM (SELECT DISTINCT id FROM gives) g LEFT JOIN lost l ON l.r = g.id GROUP BY ALL
 """
+
+# Every user meets every live contact, and both rules are asked.
+ACCESS_RULE_CONFLICTS_SQL = (
+    "WITH "
+    + _ARCS
+    + ","
+    + _ALLOW
+    + ","
+    + _CACHE
+    + """,
+cand AS (
+  SELECT o.user_id, c.id AS contact_id, c.is_deleted, o.operation, o.capabilities
+  FROM cache_ops o CROSS JOIN contact c WHERE NOT c.is_deleted
+)
+"""
+    + _DECIDED
+    + """
+SELECT d.user_id, d.contact_id, d.operation, CASE WHEN d.allowed THEN 'record' ELSE 'search' END AS granted_by
+FROM decided d LEFT JOIN cache USING (user_id, contact_id, operation)
+WHERE d.allowed <> (cache.user_id IS NOT NULL)"""
+)

@@ -150,3 +150,39 @@ SELECT r.id AS relationship_id, via.direction FROM relationship r JOIN via ON vi
 UNION ALL
 SELECT r.id, NULL FROM relationship r WHERE coalesce((SELECT len(inherit_via) FROM mt), 0) = 0
 """
+
+# All copies of every day, ranked day by day.
+INHERITED_MEMBERSHIP_CALENDAR_SQL = (
+    "WITH "
+    + _CARRY
+    + """,
+days AS (SELECT DATE '2026-01-15' + n::INT AS day FROM range(91) AS r(n)),
+copies AS (
+  SELECT t.day, o.id AS owner_membership_id, a.recipient AS contact_id, min(a.relationship_id) AS carrier_id,
+    any_value(o.max_related) AS max_related,
+    CASE WHEN bool_or(coalesce(c.is_deceased, false))
+      THEN (SELECT min(id) FROM membership_status WHERE name = 'Deceased') ELSE any_value(o.status_id) END AS status_id
+  FROM days t
+  JOIN arcs a ON coalesce(a.is_active, false) AND coalesce(a.start_date <= t.day, true) AND coalesce(a.end_date >= t.day, true)
+  JOIN owners o ON a.membership_type_id = o.membership_type_id AND a.giver = o.contact_id
+  JOIN contact c ON c.id = a.recipient
+  WHERE a.recipient <> o.contact_id
+  GROUP BY t.day, o.id, a.recipient
+),
+places AS (
+  SELECT k.*, coalesce(s.is_current_member, false) AS cur,
+    row_number() OVER (PARTITION BY k.day, k.owner_membership_id, coalesce(s.is_current_member, false)
+      ORDER BY k.carrier_id, k.contact_id) AS place
+  FROM copies k LEFT JOIN membership_status s ON s.id = k.status_id
+),
+held AS (
+  SELECT day, owner_membership_id, contact_id FROM places WHERE NOT cur OR max_related IS NULL OR place <= max_related
+)
+SELECT owner_membership_id, contact_id, day AS change_date, 'gained' AS change FROM held h
+WHERE day > DATE '2026-01-15' AND NOT EXISTS (SELECT 1 FROM held p
+  WHERE p.owner_membership_id = h.owner_membership_id AND p.contact_id = h.contact_id AND p.day = h.day - 1)
+UNION ALL
+SELECT owner_membership_id, contact_id, day + 1, 'lost' FROM held h
+WHERE day < DATE '2026-01-15' + 90 AND NOT EXISTS (SELECT 1 FROM held n
+  WHERE n.owner_membership_id = h.owner_membership_id AND n.contact_id = h.contact_id AND n.day = h.day + 1)"""
+)

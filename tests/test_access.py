@@ -20,6 +20,7 @@ CASES = [
     (access.access_calendar, access_sql.ACCESS_CALENDAR_SQL),
     (access.user_contact_export, access_sql.USER_CONTACT_EXPORT_SQL),
     (access.relationship_impact, access_sql.RELATIONSHIP_IMPACT_SQL),
+    (access.access_rule_conflicts, access_sql.ACCESS_RULE_CONFLICTS_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ JOBS = [
     access.relationship_allow_list, access.access_decision, access.allow_list, access.visible_membership_counts,
     access.acl_cache_refresh, access.acl_cache_filter, access.acl_cache_subquery_filter,
     access.permissioned_contacts, access.acl_grant_changes, access.strict_access_decision,
+    access.access_rule_conflicts,
     relationships.relationship_status, relationships.relationship_list, relationships.relationship_details,
     relationships.relationship_count, relationships.relationship_page,
     relationships.types_for_target, relationships.current_employer, relationships.orphan_references,
@@ -25,6 +26,7 @@ JOBS = [
     memberships.inheriting_relationships, memberships.inherit_memberships, memberships.cap_inherited,
     memberships.membership_inheritance_sync, memberships.revoke_inherited,
     memberships.inherited_membership_diff, memberships.expire_inherited, memberships.membership_cap_audit,
+    memberships.inherited_membership_calendar,
     maintenance.nightly_relationship_expiry, maintenance.clear_employer,
     maintenance.delete_dangling_relationships, maintenance.purge_deleted_contacts,
     search.contact_search, search.component_search, search.related_contact_search, search.alphabet_index,
