@@ -5,10 +5,14 @@ words. Equal windows have equal minimisers, and neighbouring windows mostly shar
 stretch of them travels as one packed string to the minimiser's bucket. There all windows of all
 strings are sorted, which brings equal ones together and gives the smallest doc_id of each.
 
-1. Each chunk of documents asks which of its minimisers other documents have too.
+1. Each chunk of documents asks which of its minimisers other documents have too, and how widely.
 2. It sends the packed strings of those alone, each distinct string once.
 3. The buckets sort the windows and return the repeated ones with their first document.
 4. Each chunk marks the words that such windows cover, and drops them.
+
+Where a widely shared passage ends, every document goes on with words of its own. The windows there
+all differ but have one minimiser, and their number grows with the copies. So the windows of a
+minimiser that many chunks have travel one by one, to buckets that the whole window chooses.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from relgate.llm import exchange, kernels
 
 WINDOW = 13
 MINIMISER = 6
+SPREAD_FROM = 16  # chunks that have a minimiser before its windows spread over all buckets
 
 STRINGS = "bucket int, chunk int, texts binary, words binary, first_doc binary, last_doc binary"
 REPEATS = "chunk int, windows binary, first_doc binary"
@@ -52,7 +57,7 @@ def _ask(docs: pa.Table, buckets: int, window: int, minimiser: int) -> pa.Table:
     return exchange.ask(docs["chunk"][0].as_py(), keys, several, buckets)
 
 
-def _send(docs: pa.Table, answers: pa.Table, buckets: int, window: int, minimiser: int) -> pa.Table:
+def _send(docs: pa.Table, answers: pa.Table, buckets: int, window: int, minimiser: int, spread_from: int) -> pa.Table:
     """The packed strings of all windows whose minimiser is shared, each distinct one once."""
     schema = pa.schema(
         [("bucket", pa.int32()), ("chunk", pa.int32()), *((n, pa.binary()) for n in ("texts", "words", "first_doc", "last_doc"))]
@@ -62,11 +67,13 @@ def _send(docs: pa.Table, answers: pa.Table, buckets: int, window: int, minimise
     found = _Windows(docs, window, minimiser)
     mixed = kernels.mix(found.minimisers)
     keys = np.unique(mixed)
-    shared = exchange.read_answer(keys, buckets, answers)
-    use = np.flatnonzero(shared[np.searchsorted(keys, mixed)]) if len(keys) else np.zeros(0, np.int64)
+    frequency = exchange.read_frequency(keys, buckets, answers)[np.searchsorted(keys, mixed)] if len(keys) else keys
+    use = np.flatnonzero(frequency)
     if not len(use):
         return schema.empty_table()
     at, key = found.at[use], mixed[use]
+    wide = frequency[use] > np.log2(spread_from)
+    key[wide] = kernels.mix(kernels.hash_windows(found.words, window)[at[wide]])
     # A string is a stretch of neighbouring windows with one minimiser; long ones are cut so
     # that texts which repeat one word do not make strings without bound.
     new = np.ones(len(at), dtype=bool)
@@ -167,7 +174,11 @@ def _remove(docs: pa.Table, repeats: pa.Table, window: int, minimiser: int, with
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = WINDOW, minimiser: int = MINIMISER, with_text: bool = True
+    docs: DataFrame,
+    window: int = WINDOW,
+    minimiser: int = MINIMISER,
+    with_text: bool = True,
+    spread_from: int = SPREAD_FROM,
 ) -> DataFrame:
     """Remove every word covered by a window of words that also starts in an earlier document.
 
@@ -175,16 +186,16 @@ def remove_repeated_windows(
     n_words, n_removed, kept_sha256 (of the kept words joined by one space) and kept_text (null
     unless with_text). Windows are judged on the input. A null text has no words; rows without a
     doc_id come after all others; rows with one doc_id never remove from each other; an empty
-    table gives an empty result.
+    table gives an empty result. spread_from moves work between tasks and never changes the result.
     """
     texts, chunks = exchange.in_chunks(docs)
     buckets = chunks
     asked = texts.groupBy("chunk").applyInArrow(lambda t: _ask(t, buckets, window, minimiser), exchange.KEYS)
-    shared = asked.groupBy("bucket").applyInArrow(exchange.answer, exchange.SHARED)
+    shared = asked.groupBy("bucket").applyInArrow(exchange.answer_frequency, exchange.SHARED)
     strings = (
         texts.groupBy("chunk")
         .cogroup(shared.groupBy("chunk"))
-        .applyInArrow(lambda t, s: _send(t, s, buckets, window, minimiser), STRINGS)
+        .applyInArrow(lambda t, s: _send(t, s, buckets, window, minimiser, spread_from), STRINGS)
     )
     repeats = strings.groupBy("bucket").applyInArrow(lambda s: _sort_windows(s, window), REPEATS)
     kept = (

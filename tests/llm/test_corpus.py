@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import functools
 import hashlib
 import os
 import random
@@ -13,6 +14,7 @@ import pytest
 
 from relgate.llm import (
     decontamination,
+    exchange,
     jaccard_join,
     license_scan,
     mixture,
@@ -73,10 +75,13 @@ def _first_documents(texts, width, name):
     return first
 
 
-def test_window_dedup_equals_brute_force(docs, texts):
+@pytest.mark.parametrize("chunk_bytes,spread_from", [(exchange.CHUNK_BYTES, window_dedup.SPREAD_FROM), (4000, 1), (4000, 4)])
+def test_window_dedup_equals_brute_force(docs, texts, monkeypatch, chunk_bytes, spread_from):
+    """Also with many chunks, where the windows of all or of the widely shared minimisers spread."""
+    monkeypatch.setattr(exchange, "in_chunks", functools.partial(exchange.in_chunks, chunk_bytes=chunk_bytes))
     words = {i: re.findall(WORD, t) for i, t in texts.items()}
     first = _first_documents(words, 13, tuple)
-    found = {r.doc_id: r for r in window_dedup.remove_repeated_windows(docs).collect()}
+    found = {r.doc_id: r for r in window_dedup.remove_repeated_windows(docs, spread_from=spread_from).collect()}
     assert set(found) == set(texts)
     for doc, units in words.items():
         gone = _keep(units, first, doc, 13, tuple)
