@@ -53,10 +53,10 @@ def test_request_stream_equals_batch(spark, sf001, scratch, newest_first):
     tag = "desc" if newest_first else "asc"
     folder = _split_copy(spark, sf001, f"{scratch}/req_stream_{tag}", "relationship_request", order, 3)
     state = f"{scratch}/req_state_{tag}"
-    got = rs.relationship_request_stream(spark, folder, state_dir=state)
+    got = rs.relationship_request_stream(spark, folder, state_dir=state, files_per_batch=1)
     want = request_jobs.apply_relationship_requests(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    again = rs.relationship_request_stream(spark, folder, state_dir=state)
+    again = rs.relationship_request_stream(spark, folder, state_dir=state, files_per_batch=1)
     assert again.count() == want.count()
     rejected = read_latest(spark, state, "relationship_request_rejected").select("request_id", "outcome")
     unwanted = want.filter("outcome not in ('created', 'updated')").select("request_id", "outcome")
@@ -80,3 +80,16 @@ def test_cache_stream_equals_cache_on_final_relationships(spark, sf001, scratch,
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     again = rs.acl_cache_stream(spark, folder, state_dir=state)
     assert again.exceptAll(want).count() == 0 and again.count() == got.count()
+
+
+def _batches(state_dir):
+    return len([f for f in os.listdir(f"{state_dir}/_checkpoint/commits") if f.isdigit()])
+
+
+def test_request_stream_takes_small_files_together(spark, sf001, scratch):
+    # A backlog of small files is one micro-batch, unless the caller asks for fewer files in each.
+    folder = _split_copy(spark, sf001, f"{scratch}/req_backlog", "relationship_request", F.col("request_id"), 4)
+    together = rs.relationship_request_stream(spark, folder, state_dir=f"{scratch}/req_together")
+    apart = rs.relationship_request_stream(spark, folder, state_dir=f"{scratch}/req_apart", files_per_batch=2)
+    assert (_batches(f"{scratch}/req_together"), _batches(f"{scratch}/req_apart")) == (1, 2)
+    assert sorted(together.collect()) == sorted(apart.collect())
