@@ -72,13 +72,13 @@ def test_cache_stream_equals_cache_on_final_relationships(spark, sf001, scratch,
     order = F.col("request_id").desc() if newest_first else F.col("request_id")
     folder = _split_copy(spark, sf001, f"{scratch}/cache_stream_{newest_first}", "relationship_request", order, 3)
     state = f"{scratch}/cache_state_{newest_first}"
-    got = rs.acl_cache_stream(spark, folder, state_dir=state)
+    got = rs.acl_cache_stream(spark, folder, state_dir=state, files_per_batch=1)
     t = Tables(spark, sf001)
     decided = req.outcomes(t.relationship_request, t.relationship, t.relationship_type, t.contact)
     rel = req.upsert_relationships(t.relationship, req.written_rows(decided, t.relationship_type))
     want = build_acl_cache(t.with_table("relationship", rel))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    again = rs.acl_cache_stream(spark, folder, state_dir=state)
+    again = rs.acl_cache_stream(spark, folder, state_dir=state, files_per_batch=1)
     assert again.exceptAll(want).count() == 0 and again.count() == got.count()
 
 
@@ -93,3 +93,9 @@ def test_request_stream_takes_small_files_together(spark, sf001, scratch):
     apart = rs.relationship_request_stream(spark, folder, state_dir=f"{scratch}/req_apart", files_per_batch=2)
     assert (_batches(f"{scratch}/req_together"), _batches(f"{scratch}/req_apart")) == (1, 2)
     assert sorted(together.collect()) == sorted(apart.collect())
+
+
+def test_cache_stream_takes_small_files_together(spark, sf001, scratch):
+    folder = _split_copy(spark, sf001, f"{scratch}/cache_backlog", "relationship_request", F.col("request_id"), 3)
+    rs.acl_cache_stream(spark, folder, state_dir=f"{scratch}/cache_together")
+    assert _batches(f"{scratch}/cache_together") == 1
