@@ -19,7 +19,7 @@ STATE_KEY = ["contact_id", "group_id"]
 COUNT_KEY = ["group_id", "day", "status"]
 
 
-def log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_table(spark, path, "subscription_history", files_per_batch)
 
 
@@ -67,13 +67,15 @@ def deciding_rows(log: DataFrame) -> DataFrame:
     ).select(*STATE_KEY, F.col("_d.status").alias("status"), F.col("_d.date").alias("changed_at"))
 
 
-def group_state_from_history(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+def group_state_from_history(
+    spark: SparkSession, path: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """(contact_id, group_id, status, changed_at): each contact's current status per group.
 
     Pairs whose deciding status is Deleted stay in the change log and are left out here.
     """
     state_dir = state_dir or scratch_path(spark, "group_state")
-    _run(deciding_rows(log_stream(spark, path)), state_dir, "group_state")
+    _run(deciding_rows(log_stream(spark, path, files_per_batch)), state_dir, "group_state")
     return current_group_state(spark, state_dir)
 
 
@@ -101,7 +103,7 @@ def daily_subscription_counts(spark: SparkSession, path: str, state_dir: str | N
     counted on its own day however late it arrives, since no watermark drops anything.
     """
     state_dir = state_dir or scratch_path(spark, "daily_counts")
-    _run(daily_counts(log_stream(spark, path)), state_dir, "daily_counts")
+    _run(daily_counts(log_stream(spark, path, 1)), state_dir, "daily_counts")
     return latest_per_key(
         spark, state_dir, "daily_counts", COUNT_KEY, "group_id bigint, day date, status string, changes bigint"
     ).select(*COUNT_KEY, "changes")

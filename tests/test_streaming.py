@@ -37,8 +37,8 @@ def test_group_state_independent_of_arrival_and_restart(spark, odd, scratch):
     # Newest dates arrive first, over several micro-batches, with a restart in between.
     folder = _split_copy(spark, odd, f"{scratch}/late_log", "subscription_history", F.col("date").desc(), 5)
     state = f"{scratch}/late_state"
-    first = subs.group_state_from_history(spark, folder, state_dir=state)
-    again = subs.group_state_from_history(spark, folder, state_dir=state)
+    first = subs.group_state_from_history(spark, folder, state_dir=state, files_per_batch=1)
+    again = subs.group_state_from_history(spark, folder, state_dir=state, files_per_batch=1)
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     assert_same(again, sql.GROUP_STATE_FROM_HISTORY_SQL, odd)
     counts = subs.daily_subscription_counts(spark, folder, state_dir=f"{scratch}/late_counts")
@@ -99,3 +99,10 @@ def test_cache_stream_takes_small_files_together(spark, sf001, scratch):
     folder = _split_copy(spark, sf001, f"{scratch}/cache_backlog", "relationship_request", F.col("request_id"), 3)
     rs.acl_cache_stream(spark, folder, state_dir=f"{scratch}/cache_together")
     assert _batches(f"{scratch}/cache_together") == 1
+
+
+def test_group_state_takes_small_files_together(spark, odd, scratch):
+    folder = _split_copy(spark, odd, f"{scratch}/log_backlog", "subscription_history", F.col("id"), 4)
+    state = subs.group_state_from_history(spark, folder, state_dir=f"{scratch}/state_together")
+    assert _batches(f"{scratch}/state_together") == 1
+    assert_same(state, sql.GROUP_STATE_FROM_HISTORY_SQL, odd)
