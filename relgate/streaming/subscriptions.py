@@ -96,14 +96,16 @@ def daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_subscription_counts(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+def daily_subscription_counts(
+    spark: SparkSession, path: str, state_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """(group_id, day, status, changes) from the subscription log as a stream.
 
     Repeated deliveries are removed by id in the stream's deduplication state; a late row is
     counted on its own day however late it arrives, since no watermark drops anything.
     """
     state_dir = state_dir or scratch_path(spark, "daily_counts")
-    _run(daily_counts(log_stream(spark, path, 1)), state_dir, "daily_counts")
+    _run(daily_counts(log_stream(spark, path, files_per_batch)), state_dir, "daily_counts")
     return latest_per_key(
         spark, state_dir, "daily_counts", COUNT_KEY, "group_id bigint, day date, status string, changes bigint"
     ).select(*COUNT_KEY, "changes")

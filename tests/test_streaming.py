@@ -41,7 +41,7 @@ def test_group_state_independent_of_arrival_and_restart(spark, odd, scratch):
     again = subs.group_state_from_history(spark, folder, state_dir=state, files_per_batch=1)
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     assert_same(again, sql.GROUP_STATE_FROM_HISTORY_SQL, odd)
-    counts = subs.daily_subscription_counts(spark, folder, state_dir=f"{scratch}/late_counts")
+    counts = subs.daily_subscription_counts(spark, folder, state_dir=f"{scratch}/late_counts", files_per_batch=1)
     assert_same(counts, sql.DAILY_SUBSCRIPTION_COUNTS_SQL, odd)
 
 
@@ -106,3 +106,10 @@ def test_group_state_takes_small_files_together(spark, odd, scratch):
     state = subs.group_state_from_history(spark, folder, state_dir=f"{scratch}/state_together")
     assert _batches(f"{scratch}/state_together") == 1
     assert_same(state, sql.GROUP_STATE_FROM_HISTORY_SQL, odd)
+
+
+def test_daily_counts_take_small_files_together(spark, odd, scratch):
+    folder = _split_copy(spark, odd, f"{scratch}/counts_backlog", "subscription_history", F.col("id"), 4)
+    counts = subs.daily_subscription_counts(spark, folder, state_dir=f"{scratch}/counts_together")
+    assert _batches(f"{scratch}/counts_together") == 1
+    assert_same(counts, sql.DAILY_SUBSCRIPTION_COUNTS_SQL, odd)
