@@ -1,5 +1,6 @@
 import pytest
 
+from relgate.operators import access, graph
 from relgate.operators import relationships as rel
 from relgate.plans import relationships as jobs
 from relgate.plans import relationships_sql as sql
@@ -101,3 +102,25 @@ def test_taking_a_suggestion_makes_a_relationship_valid(spark, odd):
     types = {r.id: r for r in t.relationship_type.collect()}
     assert all(types[r.relationship_type_id][f"contact_sub_type_{r.direction[0]}"] for r in narrow.collect())
     assert narrow.count() < found.count()
+
+
+def test_relationship_tab_of_users_around_a_hub(spark):
+    # Users 1 to 60 are all related to contact 100; every third relationship lets its user view it.
+    users = range(1, 61)
+    flags = "is_permission_a_b boolean, is_permission_b_a boolean, is_permission_a_b_v boolean, is_permission_b_a_v boolean"
+    relationship = spark.createDataFrame(
+        [(u, u, 100, 1, None, None, True, False, False, u % 3 == 0, False) for u in users],
+        f"id bigint, contact_id_a bigint, contact_id_b bigint, relationship_type_id bigint, start_date date, end_date date, is_active boolean, {flags}",
+    )
+    contact = spark.createDataFrame([(c, False) for c in [*users, 100]], "id bigint, is_deleted boolean")
+    principal = spark.createDataFrame([(u, ["view assigned contacts"]) for u in users], "user_id bigint, capabilities array<string>")
+    types = spark.createDataFrame([(1, "Works with", "Works with", "with", "of")], "id bigint, name_a_b string, name_b_a string, label_a_b string, label_b_a string")
+    reach = spark.createDataFrame([(u, 100) for u in users if u % 3 == 0], "user_id bigint, contact_id bigint")
+    met = graph.lighter_ends(
+        reach.selectExpr("user_id u", "contact_id s").unionByName(principal.selectExpr("user_id u", "user_id s")),
+        access.decision_arcs(relationship), principal.selectExpr("user_id u", "100L c", "'View' op"), 16,
+    )
+    assert met.filter("_by_pairs").count() == 0
+    own = rel.own_current_relationships(principal, relationship, types, contact, "2026-01-15")
+    tab = rel.relationship_tab(own, access.access_decision(principal, relationship, contact, reach))
+    assert sorted(map(tuple, tab.collect())) == [(u, u, 100, "with", False, 1) for u in users if u % 3 == 0]
