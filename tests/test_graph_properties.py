@@ -6,6 +6,7 @@ import random
 import pytest
 
 from relgate.operators import graph
+from relgate.operators.common import not_in
 
 AS_OF = dt.date(2026, 1, 15)
 REL_SCHEMA = (
@@ -102,3 +103,15 @@ def test_two_paths_to_a_hub_are_not_expanded(spark):
     assert from_pairs + from_left == left.count()
     got = {r.u for r in graph.pairs_joined_by_two_path(left, arcs, pairs).collect()}
     assert got == {2, *range(1, n + 1, 2)}
+
+
+def test_few_new_pairs_are_looked_up_without_moving_the_known_ones(spark):
+    new = spark.createDataFrame([(1, 2), (1, 3)], "u long, c long")
+    known = spark.createDataFrame([(1, c) for c in range(1000) if c != 3], "u long, c long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = not_in(new, known, ["u", "c"])
+        assert "BroadcastHashJoin [u" in got._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in got.collect()] == [(1, 3)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
