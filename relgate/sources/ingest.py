@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relgate.operators.graph import missing_contacts
 from relgate.session import scratch_path
 from relgate.sources.schemas import RELATIONSHIP_COLUMNS, SCHEMAS
-from relgate.sources.snapshots import write_snapshots
+from relgate.sources.snapshots import read_snapshot, write_snapshots
 
 VIEW_FLAGS = ("is_permission_a_b_v", "is_permission_b_a_v")
 
@@ -28,10 +29,10 @@ def read_relationship_export(spark: SparkSession, files: str) -> DataFrame:
 
 def split_references(relationship: DataFrame, contact: DataFrame, relationship_type: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): rejected rows name their failing columns in failed_columns."""
-    ids = contact.select(F.col("id").alias("_cid"))
+    missing = missing_contacts(relationship, contact)
     checked = (
-        relationship.join(ids.select(F.col("_cid").alias("contact_id_a"), F.lit(True).alias("_a")), "contact_id_a", "left")
-        .join(ids.select(F.col("_cid").alias("contact_id_b"), F.lit(True).alias("_b")), "contact_id_b", "left")
+        relationship.join(missing.select(F.col("id").alias("contact_id_a"), F.lit(True).alias("_no_a")), "contact_id_a", "left")
+        .join(missing.select(F.col("id").alias("contact_id_b"), F.lit(True).alias("_no_b")), "contact_id_b", "left")
         .join(
             relationship_type.select(F.col("id").alias("relationship_type_id"), F.lit(True).alias("_t")),
             "relationship_type_id",
@@ -40,13 +41,13 @@ def split_references(relationship: DataFrame, contact: DataFrame, relationship_t
     )
     failed = F.filter(
         F.array(
-            F.when(F.col("_a").isNull(), F.lit("contact_id_a")),
-            F.when(F.col("_b").isNull(), F.lit("contact_id_b")),
+            F.when(F.col("contact_id_a").isNull() | F.col("_no_a").isNotNull(), F.lit("contact_id_a")),
+            F.when(F.col("contact_id_b").isNull() | F.col("_no_b").isNotNull(), F.lit("contact_id_b")),
             F.when(F.col("_t").isNull(), F.lit("relationship_type_id")),
         ),
         lambda c: c.isNotNull(),
     )
-    checked = checked.withColumn("failed_columns", failed).drop("_a", "_b", "_t")
+    checked = checked.withColumn("failed_columns", failed).drop("_no_a", "_no_b", "_t")
     accepted = checked.filter(F.size("failed_columns") == 0).select(*relationship.columns)
     rejected = checked.filter(F.size("failed_columns") > 0).select(*relationship.columns, "failed_columns")
     return accepted, rejected
@@ -66,5 +67,5 @@ def relationship_ingest(
     rel = read_relationship_export(spark, files)
     accepted, rejected = split_references(rel, read_table(spark, path, "contact"), read_table(spark, path, "relationship_type"))
     out_dir = out_dir or scratch_path(spark, "snapshots")
-    write_snapshots({"relationship": accepted, "relationship_rejected": rejected}, out_dir)
-    return accepted.select(*RELATIONSHIP_COLUMNS)
+    version = write_snapshots({"relationship": accepted, "relationship_rejected": rejected}, out_dir)
+    return read_snapshot(spark, out_dir, "relationship", version).select(*RELATIONSHIP_COLUMNS)
