@@ -85,15 +85,22 @@ def relationship_page_sorted(
         passing = mem.inheriting_relationships(t.relationship, t.membership_type, membership_type_id)
         chosen = chosen.join(passing.select(F.col("relationship_id").alias("id")), "id", "left_semi")
     listing = rel.relationship_list(chosen, t.relationship_type, t.contact, as_of, status, ("start_date", "end_date"))
+    listing = listing.withColumnRenamed("label", "relation")
+    # Positions are found on the narrowest rows that have the sort column.
+    by_own_column = sort in listing.columns
+    if by_own_column:
+        listing = rel.sorted_pages(listing, sort, direction, size)
     listing = with_details(
-        listing.withColumnRenamed("label", "relation"),
+        listing,
         "counterpart_id",
         t.contact.select(F.col("id").alias("contact_id"), "sort_name"),
         primary_rows(t.address, city="city", state="state_province"),
         primary_rows(t.email, email="email"),
         primary_rows(t.phone, phone="phone"),
     )
-    return rel.sorted_pages(listing, sort, direction, size).select(
+    if not by_own_column:
+        listing = rel.sorted_pages(listing, sort, direction, size)
+    return listing.select(
         "contact_id", "relationship_id", "page", "position", "total", "counterpart_id", "relation", "sort_name",
         "start_date", "end_date", "city", "state", "email", "phone",
     )

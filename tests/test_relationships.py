@@ -4,6 +4,8 @@ from relgate.operators import access, graph
 from relgate.operators import relationships as rel
 from relgate.plans import relationships as jobs
 from relgate.plans import relationships_sql as sql
+from relgate.sources.ingest import split_references
+from relgate.sources.tables import Tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -124,3 +126,22 @@ def test_relationship_tab_of_users_around_a_hub(spark):
     own = rel.own_current_relationships(principal, relationship, types, contact, "2026-01-15")
     tab = rel.relationship_tab(own, access.access_decision(principal, relationship, contact, reach))
     assert sorted(map(tuple, tab.collect())) == [(u, u, 100, "with", False, 1) for u in users if u % 3 == 0]
+
+
+def test_a_list_sorted_by_its_own_column_is_numbered_before_details_are_added(spark, sf001, monkeypatch):
+    seen = []
+    add = jobs.with_details
+    monkeypatch.setattr(jobs, "with_details", lambda rows, *rest: seen.append(rows.columns) or add(rows, *rest))
+    jobs.relationship_page_sorted(spark, sf001, "end_date")
+    jobs.relationship_page_sorted(spark, sf001, "city")
+    assert ["position" in columns for columns in seen] == [True, False]
+
+
+def test_broken_references_are_found_without_moving_relationships(spark, odd):
+    t = Tables(spark, odd)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        accepted, _ = split_references(t.relationship, t.contact, t.relationship_type)
+        assert "Exchange hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
