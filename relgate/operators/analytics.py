@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relgate.operators.common import materialized
 from relgate.operators.graph import relay_arcs
 from relgate.session import cut_lineage
 
@@ -34,39 +35,33 @@ def approx_transitive_reach(
     without materializing it.
 
     Every live contact carries a HyperLogLog sketch of the contacts it reaches; each round a
-    contact's sketch becomes the union of its arc targets and the sketches of targets that
-    relay, until no estimate changes. Only contacts with an arc into a contact whose sketch
-    changed in the previous round are recomputed. A user's estimate is the union over its own arcs. Memory
+    contact's sketch takes in the sketches of the targets that changed in the previous round,
+    until no estimate changes. Sketches only grow, so a round stores those that changed, and the
+    union of all that were stored for a contact is its current one. A user's estimate is the union over its own arcs. Memory
     per contact is bounded by the sketch size (2^lg_k registers), whatever the reach; with
     lg_k = 14 the relative standard error is about 0.8%.
     """
     relay = cut_lineage(relay_arcs(arcs, contact))
     relay_sources = relay.select(F.col("src").alias("dst")).distinct()
-    base = cut_lineage(relay.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("sk")))
-    sketches = cut_lineage(base.select("src", "sk", F.hll_sketch_estimate("sk").alias("est")))
-    changed = sketches.select(F.col("src").alias("dst"))
-    for _ in range(max_rounds):
+    base = relay.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("sk"))
+    sketches = moved = cut_lineage(base.select("src", "sk", F.hll_sketch_estimate("sk").alias("est"), F.lit(0).alias("round")))
+    for round_ in range(1, max_rounds + 1):
         # Only contacts with an arc into a contact whose sketch changed can change.
-        affected = relay.join(changed, "dst", "left_semi").select("src").distinct()
-        fed = relay.join(affected, "src", "left_semi").join(
-            sketches.select(F.col("src").alias("dst"), F.col("sk").alias("child")), "dst"
-        )
+        grew = materialized(moved.select(F.col("src").alias("dst")))
+        affected = materialized(relay.join(grew, "dst", "left_semi").select("src").distinct())
+        fed = relay.join(moved.select(F.col("src").alias("dst"), F.col("sk").alias("child")), "dst")
+        own = sketches.join(affected, "src", "left_semi")
         grown = (
-            fed.select("src", "child")
-            .unionByName(base.join(affected, "src", "left_semi").select("src", F.col("sk").alias("child")))
+            fed.select("src", "child", F.lit(None).cast("double").alias("est"), F.lit(-1).alias("round"))
+            .unionByName(own.select("src", F.col("sk").alias("child"), "est", "round"))
             .groupBy("src")
-            .agg(F.hll_union_agg("child", True).alias("sk"))
-            .select("src", "sk", F.hll_sketch_estimate("sk").alias("est"))
-        )
-        moved = cut_lineage(
-            grown.join(sketches.select("src", F.col("est").alias("_old")), "src")
-            .filter(F.col("est") != F.col("_old"))
-            .drop("_old")
+            .agg(F.hll_union_agg("child", True).alias("sk"), F.max_by("est", "round").alias("_old"))
+            .select("src", "sk", F.hll_sketch_estimate("sk").alias("est"), F.lit(round_).alias("round"), "_old")
         )
+        moved = cut_lineage(grown.filter(F.col("est") != F.col("_old")).drop("_old"))
         if moved.isEmpty():
             break
-        sketches = cut_lineage(sketches.join(moved.select("src"), "src", "left_anti").unionByName(moved))
-        changed = moved.select(F.col("src").alias("dst"))
+        sketches = sketches.unionByName(moved)
     else:
         raise RuntimeError(f"reach sketches did not converge in {max_rounds} rounds")
 

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from relgate.operators import analytics as operators
 from relgate.plans import analytics as jobs
 from relgate.plans import analytics_sql as sql
 from relgate.plans.access_sql import INHERITED_ACCESS_SQL, TRANSITIVE_ACCESS_SQL
@@ -49,3 +51,15 @@ def test_quantiles_are_members_with_close_rank(spark, odd):
         lo = sum(1 for s in sizes if s < row.reach_size) / total
         hi = sum(1 for s in sizes if s <= row.reach_size) / total
         assert lo - 0.01 <= row.q <= hi + 0.01, (row.q, lo, hi)
+
+
+def test_sketches_are_stored_again_only_when_they_grow(spark, monkeypatch):
+    stored = []
+    cut = operators.cut_lineage
+    monkeypatch.setattr(operators, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    arcs = spark.createDataFrame([(i, i + 1) for i in range(1, 9)], "src long, dst long")
+    contact = spark.range(1, 10).withColumn("is_deleted", F.lit(False))
+    got = operators.approx_transitive_reach(spark.createDataFrame([(1,)], "user_id long"), arcs, contact)
+    assert round(got.first().estimated_reach) == 8
+    # A chain of 8 arcs: 8 sketches at first, then 7, 6, ... grow.
+    assert [df.count() for df in stored] == [8, 8, 7, 6, 5, 4, 3, 2, 1, 0]
