@@ -297,17 +297,26 @@ def _spans(found: _Segments, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray,
 def _remove(docs: pa.Table, repeats: pa.Table, window: int, anchor: int, with_text: bool) -> pa.Table:
     found = _Segments(docs, window, anchor)
     own, start, length, first = _spans(found, repeats)
-    late = first < found.docs[own]
-    size = len(found.data)
-    change = np.bincount(start[late], minlength=size + 1) - np.bincount((start + length)[late], minlength=size + 1)
-    gone = np.cumsum(change[:size]) > 0
-    heads = gone.copy()
-    heads[1:] &= ~gone[:-1]
-    begins = found.offsets[:-1]
-    begins = begins[begins < size]
-    heads[begins] = gone[begins]
-    total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[found.offsets])
-    removed = total(gone)
+    late = np.flatnonzero(first < found.docs[own])
+    late = late[np.argsort(start[late])]
+    start, end = start[late], (start + length)[late]
+    gone = np.zeros(len(found.data), bool)
+    removed, runs = np.zeros((2, len(found.offsets) - 1), np.int64)
+    # Counts take eight times the memory of the bytes, so only some documents are counted at a time.
+    for a, z in _slices(found.offsets):
+        origin, stop = found.offsets[a], found.offsets[z]
+        size = stop - origin
+        use = slice(*np.searchsorted(start, [origin, stop]))
+        change = np.bincount(start[use] - origin, minlength=size + 1) - np.bincount(end[use] - origin, minlength=size + 1)
+        part = gone[origin:stop]
+        part[:] = np.cumsum(change[:size]) > 0
+        heads = part.copy()
+        heads[1:] &= ~part[:-1]
+        begins = found.offsets[a:z] - origin
+        begins = begins[begins < size]
+        heads[begins] = part[begins]
+        for total, flags in ((removed, part), (runs, heads)):
+            total[a:z] = np.diff(np.concatenate([[0], np.cumsum(flags)])[found.offsets[a : z + 1] - origin])
     kept = found.data[~gone]
     cuts = found.offsets - np.concatenate([[0], np.cumsum(removed)])
     parts = [kept[a:z] for a, z in zip(cuts[:-1], cuts[1:])]
@@ -316,7 +325,7 @@ def _remove(docs: pa.Table, repeats: pa.Table, window: int, anchor: int, with_te
             "doc_id": docs["doc_id"],
             "n_bytes": np.diff(found.offsets),
             "n_removed": removed,
-            "n_spans": total(heads),
+            "n_spans": runs,
             "kept_sha256": [hashlib.sha256(p).hexdigest() for p in parts],
             "kept": pa.array([p.tobytes() if with_text else None for p in parts], pa.binary()),
         }

@@ -8,8 +8,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from relgate.llm import (
@@ -288,3 +290,16 @@ def test_empty_tables_and_missing_ids(docs, run):
     assert run(docs.limit(0)).count() == 0
     odd = docs.filter("doc_id < 9").selectExpr("cast(null as bigint) as doc_id", "text", "lang", "source", "chunk", "bucket")
     run(odd.unionByName(odd)).collect()
+
+
+def test_removal_needs_little_more_memory_than_a_chunk():
+    texts = [f"{i:07d} " * 500 for i in range(1000)]  # made up for the test
+    docs = pa.table({"doc_id": range(1000), "text": texts})
+    repeats = substring_repeats._schema(substring_repeats.REPEATS).empty_table()
+    tracemalloc.start()
+    try:
+        kept = substring_repeats._remove(docs, repeats, 50, 20, False)
+        assert tracemalloc.get_traced_memory()[1] < 15 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+    assert kept["n_bytes"].to_pylist() == [4000] * 1000 and not any(kept["n_removed"].to_pylist())
