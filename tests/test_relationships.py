@@ -1,11 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from relgate.operators import access, graph
 from relgate.operators import relationships as rel
 from relgate.plans import relationships as jobs
 from relgate.plans import relationships_sql as sql
 from relgate.sources.ingest import split_references
-from relgate.sources.tables import Tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -137,11 +137,14 @@ def test_a_list_sorted_by_its_own_column_is_numbered_before_details_are_added(sp
     assert ["position" in columns for columns in seen] == [True, False]
 
 
-def test_broken_references_are_found_without_moving_relationships(spark, odd):
-    t = Tables(spark, odd)
+def test_broken_references_are_found_without_moving_relationships(spark):
+    relationship = spark.createDataFrame([(1, 10, 11, 1), (2, 10, 99, 1)], "id long, contact_id_a long, contact_id_b long, relationship_type_id long")
+    contact = spark.createDataFrame([(10,), (11,)], "id long")
+    types = spark.createDataFrame([(1,)], "id long")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        accepted, _ = split_references(t.relationship, t.contact, t.relationship_type)
+        accepted, rejected = split_references(relationship, contact, F.broadcast(types))
+        assert [(r.id, r.failed_columns) for r in rejected.collect()] == [(2, ["contact_id_b"])]
         assert "Exchange hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
