@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgate.functions.predicates import ended, is_true, not_ended
-from relgate.operators.common import number_within
+from relgate.operators.common import joined_evenly, number_within
 from relgate.operators.graph import live_contact_ids
 
 STATUSES = ("ALL", "CURRENT", "PAST", "DISABLED", "INACTIVE")
@@ -159,7 +159,8 @@ def relationship_count(relationship: DataFrame, contact: DataFrame, as_of, statu
                 F.struct(F.col("contact_id_b").alias("contact_id"), F.col("contact_id_a").alias("other"), F.lit("b").alias("side")),
             )
         ),
-    ).join(live_contact_ids(contact, "other"), "other", "left_semi")
+    )
+    sides = joined_evenly(sides, "other", (live_contact_ids(contact, "other"), "left_semi"))
     # Relationship ids are unique, so each (id, side) row is counted once without a distinct.
     return sides.groupBy("contact_id").agg(F.count(F.lit(1)).alias("relationship_count"))
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from relgate.operators import access, graph
 from relgate.operators import relationships as rel
+from relgate.operators.common import joined_evenly
 from relgate.plans import relationships as jobs
 from relgate.plans import relationships_sql as sql
 from relgate.sources.ingest import split_references
@@ -148,3 +149,22 @@ def test_broken_references_are_found_without_moving_relationships(spark):
         assert "Exchange hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_of_a_frequent_value_are_dealt_to_many_tasks(spark):
+    # 900 of 1,000 rows share one contact; one row has none.
+    other = F.when(F.col("id") < 900, F.lit(7)).when(F.col("id") < 999, F.col("id"))
+    rows = spark.range(1000).select("id", other.alias("other"))
+    live = spark.createDataFrame([(7, "x"), (950, "y")], "other long, name string")
+    joins = [(live.select("other"), "left_semi"), (live, "left")]
+    for tables in (joins, joins[1:]):
+        even = joined_evenly(rows, "other", *tables, small_rows=100)
+        plain = joined_evenly(rows, "other", *tables)
+        assert even.count() == plain.count() == (901 if len(tables) == 2 else 1000)
+        assert even.select("id", "other", "name").exceptAll(plain.select("id", "other", "name")).isEmpty()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        largest = even.withColumn("task", F.spark_partition_id()).groupBy("task").count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert largest < 300
