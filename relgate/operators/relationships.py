@@ -44,12 +44,14 @@ def relationship_list(
     as_of,
     status: str = "ALL",
     extra: tuple[str, ...] = (),
+    people: DataFrame | None = None,
 ) -> DataFrame:
     """Each relationship seen from both ends, with the counterpart and the label of that side.
 
     A self-loop is listed once, with the b->a label and direction a_b. Rows whose counterpart
     is missing or deleted are dropped; the focal contact's own state is not checked. `extra` names
-    further relationship columns to return.
+    further relationship columns to return; `people` (counterpart_id and more) adds its columns for
+    the counterpart.
     """
     rel = relationship.filter(status_flags(as_of)[status]).select(
         "id", "contact_id_a", "contact_id_b", "relationship_type_id", *extra
@@ -81,18 +83,18 @@ def relationship_list(
             )
         ),
     )
-    return (
-        sides.filter("_keep")
-        .join(live_contact_ids(contact, "counterpart_id"), "counterpart_id", "left_semi")
-        .select(
-            "contact_id",
-            F.col("id").alias("relationship_id"),
-            "counterpart_id",
-            "relationship_type_id",
-            "label",
-            "direction",
-            *extra,
-        )
+    tables = [(live_contact_ids(contact, "counterpart_id"), "left_semi")]
+    if people is not None:
+        tables.append((people, "left"))
+    return joined_evenly(sides.filter("_keep").drop("_keep"), "counterpart_id", *tables).select(
+        "contact_id",
+        F.col("id").alias("relationship_id"),
+        "counterpart_id",
+        "relationship_type_id",
+        "label",
+        "direction",
+        *extra,
+        *([c for c in people.columns if c != "counterpart_id"] if people is not None else []),
     )
 
 
@@ -165,20 +167,24 @@ def relationship_count(relationship: DataFrame, contact: DataFrame, as_of, statu
     return sides.groupBy("contact_id").agg(F.count(F.lit(1)).alias("relationship_count"))
 
 
+def folded_names(contact: DataFrame) -> DataFrame:
+    """(counterpart_id, _name): sort names without case, by which pages are ordered."""
+    return contact.select(F.col("id").alias("counterpart_id"), F.lower("sort_name").alias("_name"))
+
+
 def relationship_page(
     listing: DataFrame,
-    contact: DataFrame,
     page: int = 1,
     size: int = 25,
     sort: list[tuple[str, bool]] | None = None,
 ) -> DataFrame:
-    """(contact_id, relationship_id, position) on one page of every contact's listing.
+    """(contact_id, relationship_id, position) on one page of every contact's listing, which has the
+    counterparts' folded_names.
 
     Ordered by type id, counterpart sort name without case, then relationship id. The filter on
     the row number lets Spark keep only the first page*size rows per contact before the
     shuffle, so a contact with very many relationships never lands whole in one task.
     """
-    names = contact.select(F.col("id").alias("counterpart_id"), F.lower("sort_name").alias("_name"))
     if sort:
         # A caller-chosen order (column, ascending) over listing columns or "sort_name";
         # relationship id breaks ties so positions are stable.
@@ -192,7 +198,7 @@ def relationship_page(
         w = Window.partitionBy("contact_id").orderBy(
             "relationship_type_id", F.col("_name").asc_nulls_first(), "relationship_id"
         )
-    ranked = listing.join(names, "counterpart_id", "left").withColumn("position", F.row_number().over(w))
+    ranked = listing.withColumn("position", F.row_number().over(w))
     return ranked.filter(F.col("position") <= F.lit(page * size)).filter(
         F.col("position") > F.lit((page - 1) * size)
     ).select("contact_id", "relationship_id", "position")

@@ -60,8 +60,8 @@ def relationship_page(
     """(contact_id, relationship_id, position) of one page of every contact's listing, in the
     listing order or a caller-chosen sort such as [("sort_name", False)]."""
     t = Tables(spark, path)
-    listing = rel.relationship_list(t.relationship, t.relationship_type, t.contact, as_of, status)
-    return rel.relationship_page(listing, t.contact, page, size, sort)
+    listing = rel.relationship_list(t.relationship, t.relationship_type, t.contact, as_of, status, people=rel.folded_names(t.contact))
+    return rel.relationship_page(listing, page, size, sort)
 
 
 def relationship_page_sorted(
