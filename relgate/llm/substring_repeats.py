@@ -275,48 +275,53 @@ def _repeats(segments: pa.Table, window: int, anchor: int, everything: bool) ->
     return pa.Table.from_pylist(rows, _schema(REPEATS))
 
 
-def _spans(found: _Segments, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All occurrences of repeats in a chunk: segment, start, length and first document."""
-    empty = np.zeros(0, np.int64)
+def _spans(found: _Segments, repeats: pa.Table):
+    """Occurrences of repeats in a chunk: segment, start, length and first document.
+
+    A repeat occurs once for each copy of its segment, so they come in parts of about SLICE.
+    """
     if not repeats.num_rows or not len(found.keys):
-        return empty, empty, empty, empty
+        return
     segment = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in repeats["segment"]])
-    span = np.concatenate([np.frombuffer(x.as_buffer(), np.uint16) for x in repeats["span"]]).astype(np.int64)
+    span = np.concatenate([np.frombuffer(x.as_buffer(), np.uint16) for x in repeats["span"]])
     first = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in repeats["first_doc"]])
     order = np.argsort(segment, kind="stable")
     segment, span, first = segment[order], span[order], first[order]
     name = found.names()
     begin = np.searchsorted(segment, name)
     held = np.flatnonzero(segment[np.minimum(begin, len(segment) - 1)] == name)
-    begin, end = begin[held], np.searchsorted(segment, name[held], "right")
-    own = np.repeat(held, end - begin)
-    pick = kernels.ragged(begin, end - begin)
-    return own, found.starts[own] + (span[pick] >> 8), span[pick] & 255, first[pick]
+    begin = begin[held]
+    count = np.searchsorted(segment, name[held], "right") - begin
+    for a, z in _slices(np.concatenate([[0], np.cumsum(count)])):
+        own = np.repeat(held[a:z], count[a:z])
+        pick = kernels.ragged(begin[a:z], count[a:z])
+        part = span[pick].astype(np.int64)
+        yield own, found.starts[own] + (part >> 8), part & 255, first[pick]
+
+
+def _joined(start: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges in order, those of one row that overlap or touch joined into one."""
+    order = np.argsort(start, kind="stable")
+    start, end, row = start[order], np.maximum.accumulate(end[order]), row[order]
+    new = np.ones(len(start), bool)
+    new[1:] = (start[1:] > end[:-1]) | (row[1:] != row[:-1])
+    return start[new], end[np.append(new[1:], True)[: len(new)]], row[new]
 
 
 def _remove(docs: pa.Table, repeats: pa.Table, window: int, anchor: int, with_text: bool) -> pa.Table:
     found = _Segments(docs, window, anchor)
-    own, start, length, first = _spans(found, repeats)
-    late = np.flatnonzero(first < found.docs[own])
-    late = late[np.argsort(start[late])]
-    start, end = start[late], (start + length)[late]
-    gone = np.zeros(len(found.data), bool)
-    removed, runs = np.zeros((2, len(found.offsets) - 1), np.int64)
-    # Counts take eight times the memory of the bytes, so only some documents are counted at a time.
-    for a, z in _slices(found.offsets):
-        origin, stop = found.offsets[a], found.offsets[z]
-        size = stop - origin
-        use = slice(*np.searchsorted(start, [origin, stop]))
-        change = np.bincount(start[use] - origin, minlength=size + 1) - np.bincount(end[use] - origin, minlength=size + 1)
-        part = gone[origin:stop]
-        part[:] = np.cumsum(change[:size]) > 0
-        heads = part.copy()
-        heads[1:] &= ~part[:-1]
-        begins = found.offsets[a:z] - origin
-        begins = begins[begins < size]
-        heads[begins] = part[begins]
-        for total, flags in ((removed, part), (runs, heads)):
-            total[a:z] = np.diff(np.concatenate([[0], np.cumsum(flags)])[found.offsets[a : z + 1] - origin])
+    ranges = [(np.zeros(0, np.int64),) * 3]
+    for own, start, length, first in _spans(found, repeats):
+        late = first < found.docs[own]
+        ranges.append(_joined(start[late], (start + length)[late], found.rows[own[late]]))
+    start, end, row = _joined(*map(np.concatenate, zip(*ranges)))
+    runs = np.bincount(row, minlength=docs.num_rows)
+    removed = np.zeros(docs.num_rows, np.int64)
+    np.add.at(removed, row, end - start)
+    change = np.zeros(len(found.data) + 1, np.int8)
+    change[start] = 1
+    change[end] -= 1
+    gone = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
     kept = found.data[~gone]
     cuts = found.offsets - np.concatenate([[0], np.cumsum(removed)])
     parts = [kept[a:z] for a, z in zip(cuts[:-1], cuts[1:])]
@@ -334,7 +339,8 @@ def _remove(docs: pa.Table, repeats: pa.Table, window: int, anchor: int, with_te
 
 def _occurrences(docs: pa.Table, repeats: pa.Table, window: int, anchor: int) -> pa.Table:
     found = _Segments(docs, window, anchor)
-    own, start, length, first = _spans(found, repeats)
+    parts = [(np.zeros(0, np.int64),) * 4, *_spans(found, repeats)]
+    own, start, length, first = map(np.concatenate, zip(*parts))
     order = np.argsort(start, kind="stable")
     own, start, length, first = own[order], start[order], length[order], first[order]
     return pa.table(

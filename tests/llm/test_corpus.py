@@ -303,3 +303,18 @@ def test_removal_needs_little_more_memory_than_a_chunk():
     finally:
         tracemalloc.stop()
     assert kept["n_bytes"].to_pylist() == [4000] * 1000 and not any(kept["n_removed"].to_pylist())
+
+
+def test_removal_takes_repeats_of_many_copies_in_parts():
+    text = "".join(random.Random(5).choices("abcdefgh", k=100))  # made up for the test
+    docs = pa.table({"doc_id": range(2000), "text": [text] * 2000})
+    names = substring_repeats._Segments(docs, 50, 20).names()[:1]
+    spans = {"segment": names.repeat(2000).tobytes(), "span": b"\x3c\x00" * 2000, "first_doc": bytes(8 * 2000)}
+    repeats = pa.Table.from_pylist([{"chunk": 0, **spans}], substring_repeats._schema(substring_repeats.REPEATS))
+    tracemalloc.start()
+    try:
+        kept = substring_repeats._remove(docs, repeats, 50, 20, False)
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+    assert kept["n_removed"].to_pylist() == [0] + [60] * 1999 and kept["n_spans"].to_pylist() == [0] + [1] * 1999
