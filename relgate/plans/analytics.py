@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from relgate import DEFAULT_AS_OF
 from relgate.operators import analytics as an
 from relgate.operators import graph
+from relgate.session import cut_lineage
 from relgate.sources.tables import Tables
 
 
 def user_reach_counts(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """(user_id, direct, inherited, transitive) access set sizes, zeros included."""
     t = Tables(spark, path)
-    arcs = graph.permission_arcs(t.relationship, t.contact, as_of)
+    arcs = cut_lineage(graph.permission_arcs(t.relationship, t.contact, as_of))
     direct = graph.direct_access(t.principal, arcs)
-    inherited = graph.inherited_access(direct, arcs, t.contact)
-    transitive = graph.transitive_access(direct, arcs, t.contact)
+    inherited = cut_lineage(graph.inherited_access(direct, arcs, t.contact))
+    transitive = graph.transitive_access(direct, arcs, t.contact, inherited=inherited)
     return an.reach_counts(t.principal, direct=direct, inherited=inherited, transitive=transitive)
 
 

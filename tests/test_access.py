@@ -1,5 +1,6 @@
 import pytest
 
+from relgate.operators import graph
 from relgate.plans import access, access_sql
 from tests.oracle import assert_same
 
@@ -158,3 +159,27 @@ def test_export_of_named_users(spark, odd):
         rows = access.user_contact_export(spark, odd, user_id=user).collect()
         assert len(rows) == live
         assert user in sees_all or all(r.may_edit for r in rows)
+
+
+def _network(spark):
+    """Two users, of whom one reaches itself through the other (made up for the test)."""
+    principal = spark.createDataFrame([(1, ["edit assigned contacts", "edit my contact"]), (2, ["edit my contact"])], "user_id bigint, capabilities array<string>")
+    contact = spark.createDataFrame([(i, False) for i in range(1, 6)], "id bigint, is_deleted boolean")
+    arcs = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (1, 3), (3, 4), (4, 5)], "src bigint, dst bigint")
+    return principal, contact, arcs
+
+
+def test_access_pairs_are_made_distinct_once(spark):
+    principal, contact, arcs = _network(spark)
+    inherited = graph.inherited_access(graph.direct_access(principal, arcs), arcs, contact)
+    plan = inherited._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Aggregate(keys=[user_id") == 2  # within partitions and over all
+    assert sorted(map(tuple, inherited.collect())) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2), (2, 3), (2, 4)]
+
+
+def test_known_inherited_access_spares_a_round(spark):
+    principal, contact, arcs = _network(spark)
+    direct = graph.direct_access(principal, arcs)
+    inherited = graph.inherited_access(direct, arcs, contact)
+    known = graph.transitive_access(direct, arcs, contact, inherited=inherited)
+    assert sorted(map(tuple, known.collect())) == sorted(map(tuple, graph.transitive_access(direct, arcs, contact).collect()))
